@@ -185,4 +185,17 @@ class Trials:
         )
 
 
+    def for_tests(self, tests: DataFrame) -> "Trials":
+        """Narrow the bundle to the tests listed in ``tests`` (a test_id column), by semi joins."""
+        treatment = self.treatment.join(tests.select("test_id"), "test_id", "left_semi")
+        ids = treatment.select(treatment.id.alias("treatment_id"))
+        return self.with_tables(
+            test=self.test.join(tests.select(tests.test_id.alias("id")), "id", "left_semi"),
+            treatment=treatment,
+            inventory=self.inventory.join(ids, "treatment_id", "left_semi"),
+            transfer=self.transfer.join(tests.select("test_id"), "test_id", "left_semi"),
+            counts=self.counts.join(ids, "treatment_id", "left_semi"),
+        )
+
+
 TRIAL_FIELDS = [f.name for f in fields(Trials)]
