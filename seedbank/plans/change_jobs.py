@@ -63,6 +63,7 @@ def guarded_transfer_delete(spark: SparkSession, source_dir: str) -> DataFrame:
 def transfer_request_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     t = trial_snapshot(spark, source_dir)
     decisions, transfer = changes.apply_transfer_requests(t, transfer_requests(spark, source_dir))
+    transfer = transfer.select("test_id", "source_id", "target_id", "seed_number")
     return _publish(spark, "transfer_requests", source_dir, {"decisions": decisions, "germ_transfer": transfer})[
         "germ_transfer"
     ]
