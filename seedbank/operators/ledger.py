@@ -217,11 +217,11 @@ def viability(t: Trials) -> DataFrame:
 
 
 def seed_status_compat(t: Trials) -> DataFrame:
-    """Final status with the original arithmetic.
+    """Final status with compatible arithmetic, for comparison with earlier reports.
 
     Subtotals exist only for kinds a treatment has; when both the moved_in and
-    the stocked subtotal exist and are equal they count once (the original
-    combined them with a set union). Values are 32-bit integers.
+    the stocked subtotal exist and are equal they count once (subtotals are
+    combined as a set, not a multiset). Values are 32-bit integers.
     """
     subs = subtotals(t)
     totals = subs.groupBy("test_id", "id").agg(
@@ -243,8 +243,8 @@ def seed_status_compat(t: Trials) -> DataFrame:
 def viability_compat(t: Trials) -> DataFrame:
     """Viability from the compat status as a 32-bit float.
 
-    Like the original, a counted treatment with a zero total fails the whole
-    job with a division-by-zero error instead of giving a NULL rate.
+    The division is unguarded: a counted treatment with a zero total fails the
+    whole job with a division-by-zero error instead of giving a NULL rate.
     """
     return (
         seed_status_compat(t)

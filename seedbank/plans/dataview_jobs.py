@@ -34,16 +34,55 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
     return src.read_responses(spark, source_dir), src.read_fields(spark, source_dir)
 
 
-def _text_rows(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, list[src.Field]]:
+EXTRACT = "dataview_extract"
+
+
+def extract_dataviews(spark: SparkSession, source_dir: str) -> str:
+    """Parse every saved response once and publish the text, typed and set-aside rows per dataview.
+
+    Dataviews are independent, so their jobs run concurrently. A dataview with
+    an unsupported declared type gets text rows only. Returns the version path.
+    Later dataview jobs read this extract instead of parsing the responses again.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     responses, fields = _inputs(spark, source_dir)
+    # A response is one large text value and parsing it is the costly step, so
+    # responses are spread over tasks by id before they are parsed.
+    responses = responses.repartition(2 * spark.sparkContext.defaultParallelism, "response_id")
+    names = [r.dataview for r in fields.select("dataview").distinct().collect()]
+    version, path = storage.new_version_path(spark, EXTRACT, source_dir)
+
+    def one(name: str) -> None:
+        declared = src.declared_fields(fields, name)
+        text = storage.write_table(src.dataset_xml_scan(responses, declared, name), f"{path}/text/{name}")
+        if src.first_unsupported(declared) is None:
+            typed, rejects = src.typed_ingest(text, declared)
+            storage.write_table(typed, f"{path}/typed/{name}")
+            storage.write_table(rejects, f"{path}/rejects/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        list(pool.map(one, names))
+    storage.publish(spark, EXTRACT, source_dir, version, path)
+    return path
+
+
+def _extract(spark: SparkSession, source_dir: str) -> str:
+    return storage.latest(spark, EXTRACT, source_dir) or extract_dataviews(spark, source_dir)
+
+
+def _text_rows(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, list[src.Field]]:
+    _, fields = _inputs(spark, source_dir)
     declared = src.declared_fields(fields, dataview)
-    return src.dataset_xml_scan(responses, declared, dataview), declared
+    return spark.read.parquet(f"{_extract(spark, source_dir)}/text/{dataview}"), declared
 
 
 def _typed(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, DataFrame, list[src.Field]]:
-    rows, declared = _text_rows(spark, source_dir, dataview)
-    typed, rejects = src.typed_ingest(rows, declared)
-    return typed, rejects, declared
+    _, fields = _inputs(spark, source_dir)
+    declared = src.declared_fields(fields, dataview)
+    src.check_supported(declared)
+    path = _extract(spark, source_dir)
+    return spark.read.parquet(f"{path}/typed/{dataview}"), spark.read.parquet(f"{path}/rejects/{dataview}"), declared
 
 
 def dataset_xml_scan(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
@@ -175,29 +214,27 @@ def save_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def dataview_extract_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every dataview; report per dataview what was parsed, staged and set aside.
 
-    Each dataview is parsed, typed, keyed and appended to its staged table, and
-    its set-aside rows are written beside it. The report holds a few counts per
+    The responses are parsed and typed once (a new extract version), then each
+    supported dataview is keyed and appended to its staged table, with its
+    set-aside rows written beside it. The report holds a few counts per
     dataview, gathered from aggregates of the written tables.
     """
     responses, fields = _inputs(spark, source_dir)
+    path = extract_dataviews(spark, source_dir)
     names = [r.dataview for r in fields.select("dataview").distinct().orderBy("dataview").collect()]
     per_dataview = {r.dataview: r.n for r in responses.groupBy("dataview").agg(F.count(F.lit(1)).alias("n")).collect()}
     area = _staging(spark)
     report = []
     for name in names:
         declared = src.declared_fields(fields, name)
-        rows = src.dataset_xml_scan(responses, declared, name)
+        parsed = spark.read.parquet(f"{path}/text/{name}").count()
         bad = src.first_unsupported(declared)
         if bad is not None:
-            report.append((name, f"unsupported: {bad.name}", per_dataview.get(name, 0), rows.count(), 0, 0))
+            report.append((name, f"unsupported: {bad.name}", per_dataview.get(name, 0), parsed, 0, 0))
             continue
-        path = storage.scratch_path(spark, f"parsed-{name}")
-        rows = storage.write_table(rows, path)
-        typed, rejects = src.typed_ingest(rows, declared)
-        keyed = dv.apply_key_metadata(typed, declared).drop("provisional")
+        keyed = dv.apply_key_metadata(spark.read.parquet(f"{path}/typed/{name}"), declared).drop("provisional")
         staged = area.append(name, keyed).count()
-        storage.write_table(rejects, f"{area.path}/_set_aside/{name}")
-        parsed = rows.count()
+        storage.write_table(spark.read.parquet(f"{path}/rejects/{name}"), f"{area.path}/_set_aside/{name}")
         report.append((name, "staged", per_dataview.get(name, 0), parsed, staged, parsed - staged))
     schema = "dataview string, status string, responses bigint, rows_parsed bigint, rows_staged bigint, rows_rejected bigint"
     return spark.createDataFrame(report, schema)

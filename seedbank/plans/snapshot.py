@@ -79,8 +79,12 @@ def _row_rule(name: str) -> Column:
 
 
 def _flag(df: DataFrame, parent: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
-    """Left-join a boolean ``flag`` that is true where the parent row exists."""
-    keys = parent.select(*[F.col(p).alias(c) for c, p in on.items()]).distinct().withColumn(flag, F.lit(True))
+    """Left-join a boolean ``flag`` that is true where the parent row exists.
+
+    Parents are kept rows, whose key columns are unique, so the join cannot
+    multiply child rows and needs no distinct step.
+    """
+    keys = parent.select(*[F.col(p).alias(c) for c, p in on.items()]).withColumn(flag, F.lit(True))
     return df.join(keys, list(on), "left")
 
 

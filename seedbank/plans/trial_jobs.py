@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbank.operators import analytics, audits, ledger, lineage
-from seedbank.plans.snapshot import load_trials, trial_snapshot
+from seedbank.plans.snapshot import load_trials, quarantined, trial_snapshot
 from seedbank.sources.trials import read_raw_trials, read_table
 
 AS_OF_DAY = 60
@@ -19,6 +19,30 @@ AS_OF_DAY = 60
 __all__ = ["load_trials"]
 
 
+def trial_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows the snapshot load set aside: table_name, row_key, rule, copies and the row as JSON text.
+
+    Lets a data team see what to fix in a delivery. Read from the quarantined
+    partition of every table of the current snapshot.
+    """
+    from functools import reduce
+
+    from seedbank.operators.audits import row_key
+    from seedbank.trials import KEYS, SCHEMAS, TRIAL_TABLES
+
+    parts = []
+    for name in TRIAL_TABLES:
+        rows = quarantined(spark, source_dir, name)
+        parts.append(rows.select(
+            F.lit(name).alias("table_name"),
+            row_key(KEYS[name]).alias("row_key"),
+            "rule",
+            F.col("copies").cast("bigint").alias("copies"),
+            F.to_json(F.struct(*SCHEMAS[name].fieldNames())).alias("row"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def seed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.ledger(trial_snapshot(spark, source_dir))
 
