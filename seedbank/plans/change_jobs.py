@@ -106,18 +106,24 @@ def cascade_rename(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assign_identity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ids for copies of every treatment of the tests whose id is divisible by 10."""
+    """Ids for copies of every treatment of the tests whose id is divisible by 10.
+
+    Ids start above the larger of the largest id in the snapshot and the stored
+    high-water mark of ids ever in use. The copies are a proposal and are not
+    written to the treatment table, so the mark records the ids in use, not the
+    proposed ones; running the job again proposes the same ids.
+    """
     t = trial_snapshot(spark, source_dir)
     in_use = t.treatment.agg(F.max("id")).first()[0] or 0
     mark = storage.latest(spark, "treatment_ids", source_dir)
     high_water = spark.read.parquet(mark).first()[0] if mark else 0
+    base = max(in_use, high_water)
     new_rows = t.treatment.where(F.col("test_id") % REPEATED_TEST_DIVISOR == 0).withColumnRenamed("id", "original_id")
-    numbered = changes.assign_identity(spark, max(in_use, high_water), new_rows,
-                                       ["test_id", "start_day", "original_id"], id_column="new_id")
+    numbered = changes.assign_identity(spark, base, new_rows, ["test_id", "start_day", "original_id"],
+                                       id_column="new_id")
     version, path = storage.new_version_path(spark, "treatment_ids", source_dir)
-    out = storage.write_table(numbered.select("original_id", "new_id"), f"{path}/assigned")
-    top = out.agg(F.max("new_id")).first()[0]
-    spark.createDataFrame([(max(top or 0, in_use, high_water),)], "high_water long").write.parquet(f"{path}/mark")
+    out = storage.write_table(numbered.select("original_id", "new_id"), f"{path}/proposed")
+    spark.createDataFrame([(base,)], "high_water long").write.parquet(f"{path}/mark")
     storage.publish(spark, "treatment_ids", source_dir, version, f"{path}/mark")
     return out
 

@@ -110,8 +110,11 @@ def apply_key_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _typed_keyed(spark: SparkSession, source_dir: str, dataview: str) -> DataFrame:
+    """Typed rows with the keys given to the text rows: rows set aside by either step are left out."""
     typed, _, declared = _typed(spark, source_dir, dataview)
-    return dv.apply_key_metadata(typed, declared).drop("provisional")
+    keys = src.key_columns(declared)
+    keyed = _keyed_text(spark, source_dir, dataview).select("response_id", "row_order", *keys)
+    return typed.drop(*keys).join(keyed, ["response_id", "row_order"]).select(*typed.columns)
 
 
 def _staging(spark: SparkSession) -> dv.StagingArea:
@@ -232,8 +235,7 @@ def dataview_extract_stage(spark: SparkSession, source_dir: str) -> DataFrame:
         if bad is not None:
             report.append((name, f"unsupported: {bad.name}", per_dataview.get(name, 0), parsed, 0, 0))
             continue
-        keyed = dv.apply_key_metadata(spark.read.parquet(f"{path}/typed/{name}"), declared).drop("provisional")
-        staged = area.append(name, keyed).count()
+        staged = area.append(name, _typed_keyed(spark, source_dir, name)).count()
         storage.write_table(spark.read.parquet(f"{path}/rejects/{name}"), f"{area.path}/_set_aside/{name}")
         report.append((name, "staged", per_dataview.get(name, 0), parsed, staged, parsed - staged))
     schema = "dataview string, status string, responses bigint, rows_parsed bigint, rows_staged bigint, rows_rejected bigint"

@@ -95,27 +95,31 @@ _CHILD = r"(?s)<([A-Za-z_][\w.-]*)(?:\s[^>]*?)?(?:/>|>(.*?)</\1>)"
 def dataset_xml_scan(responses: DataFrame, fields: list[Field], dataview: str) -> DataFrame:
     """Rows of ``dataview`` in every response: response_id, row_order, then one text column per field.
 
-    Each row element becomes a map from child name to text (two regular
+    Each row element becomes a list of (child name, text) pairs (two regular
     expressions per row, whatever the number of columns); a declared column is
-    a lookup in that map, NULL when the child is absent.
+    the first pair of its name, NULL when the child is absent.
     """
     row_pattern = rf"(?s)<{dataview}(?:\s[^>]*?)?(?:/>|>(.*?)</{dataview}>)"
     rows = responses.where(F.col("dataview") == dataview).select(
         "response_id",
         F.posexplode(F.regexp_extract_all(F.col("payload"), F.lit(row_pattern), 1)).alias("row_order", "_row"),
     )
+    names = F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 1)
+    texts = F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 2)
     children = rows.select(
         "response_id",
         "row_order",
-        F.map_from_arrays(
-            F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 1),
-            F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 2),
-        ).alias("_children"),
+        F.zip_with(names, texts, lambda n, v: F.struct(n.alias("n"), v.alias("v"))).alias("_children"),
     )
+
+    def child(name: str) -> Column:
+        # The first child of that name; NULL when there is none.
+        return F.try_element_at(F.filter("_children", lambda c: c["n"] == F.lit(name)), F.lit(1))["v"]
+
     return children.select(
         "response_id",
         F.col("row_order").cast("int").alias("row_order"),
-        *[decode_xml_text(F.try_element_at(F.col("_children"), F.lit(f.name))).alias(f.name) for f in fields],
+        *[decode_xml_text(child(f.name)).alias(f.name) for f in fields],
     )
 
 
