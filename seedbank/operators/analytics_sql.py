@@ -74,3 +74,15 @@ SELECT i.inventory_id, CAST(count(DISTINCT t.test_id) AS BIGINT) AS tests,
        CAST(count(DISTINCT i.treatment_id) AS BIGINT) AS treatments,
        CAST(coalesce(sum(i.seed_number), 0) AS BIGINT) AS seeds
 FROM inventory_k i LEFT JOIN treatment_k t ON t.id = i.treatment_id GROUP BY i.inventory_id"""
+
+COUNT_FEED_MERGE_SQL = LEDGER_CTE + """,
+valid AS (
+  SELECT * FROM count_feed WHERE treatment_id IN (SELECT id FROM treatment_k)
+    AND germinated IS NOT NULL AND germinated >= 0 AND discarded IS NOT NULL),
+latest AS (
+  SELECT treatment_id, count_day, germinated, discarded FROM (
+    SELECT *, row_number() OVER (PARTITION BY treatment_id, count_day ORDER BY received_at DESC, feed_id DESC) AS rn
+    FROM valid) WHERE rn = 1)
+SELECT treatment_id, count_day, germinated, discarded FROM count_k c
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.treatment_id = c.treatment_id AND l.count_day = c.count_day)
+UNION ALL SELECT treatment_id, count_day, germinated, discarded FROM latest"""

@@ -48,3 +48,33 @@ reach AS (
   SELECT inventory_id, id, min(hops) AS hops FROM r GROUP BY inventory_id, id)
 SELECT t.test_id, r.id, r.inventory_id, CAST(r.hops AS INTEGER) AS hops
 FROM reach r JOIN treatment_k t ON t.id = r.id"""
+
+METHOD_OUTCOMES_SQL = _PATHS + """,
+methods AS (
+  SELECT test_id, terminal_id, path FROM (
+    SELECT *, row_number() OVER (PARTITION BY terminal_id ORDER BY len(path) DESC, path) AS rn FROM paths)
+  WHERE rn = 1),
+germ AS (SELECT treatment_id, sum(germinated) AS g FROM count_k GROUP BY treatment_id),
+stock AS (SELECT treatment_id, sum(seed_number) AS s FROM inventory_k GROUP BY treatment_id),
+flows AS (
+  SELECT x.target_id AS id, x.seed_number AS n FROM transfer_k x
+  UNION ALL SELECT x.source_id, -x.seed_number FROM transfer_k x
+  UNION ALL SELECT treatment_id, seed_number FROM inventory_k),
+left_over AS (
+  SELECT f.id, sum(f.n) - coalesce(max(g.g), 0) AS available FROM flows f LEFT JOIN germ g ON g.treatment_id = f.id
+  GROUP BY f.id)
+SELECT m.test_id, m.terminal_id, CAST(len(m.path) AS INTEGER) AS length,
+       CAST(coalesce((SELECT s FROM stock WHERE treatment_id = m.path[1]), 0) AS BIGINT) AS head_stocked,
+       CAST(coalesce((SELECT sum(g) FROM germ WHERE list_contains(m.path, treatment_id)), 0) AS BIGINT) AS germinated_along,
+       CAST((SELECT available FROM left_over WHERE id = m.terminal_id) AS BIGINT) AS terminal_available
+FROM methods m"""
+
+TRANSFER_CYCLES_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT source_id AS s, target_id AS t FROM germ_transfer WHERE source_id IS NOT NULL AND target_id IS NOT NULL),
+r(origin, node, hops) AS (
+  SELECT s, t, 1 FROM edges
+  UNION
+  SELECT r.origin, e.t, r.hops + 1 FROM r JOIN edges e ON e.s = r.node
+  WHERE r.hops < (SELECT count(*) FROM edges) AND r.origin <> r.node)
+SELECT origin AS id, CAST(min(hops) AS INTEGER) AS cycle_length FROM r WHERE origin = node GROUP BY origin"""

@@ -34,4 +34,14 @@ REFERENCE_SQL = {
     "audit_control_transfers": audits_sql.AUDIT_CONTROL_TRANSFERS_SQL,
     "audit_same_test": audits_sql.AUDIT_SAME_TEST_SQL,
     "audit_unique_keys": audits_sql.AUDIT_UNIQUE_KEYS_SQL,
+    "audit_not_null": audits_sql.AUDIT_NOT_NULL_SQL,
+    "audit_foreign_keys": audits_sql.AUDIT_FOREIGN_KEYS_SQL,
+    "audit_photoperiod": audits_sql.AUDIT_PHOTOPERIOD_SQL,
+    "audit_chronology": audits_sql.AUDIT_CHRONOLOGY_SQL,
+    "audit_overdraw": audits_sql.AUDIT_OVERDRAW_SQL,
+    "audit_overcount": audits_sql.AUDIT_OVERCOUNT_SQL,
+    "trial_audit_report": audits_sql.TRIAL_AUDIT_REPORT_SQL,
+    "method_outcomes": lineage_sql.METHOD_OUTCOMES_SQL,
+    "transfer_cycles": lineage_sql.TRANSFER_CYCLES_SQL,
+    "count_feed_merge": analytics_sql.COUNT_FEED_MERGE_SQL,
 }
