@@ -20,10 +20,6 @@ from seedbank import storage
 from seedbank.trials import Trials
 
 
-def _edges(t: Trials) -> DataFrame:
-    return t.transfer.select("test_id", "source_id", "target_id", "seed_number")
-
-
 def terminal_treatments(t: Trials) -> DataFrame:
     """Treatments that receive a transfer and send none: test_id, id."""
     targets = t.transfer.select("test_id", F.col("target_id").alias("id")).distinct()
@@ -126,12 +122,37 @@ def treatment_descendants(t: Trials) -> DataFrame:
     )
 
 
+def _cyclic_core(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """The edges left after repeatedly dropping edges whose source receives nothing or whose target sends nothing.
+
+    A node with no incoming or no outgoing edge cannot lie on a cycle, and
+    neither can its edges. Peeling such edges round by round leaves only the
+    strongly connected parts and the edges between them; in an acyclic graph
+    nothing is left. Each round is written out, and the loop stops when a round
+    removes no edge.
+    """
+    path = storage.scratch_path(spark, "cyclic-core")
+    current = edges
+    count = None
+    n = 0
+    while True:
+        senders = current.select(F.col("src").alias("dst")).distinct()
+        receivers = current.select(F.col("dst").alias("src")).distinct()
+        trimmed = current.join(receivers, "src", "left_semi").join(senders, "dst", "left_semi").select("src", "dst")
+        trimmed.write.parquet(f"{path}/round={n}")
+        trimmed = spark.read.parquet(f"{path}/round={n}")
+        size = trimmed.count()
+        if size == count or size == 0:
+            return trimmed
+        current, count, n = trimmed, size, n + 1
+
+
 def transfer_cycles(transfer: DataFrame) -> DataFrame:
     """Treatments on a directed cycle of transfers, with the length of the shortest one.
 
-    Uses every edge with both ends present, whatever its test or seeds. Only
-    edges whose ends both send and receive can lie on a cycle, so the walk starts
-    from those.
+    Uses every edge with both ends present, whatever its test or seeds. The
+    walk runs only over the cyclic core of the graph, which is empty for valid
+    trials, so its cost follows the faulty part of the data rather than all of it.
     """
     spark = transfer.sparkSession
     edges = (
@@ -139,12 +160,7 @@ def transfer_cycles(transfer: DataFrame) -> DataFrame:
         .select(F.col("source_id").alias("src"), F.col("target_id").alias("dst"))
         .distinct()
     )
-    senders = edges.select(F.col("src").alias("n"))
-    receivers = edges.select(F.col("dst").alias("n"))
-    both = senders.join(receivers, "n", "left_semi").distinct()
-    core = edges.join(both.withColumnRenamed("n", "src"), "src", "left_semi").join(
-        both.withColumnRenamed("n", "dst"), "dst", "left_semi"
-    )
+    core = _cyclic_core(spark, edges)
     starts = core.select(F.col("src").alias("origin"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
     reach = shortest_hops(spark, starts, core, "cycles")
     return reach.where(F.col("origin") == F.col("node")).select(
