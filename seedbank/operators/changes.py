@@ -108,6 +108,7 @@ def guarded_transfer_insert(t: Trials, requests: DataFrame) -> tuple[DataFrame,
             ("V9", edge_rules["V9"]),
         ],
     )
+    decisions = storage.materialize(decisions, "decisions")
     admitted = decisions.where("admitted").select("test_id")
     new_transfer = t.transfer.unionByName(req.join(admitted, "test_id", "left_semi"))
     return decisions, new_transfer
@@ -175,6 +176,7 @@ def guarded_transfer_update(t: Trials, requests: DataFrame) -> tuple[DataFrame,
             ("V10", _tests_with_negative_status(after)),
         ],
     )
+    decisions = storage.materialize(decisions, "decisions")
     admitted = decisions.where("admitted").select("test_id")
     applied = changed.join(admitted, "test_id", "left_semi")
     new_transfer = t.transfer.join(
@@ -195,6 +197,7 @@ def guarded_transfer_delete(t: Trials, requests: DataFrame) -> tuple[DataFrame,
     decisions = first_failures(
         batches, [("missing", missing), ("V12", effects.where("overdrawn").select("test_id"))]
     )
+    decisions = storage.materialize(decisions, "decisions")
     removed = req.join(decisions.where("admitted").select("test_id"), "test_id", "left_semi")
     new_transfer = t.transfer.join(removed, ["test_id", "source_id", "target_id"], "left_anti")
     return decisions, new_transfer
@@ -233,6 +236,7 @@ def guarded_treatment_update(t: Trials, changes: DataFrame) -> tuple[DataFrame,
         .select("test_id")
     )
     decisions = first_failures(batches, [("V8", control_ends), ("V9", backwards)])
+    decisions = storage.materialize(decisions, "decisions")
     applied = changed.join(decisions.where("admitted").select("test_id"), "test_id", "left_semi").select(
         "id", F.col("control").alias("c2"), F.col("start_day").alias("s2")
     )
@@ -277,6 +281,7 @@ def cascade_delete(t: Trials, treatment_ids: DataFrame) -> tuple[DataFrame, Tria
             F.col("_refused").isNull().alias("admitted"),
         )
     )
+    decisions = storage.materialize(decisions, "decisions")
     applied = doomed.join(decisions.where("admitted").select("test_id"), "test_id", "left_semi").select("id")
     return decisions, _without_treatments(t, applied)
 
@@ -452,6 +457,7 @@ def guarded_count_insert(t: Trials, feed: DataFrame) -> tuple[DataFrame, DataFra
             ("overdraw", _tests_with_negative_status(after)),
         ],
     ).select("test_id", F.col("requests").alias("candidates"), "admitted")
+    decisions = storage.materialize(decisions, "decisions")
     new_counts = stored.unionByName(
         added.join(
             cand.select("treatment_id", "test_id").distinct().join(decisions.where("admitted"), "test_id", "left_semi"),
@@ -469,34 +475,53 @@ _APPLY_STATE_SCHEMA = (
 
 
 def _request_replayer():
-    """The per-test replay function, built here so it is shipped to workers by value."""
-
-    def _apply_requests_in_order(batch):
-        """Apply one test's requests, in order, to the edges they can touch.
-
-        ``batch`` (pandas) holds request rows (``kind`` = 'request') and the existing
-        edges at every key a request names or moves an edge to (``kind`` = 'edge').
-        Returns the final state of those keys and the first sequential rule broken:
-        'missing' (an update or delete of an edge the test does not have), 'V2' (an
-        insert or move onto a key that is taken) or 'V6' (negative seeds).
+    """The replay function for buckets of whole tests, built here so it is shipped to workers by value."""
+
+    def replay_bucket(bucket):
+        """Apply each test's requests, in order, to the edges they can touch.
+
+        ``bucket`` (pandas) holds, for several tests, request rows (``kind`` =
+        'request') and the existing edges at every key a request names or moves
+        an edge to (``kind`` = 'edge'). Returns, per test, the final state of
+        those keys and the first sequential rule broken: 'missing' (an update or
+        delete of an edge the test does not have), 'V2' (an insert or move onto a
+        key that is taken) or 'V6' (negative seeds). The rows are sorted once and
+        walked as plain tuples.
         """
         import pandas as pd
 
-        test = int(batch["batch_test"].iloc[0])
-        edges = batch[batch["kind"] == "edge"]
-        state: dict[tuple[int, int], tuple[int, int]] = {
-            (int(r.source_id), int(r.target_id)): (int(r.test_id), int(r.seed_number))
-            for r in edges.itertuples()
-        }
-        touched = set(state)
-        changed: set[tuple[int, int]] = set()
-        rule = None
-        requests = batch[batch["kind"] == "request"].sort_values(["requested_at", "request_id"])
-        for r in requests.itertuples():
-            key = (int(r.source_id), int(r.target_id))
+        def value(v):
+            return None if v is None or pd.isna(v) else int(v)
+
+        ordered = bucket.sort_values(["batch_test", "kind", "requested_at", "request_id"], kind="stable")
+        columns = ["batch_test", "kind", "op", "test_id", "source_id", "target_id", "seed_number",
+                   "new_source_id", "new_target_id"]
+        out = []
+
+        def finish(test, state, touched, changed, rule):
+            for key in touched:
+                owner, seeds = state.get(key, (test, None))
+                out.append((test, key[0], key[1], owner, seeds, key in state, key in changed, rule))
+
+        current = None
+        for (test, kind, op, owner, src, dst, seeds, new_src, new_dst) in ordered[columns].itertuples(
+            index=False, name=None
+        ):
+            test = int(test)
+            if test != current:
+                if current is not None:
+                    finish(current, state, touched, changed, rule)
+                current, state, touched, changed, rule = test, {}, set(), set(), None
+            key = (int(src), int(dst))
+            if kind == "edge":
+                state[key] = (int(owner), int(seeds))
+                touched.add(key)
+                continue
+            if rule is not None:
+                continue
             touched.add(key)
-            seeds = None if pd.isna(r.seed_number) else int(r.seed_number)
-            if r.op == "insert":
+            seeds = value(seeds)
+            if op == "insert":
                 seeds = 0 if seeds is None else seeds
                 if key in state:
                     rule = "V2"
@@ -505,50 +530,62 @@ def _request_replayer():
                 else:
                     state[key] = (test, seeds)
                     changed.add(key)
-            elif r.op in ("update", "delete"):
-                if key not in state or state[key][0] != test:
-                    rule = "missing"
-                elif r.op == "delete":
+            elif key not in state or state[key][0] != test:
+                rule = "missing"
+            elif op == "delete":
+                del state[key]
+                changed.discard(key)
+            else:
+                moved = (key[0] if value(new_src) is None else value(new_src),
+                         key[1] if value(new_dst) is None else value(new_dst))
+                new_seeds = state[key][1] if seeds is None else seeds
+                touched.add(moved)
+                if new_seeds < 0:
+                    rule = "V6"
+                elif moved != key and moved in state:
+                    rule = "V2"
+                else:
                     del state[key]
                     changed.discard(key)
-                else:
-                    new_key = (
-                        key[0] if pd.isna(r.new_source_id) else int(r.new_source_id),
-                        key[1] if pd.isna(r.new_target_id) else int(r.new_target_id),
-                    )
-                    new_seeds = state[key][1] if seeds is None else seeds
-                    touched.add(new_key)
-                    if new_seeds < 0:
-                        rule = "V6"
-                    elif new_key != key and new_key in state:
-                        rule = "V2"
-                    else:
-                        del state[key]
-                        changed.discard(key)
-                        state[new_key] = (test, new_seeds)
-                        changed.add(new_key)
-            if rule is not None:
-                break
-        rows = []
-        for key in touched:
-            present = key in state
-            owner, seeds = state.get(key, (test, None))
-            rows.append((test, key[0], key[1], owner, seeds, present, key in changed, rule))
+                    state[moved] = (test, new_seeds)
+                    changed.add(moved)
+        if current is not None:
+            finish(current, state, touched, changed, rule)
         return pd.DataFrame(
-            rows,
-            columns=["batch_test", "source_id", "target_id", "test_id", "seed_number", "present", "changed", "seq_rule"],
-        ).astype({"seed_number": "Int32"})
+            out,
+            columns=["batch_test", "source_id", "target_id", "test_id", "seed_number", "present", "changed",
+                     "seq_rule"],
+        ).astype({"batch_test": "int64", "source_id": "int64", "target_id": "int64", "test_id": "int64",
+                  "seed_number": "Int32", "present": "bool", "changed": "bool"})
+
+    return replay_bucket
+
+
+def trial_buckets(df: DataFrame, key: str, rows_per_bucket: int = 20000) -> tuple[DataFrame, int]:
+    """Add a ``_bucket`` column grouping whole trials, for grouped-map functions.
+
+    A grouped-map call has a fixed cost, so trials are not handled one call
+    each: every call gets one bucket and loops over the trials in it. The number
+    of buckets grows with the number of rows (one per ``rows_per_bucket``, at
+    least the shuffle partition count), so a bucket stays bounded however large
+    the data becomes; one trial is never split. The input is written once, so
+    counting it does not compute it twice.
+    """
+    spark = df.sparkSession
+    df = storage.materialize(df, "bucketed")
+    rows = df.count()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // rows_per_bucket + 1)
+    return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))), buckets
 
-    return _apply_requests_in_order
 
 def apply_transfer_requests(t: Trials, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply insert, update and delete requests test by test, in request order.
 
     Each test's requests are one batch. Requests of a test interact (an insert
     may be deleted again, an update may move an edge onto a key), so each batch
-    is replayed in order by a pandas function grouped by test. It sees only the
-    batch's requests and the existing edges at the keys they touch, never a
-    whole table. The remaining rules (V8, V4, V9 on new or changed edges, and
+    is replayed in order by a pandas function over buckets of whole tests. It
+    sees only the batches' requests and the existing edges at the keys they
+    touch, never a whole table. The remaining rules (V8, V4, V9 on new or changed edges, and
     the final balance) are set-based.
 
     Returns (decisions, new transfer table).
@@ -576,9 +613,8 @@ def apply_transfer_requests(t: Trials, requests: DataFrame) -> tuple[DataFrame,
         "test_id", "source_id", "target_id", F.col("seed_number").cast("int").alias("seed_number"),
         "new_source_id", "new_target_id",
     )
-    state = existing.unionByName(asked).groupBy("batch_test").applyInPandas(
-        _request_replayer(), _APPLY_STATE_SCHEMA
-    )
+    replay_input, _ = trial_buckets(existing.unionByName(asked), "batch_test")
+    state = replay_input.groupBy("_bucket").applyInPandas(_request_replayer(), _APPLY_STATE_SCHEMA)
     path = storage.scratch_path(t.transfer.sparkSession, "transfer-requests")
     state.write.parquet(path)
     state = t.transfer.sparkSession.read.parquet(path)
@@ -609,5 +645,6 @@ def apply_transfer_requests(t: Trials, requests: DataFrame) -> tuple[DataFrame,
         "test_id", "requests", "admitted",
         F.when(F.col("first_rule") == "sequence", F.col("_seq")).otherwise(F.col("first_rule")).alias("first_rule"),
     )
+    named = storage.materialize(named, "decisions")
     new_transfer = after_batches(named.where("admitted").select("test_id"))
     return named, new_transfer

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedbank.operators import ledger
+from seedbank.operators.changes import trial_buckets
 from seedbank.trials import Trials
 
 FEED_SCHEMA = (
@@ -92,7 +93,19 @@ def _replayer():
             out.append((int(c.feed_id), True))
         return pd.DataFrame(out, columns=["feed_id", "admitted"])
 
-    return replay
+    def replay_bucket(candidates, base):
+        import pandas as pd
+
+        by_test = {test: group for test, group in base.groupby("base_test", sort=False)}
+        parts = [
+            replay(group, by_test.get(test, base.iloc[0:0]))
+            for test, group in candidates.groupby("test_id", sort=False)
+        ]
+        if not parts:
+            return pd.DataFrame({"feed_id": pd.Series([], dtype="int64"), "admitted": pd.Series([], dtype="bool")})
+        return pd.concat(parts, ignore_index=True)
+
+    return replay_bucket
 
 
 def _balance_events(t: Trials) -> DataFrame:
@@ -146,7 +159,10 @@ def judge(t: Trials, submissions: DataFrame) -> DataFrame:
         .join(candidates.select("test_id").distinct(), "test_id", "left_semi")
         .withColumnRenamed("test_id", "base_test")
     )
-    decided = candidates.groupBy("test_id").cogroup(base.groupBy("base_test")).applyInPandas(
+    # Whole tests are bucketed so that one grouped-map call handles many tests.
+    candidates, buckets = trial_buckets(candidates, "test_id")
+    base = base.withColumn("_bucket", F.pmod(F.xxhash64(F.col("base_test")), F.lit(buckets)))
+    decided = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInPandas(
         _replayer(), _DECISION_SCHEMA
     )
     first_admitted = decided.where("admitted").join(
