@@ -34,7 +34,8 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
     return src.read_responses(spark, source_dir), src.read_fields(spark, source_dir)
 
 
-EXTRACT = "dataview_extract"
+# Name under which parsed extracts are published; the suffix changes with the parsing rules.
+EXTRACT = "dataview_extract-v1"
 
 
 def extract_dataviews(spark: SparkSession, source_dir: str) -> str:

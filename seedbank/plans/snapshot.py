@@ -43,7 +43,9 @@ from seedbank.trials import (
     Trials,
 )
 
-DATASET = "trials"
+# Name under which snapshots are published; the suffix changes whenever the
+# cleaning rules or the stored layout change, so older snapshots are not reused.
+DATASET = "trials-v1"
 
 # Rule codes recorded for quarantined rows, in the order they are tested.
 RULE_NOT_NULL = "V1"

@@ -16,7 +16,7 @@ from seedbank.streaming.count_feed import CountStream
 
 def count_stream(spark: SparkSession, source_dir: str) -> CountStream:
     path = snapshot_path(spark, source_dir)
-    state = f"{storage.work_root(spark)}/count_stream/{storage.source_key(source_dir)}/{storage.source_key(path)}"
+    state = f"{storage.work_root(spark)}/count_stream-v1/{storage.source_key(source_dir)}/{storage.source_key(path)}"
     stream = CountStream(spark, read_snapshot(spark, path), state)
     # A glob, so that the feed may be one file or many files named count_feed*.parquet.
     stream.run(f"{source_dir.rstrip('/')}/count_feed*.parquet")

@@ -66,9 +66,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def publish(spark: SparkSession, dataset: str, source: str, version: str, path: str) -> None:
     """Record a fully written version as the current one."""
     row = [(dataset, source, version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{work_root(spark)}/_manifest"
-    )
+    # One directory per entry: publishers never write into a shared output path.
+    entry = f"{work_root(spark)}/_manifest/{dataset}--{source_key(source)}--{version}"
+    spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
     _LATEST[(work_root(spark), dataset, source)] = path
 
 
@@ -78,7 +78,9 @@ def latest(spark: SparkSession, dataset: str, source: str) -> str | None:
     if key in _LATEST:
         return _LATEST[key]
     try:
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{work_root(spark)}/_manifest")
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(
+            f"{work_root(spark)}/_manifest/{dataset}--{source_key(source)}--*"
+        )
     except AnalysisException:
         return None
     rows = (
