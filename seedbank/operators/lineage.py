@@ -73,13 +73,17 @@ def lineage_paths(t: Trials) -> DataFrame:
     return _round_loop(spark, first, step, "lineage-paths")
 
 
-def longest_method(t: Trials, test_id: int | None = None) -> DataFrame:
+def longest_method(t: Trials, test_id: int | None = None, paths: DataFrame | None = None) -> DataFrame:
     """Per terminal treatment, its longest path; ties go to the smallest path.
 
     The choice is a ``min`` over (-length, path), an aggregate that combines on
     the map side, so a terminal with very many paths never gathers them in one task.
+    ``paths`` may pass lineage paths computed before.
     """
-    paths = lineage_paths(t.for_test(test_id))
+    if paths is None:
+        paths = lineage_paths(t.for_test(test_id))
+    elif test_id is not None:
+        paths = paths.where(F.col("test_id") == test_id)
     best = paths.groupBy("test_id", "terminal_id").agg(
         F.min(F.struct((-F.size("path")).alias("neg_len"), F.col("path").alias("path"))).alias("best")
     )

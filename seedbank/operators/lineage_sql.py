@@ -78,3 +78,23 @@ r(origin, node, hops) AS (
   SELECT r.origin, e.t, r.hops + 1 FROM r JOIN edges e ON e.s = r.node
   WHERE r.hops < (SELECT count(*) FROM edges) AND r.origin <> r.node)
 SELECT origin AS id, CAST(min(hops) AS INTEGER) AS cycle_length FROM r WHERE origin = node GROUP BY origin"""
+
+_SEQUENCES = _PATHS + """,
+methods AS (
+  SELECT test_id, terminal_id, path FROM (
+    SELECT *, row_number() OVER (PARTITION BY terminal_id ORDER BY len(path) DESC, path) AS rn FROM paths)
+  WHERE rn = 1),
+steps AS (SELECT terminal_id, generate_subscripts(path, 1) AS pos, unnest(path) AS tid FROM methods)
+SELECT s.terminal_id,
+       list(CASE WHEN t.night_temp IS NULL THEN CAST(t.day_temp AS VARCHAR)
+                 ELSE CAST(t.day_temp AS VARCHAR) || '/' || CAST(t.night_temp AS VARCHAR) END ORDER BY s.pos) AS sequence
+FROM steps s JOIN treatment_k t ON t.id = s.tid GROUP BY s.terminal_id"""
+
+METHOD_SEQUENCES_SQL = (
+    "SELECT q.sequence, CAST(count(*) AS BIGINT) AS methods, CAST(sum(o.head_stocked) AS BIGINT) AS stocked, "
+    "CAST(sum(o.germinated_along) AS BIGINT) AS germinated FROM ("
+    + METHOD_OUTCOMES_SQL
+    + ") o JOIN ("
+    + _SEQUENCES
+    + ") q ON q.terminal_id = o.terminal_id GROUP BY q.sequence"
+)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbank.operators import analytics, audits, ledger, lineage
-from seedbank.plans.snapshot import load_trials, quarantined, trial_snapshot
+from seedbank import storage
+from seedbank.plans.snapshot import load_trials, quarantined, read_snapshot, snapshot_path, trial_snapshot
 from seedbank.sources.trials import read_raw_trials, read_table
 
 AS_OF_DAY = 60
@@ -79,16 +80,32 @@ def viability_compat(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.viability_compat(trial_snapshot(spark, source_dir))
 
 
+LINEAGE = "lineage-v1"
+
+
+def _paths(spark: SparkSession, source_dir: str):
+    """The snapshot and its lineage paths, computed once per snapshot version and published."""
+    snapshot = snapshot_path(spark, source_dir)
+    t = read_snapshot(spark, snapshot)
+    path = storage.latest(spark, LINEAGE, snapshot)
+    if path is None:
+        version, path = storage.new_version_path(spark, LINEAGE, snapshot)
+        storage.write_table(lineage.lineage_paths(t), f"{path}/paths")
+        storage.publish(spark, LINEAGE, snapshot, version, path)
+    return t, spark.read.parquet(f"{path}/paths")
+
+
 def terminal_treatments(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.terminal_treatments(trial_snapshot(spark, source_dir))
 
 
 def lineage_paths(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lineage.lineage_paths(trial_snapshot(spark, source_dir))
+    return _paths(spark, source_dir)[1]
 
 
 def longest_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lineage.longest_method(trial_snapshot(spark, source_dir))
+    t, paths = _paths(spark, source_dir)
+    return lineage.longest_method(t, paths=paths)
 
 
 def treatment_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,13 +121,13 @@ def seed_provenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def method_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
-    return lineage.method_outcomes(t, lineage.longest_method(t), ledger.seed_status(t))
+    t, paths = _paths(spark, source_dir)
+    return lineage.method_outcomes(t, lineage.longest_method(t, paths=paths), ledger.seed_status(t))
 
 
 def method_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
-    methods = lineage.longest_method(t)
+    t, paths = _paths(spark, source_dir)
+    methods = lineage.longest_method(t, paths=paths)
     outcomes = lineage.method_outcomes(t, methods, ledger.seed_status(t))
     return lineage.method_sequences(t, outcomes, methods)
 

@@ -42,6 +42,7 @@ REFERENCE_SQL = {
     "audit_overcount": audits_sql.AUDIT_OVERCOUNT_SQL,
     "trial_audit_report": audits_sql.TRIAL_AUDIT_REPORT_SQL,
     "method_outcomes": lineage_sql.METHOD_OUTCOMES_SQL,
+    "method_sequences": lineage_sql.METHOD_SEQUENCES_SQL,
     "transfer_cycles": lineage_sql.TRANSFER_CYCLES_SQL,
     "count_feed_merge": analytics_sql.COUNT_FEED_MERGE_SQL,
 }
