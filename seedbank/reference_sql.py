@@ -4,7 +4,7 @@ Each statement reads the delivered tables, registered as views under their
 own names, and is used by the tests to check the Spark jobs.
 """
 
-from seedbank.operators import analytics_sql, audits_sql, ledger_sql, lineage_sql
+from seedbank.operators import analytics_sql, audits_sql, changes_sql, ledger_sql, lineage_sql
 from seedbank.plans import snapshot_sql
 
 REFERENCE_SQL = {
@@ -45,4 +45,7 @@ REFERENCE_SQL = {
     "method_sequences": lineage_sql.METHOD_SEQUENCES_SQL,
     "transfer_cycles": lineage_sql.TRANSFER_CYCLES_SQL,
     "count_feed_merge": analytics_sql.COUNT_FEED_MERGE_SQL,
+    "assign_identity": changes_sql.ASSIGN_IDENTITY_SQL,
+    "cascade_rename": changes_sql.CASCADE_RENAME_SQL,
+    "audit_transfer_removal": changes_sql.AUDIT_TRANSFER_REMOVAL_SQL,
 }
