@@ -38,3 +38,54 @@ after AS (
 SELECT DISTINCT 'V12' AS rule, 'transfer_request' AS table_name, CAST(request_id AS VARCHAR) AS row_key,
        'deleting this transfer leaves a treatment of the test overdrawn' AS detail
 FROM after WHERE flows > 0 AND available < 0"""
+
+_BATCH_BOOKINGS = """,
+bookings AS (
+  SELECT t.test_id, t.id, CAST(i.seed_number AS BIGINT) AS flow, 0 AS germ, 1 AS is_flow
+  FROM inventory_k i JOIN treatment_k t ON t.id = i.treatment_id
+  UNION ALL SELECT test_id, target_id, seed_number, 0, 1 FROM edges_after
+  UNION ALL SELECT test_id, source_id, -seed_number, 0, 1 FROM edges_after
+  UNION ALL SELECT t.test_id, t.id, 0, c.germinated, 0 FROM count_k c JOIN treatment_k t ON t.id = c.treatment_id),
+negative AS (
+  SELECT DISTINCT test_id FROM (
+    SELECT test_id, id, sum(flow) - sum(germ) AS available, sum(is_flow) AS flows FROM bookings GROUP BY test_id, id)
+  WHERE flows > 0 AND available < 0)"""
+
+GUARDED_TRANSFER_DELETE_SQL = CLEAN_TRIALS_CTE + """,
+dels AS (SELECT test_id, source_id, target_id FROM transfer_request WHERE lower(trim(op, ' ')) = 'delete'),
+edges_after AS (
+  SELECT * FROM transfer_k x
+  WHERE NOT EXISTS (SELECT 1 FROM dels d WHERE d.test_id = x.test_id AND d.source_id = x.source_id
+                    AND d.target_id = x.target_id))""" + _BATCH_BOOKINGS + """,
+missing AS (
+  SELECT DISTINCT d.test_id FROM dels d
+  WHERE NOT EXISTS (SELECT 1 FROM transfer_k x WHERE x.test_id = d.test_id AND x.source_id = d.source_id
+                    AND x.target_id = d.target_id))
+SELECT test_id, CAST(count(*) AS BIGINT) AS requests,
+       test_id NOT IN (SELECT test_id FROM missing) AND test_id NOT IN (SELECT test_id FROM negative) AS admitted,
+       CASE WHEN test_id IN (SELECT test_id FROM missing) THEN 'missing'
+            WHEN test_id IN (SELECT test_id FROM negative) THEN 'V12' END AS first_rule
+FROM dels GROUP BY test_id"""
+
+GUARDED_TRANSFER_INSERT_SQL = CLEAN_TRIALS_CTE + """,
+ins AS (
+  SELECT test_id, source_id, target_id, CAST(coalesce(seed_number, 0) AS INTEGER) AS seed_number
+  FROM transfer_request WHERE lower(trim(op, ' ')) = 'insert'),
+edges_after AS (SELECT test_id, source_id, target_id, seed_number FROM transfer_k
+                UNION ALL SELECT test_id, source_id, target_id, seed_number FROM ins)""" + _BATCH_BOOKINGS + """,
+fails AS (
+  SELECT test_id, 1 AS pos, 'V6' AS rule FROM ins WHERE seed_number < 0
+  UNION ALL SELECT i.test_id, 2, 'V2' FROM ins i
+    WHERE EXISTS (SELECT 1 FROM transfer_k x WHERE x.source_id = i.source_id AND x.target_id = i.target_id)
+  UNION ALL SELECT test_id, 2, 'V2' FROM ins GROUP BY test_id, source_id, target_id HAVING count(*) > 1
+  UNION ALL SELECT i.test_id, 3, 'V4' FROM ins i
+    WHERE NOT EXISTS (SELECT 1 FROM treatment_k t WHERE t.id = i.source_id AND t.test_id = i.test_id)
+       OR NOT EXISTS (SELECT 1 FROM treatment_k t WHERE t.id = i.target_id AND t.test_id = i.test_id)
+  UNION ALL SELECT i.test_id, 4, 'V8' FROM ins i
+    WHERE EXISTS (SELECT 1 FROM treatment_k t WHERE t.control AND t.id IN (i.source_id, i.target_id))
+  UNION ALL SELECT test_id, 5, 'V10' FROM negative
+  UNION ALL SELECT i.test_id, 6, 'V9' FROM ins i JOIN treatment_k s ON s.id = i.source_id
+    JOIN treatment_k e ON e.id = i.target_id WHERE s.start_day >= e.start_day),
+first AS (SELECT test_id, arg_min(rule, pos) AS rule FROM fails GROUP BY test_id)
+SELECT i.test_id, CAST(count(*) AS BIGINT) AS requests, max(f.rule) IS NULL AS admitted, max(f.rule) AS first_rule
+FROM ins i LEFT JOIN first f ON f.test_id = i.test_id GROUP BY i.test_id"""

@@ -48,4 +48,6 @@ REFERENCE_SQL = {
     "assign_identity": changes_sql.ASSIGN_IDENTITY_SQL,
     "cascade_rename": changes_sql.CASCADE_RENAME_SQL,
     "audit_transfer_removal": changes_sql.AUDIT_TRANSFER_REMOVAL_SQL,
+    "guarded_transfer_delete": changes_sql.GUARDED_TRANSFER_DELETE_SQL,
+    "guarded_transfer_insert": changes_sql.GUARDED_TRANSFER_INSERT_SQL,
 }
