@@ -89,3 +89,48 @@ fails AS (
 first AS (SELECT test_id, arg_min(rule, pos) AS rule FROM fails GROUP BY test_id)
 SELECT i.test_id, CAST(count(*) AS BIGINT) AS requests, max(f.rule) IS NULL AS admitted, max(f.rule) AS first_rule
 FROM ins i LEFT JOIN first f ON f.test_id = i.test_id GROUP BY i.test_id"""
+
+CASCADE_DELETE_SQL = CLEAN_TRIALS_CTE + """,
+doomed AS (SELECT id, test_id FROM treatment_k WHERE id % 53 = 0),
+gone AS (
+  SELECT DISTINCT x.test_id, x.source_id, x.target_id FROM transfer_k x
+  WHERE x.source_id IN (SELECT id FROM doomed) OR x.target_id IN (SELECT id FROM doomed)),
+edges_after AS (
+  SELECT * FROM transfer_k x WHERE x.source_id NOT IN (SELECT id FROM doomed) AND x.target_id NOT IN (SELECT id FROM doomed)),
+bookings AS (
+  SELECT t.test_id, t.id, CAST(i.seed_number AS BIGINT) AS flow, 0 AS germ, 1 AS is_flow
+  FROM inventory_k i JOIN treatment_k t ON t.id = i.treatment_id WHERE t.id NOT IN (SELECT id FROM doomed)
+  UNION ALL SELECT test_id, target_id, seed_number, 0, 1 FROM edges_after
+  UNION ALL SELECT test_id, source_id, -seed_number, 0, 1 FROM edges_after
+  UNION ALL SELECT t.test_id, t.id, 0, c.germinated, 0 FROM count_k c JOIN treatment_k t ON t.id = c.treatment_id
+    WHERE t.id NOT IN (SELECT id FROM doomed)),
+negative AS (
+  SELECT DISTINCT test_id FROM (
+    SELECT test_id, id, sum(flow) - sum(germ) AS available, sum(is_flow) AS flows FROM bookings GROUP BY test_id, id)
+  WHERE flows > 0 AND available < 0)
+SELECT d.test_id, CAST(count(*) AS BIGINT) AS treatments,
+  CAST((SELECT count(*) FROM inventory_k i WHERE i.treatment_id IN (SELECT id FROM doomed e WHERE e.test_id = d.test_id))
+       AS BIGINT) AS inventory_rows,
+  CAST((SELECT count(*) FROM count_k c WHERE c.treatment_id IN (SELECT id FROM doomed e WHERE e.test_id = d.test_id))
+       AS BIGINT) AS counts,
+  CAST((SELECT count(*) FROM gone g WHERE g.test_id = d.test_id) AS BIGINT) AS transfers,
+  d.test_id NOT IN (SELECT test_id FROM negative) AS admitted
+FROM doomed d GROUP BY d.test_id"""
+
+GUARDED_TREATMENT_UPDATE_SQL = CLEAN_TRIALS_CTE + """,
+changed AS (
+  SELECT id, test_id, CASE WHEN id % 97 = 0 THEN true ELSE control END AS control,
+         CASE WHEN id % 89 = 0 THEN start_day + 30 ELSE start_day END AS start_day
+  FROM treatment_k WHERE id % 97 = 0 OR id % 89 = 0),
+starts AS (
+  SELECT t.id, coalesce(c.start_day, t.start_day) AS start_day FROM treatment_k t LEFT JOIN changed c ON c.id = t.id),
+v8 AS (SELECT DISTINCT c.test_id FROM changed c
+       WHERE c.control AND EXISTS (SELECT 1 FROM transfer_k x WHERE c.id IN (x.source_id, x.target_id))),
+v9 AS (SELECT DISTINCT x.test_id FROM transfer_k x JOIN starts s ON s.id = x.source_id JOIN starts e ON e.id = x.target_id
+       WHERE (x.source_id IN (SELECT id FROM changed) OR x.target_id IN (SELECT id FROM changed))
+         AND s.start_day >= e.start_day)
+SELECT test_id, CAST(count(*) AS BIGINT) AS requests,
+       test_id NOT IN (SELECT test_id FROM v8) AND test_id NOT IN (SELECT test_id FROM v9) AS admitted,
+       CASE WHEN test_id IN (SELECT test_id FROM v8) THEN 'V8' WHEN test_id IN (SELECT test_id FROM v9) THEN 'V9' END
+         AS first_rule
+FROM changed GROUP BY test_id"""

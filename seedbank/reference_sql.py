@@ -50,4 +50,6 @@ REFERENCE_SQL = {
     "audit_transfer_removal": changes_sql.AUDIT_TRANSFER_REMOVAL_SQL,
     "guarded_transfer_delete": changes_sql.GUARDED_TRANSFER_DELETE_SQL,
     "guarded_transfer_insert": changes_sql.GUARDED_TRANSFER_INSERT_SQL,
+    "cascade_delete": changes_sql.CASCADE_DELETE_SQL,
+    "guarded_treatment_update": changes_sql.GUARDED_TREATMENT_UPDATE_SQL,
 }
