@@ -134,3 +134,41 @@ SELECT test_id, CAST(count(*) AS BIGINT) AS requests,
        CASE WHEN test_id IN (SELECT test_id FROM v8) THEN 'V8' WHEN test_id IN (SELECT test_id FROM v9) THEN 'V9' END
          AS first_rule
 FROM changed GROUP BY test_id"""
+
+GUARDED_TRANSFER_UPDATE_SQL = CLEAN_TRIALS_CTE + """,
+ups AS (SELECT * FROM transfer_request WHERE lower(trim(op, ' ')) = 'update'),
+folded AS (
+  SELECT test_id, source_id, target_id,
+    first(new_source_id ORDER BY requested_at DESC, request_id DESC) FILTER (WHERE new_source_id IS NOT NULL) AS ns,
+    first(new_target_id ORDER BY requested_at DESC, request_id DESC) FILTER (WHERE new_target_id IS NOT NULL) AS nt,
+    first(seed_number ORDER BY requested_at DESC, request_id DESC) FILTER (WHERE seed_number IS NOT NULL) AS seeds,
+    min(seed_number) AS min_seeds
+  FROM ups GROUP BY test_id, source_id, target_id),
+matched AS (
+  SELECT f.*, x.seed_number AS old_seeds FROM folded f LEFT JOIN transfer_k x
+  ON x.test_id = f.test_id AND x.source_id = f.source_id AND x.target_id = f.target_id),
+changed AS (
+  SELECT test_id, source_id AS old_s, target_id AS old_t, coalesce(ns, source_id) AS source_id,
+         coalesce(nt, target_id) AS target_id, CAST(coalesce(seeds, old_seeds) AS INTEGER) AS seed_number
+  FROM matched WHERE old_seeds IS NOT NULL),
+edges_after AS (
+  SELECT test_id, source_id, target_id, seed_number FROM transfer_k x
+  WHERE NOT EXISTS (SELECT 1 FROM changed c WHERE c.old_s = x.source_id AND c.old_t = x.target_id)
+  UNION ALL SELECT test_id, source_id, target_id, seed_number FROM changed)""" + _BATCH_BOOKINGS + """,
+fails AS (
+  SELECT test_id, 1 AS pos, 'missing' AS rule FROM matched WHERE old_seeds IS NULL
+  UNION ALL SELECT test_id, 2, 'V6' FROM folded WHERE min_seeds < 0
+  UNION ALL SELECT e.test_id, 3, 'V2' FROM edges_after e
+    JOIN (SELECT source_id, target_id FROM edges_after GROUP BY 1, 2 HAVING count(*) > 1) d
+    ON d.source_id = e.source_id AND d.target_id = e.target_id
+  UNION ALL SELECT c.test_id, 4, 'V4' FROM changed c
+    WHERE NOT EXISTS (SELECT 1 FROM treatment_k t WHERE t.id = c.source_id AND t.test_id = c.test_id)
+       OR NOT EXISTS (SELECT 1 FROM treatment_k t WHERE t.id = c.target_id AND t.test_id = c.test_id)
+  UNION ALL SELECT c.test_id, 5, 'V8' FROM changed c
+    WHERE EXISTS (SELECT 1 FROM treatment_k t WHERE t.control AND t.id IN (c.source_id, c.target_id))
+  UNION ALL SELECT c.test_id, 6, 'V9' FROM changed c JOIN treatment_k s ON s.id = c.source_id
+    JOIN treatment_k e ON e.id = c.target_id WHERE s.start_day >= e.start_day
+  UNION ALL SELECT test_id, 7, 'V10' FROM negative),
+first AS (SELECT test_id, arg_min(rule, pos) AS rule FROM fails GROUP BY test_id)
+SELECT u.test_id, CAST(count(*) AS BIGINT) AS requests, max(f.rule) IS NULL AS admitted, max(f.rule) AS first_rule
+FROM ups u LEFT JOIN first f ON f.test_id = u.test_id GROUP BY u.test_id"""
