@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for change jobs that SQL can state directly, used to test the Spark jobs."""
 
+from seedbank.operators.ledger_sql import LEDGER_CTE
 from seedbank.plans.snapshot_sql import CLEAN_TRIALS_CTE
 
 ASSIGN_IDENTITY_SQL = CLEAN_TRIALS_CTE + """
@@ -172,3 +173,38 @@ fails AS (
 first AS (SELECT test_id, arg_min(rule, pos) AS rule FROM fails GROUP BY test_id)
 SELECT u.test_id, CAST(count(*) AS BIGINT) AS requests, max(f.rule) IS NULL AS admitted, max(f.rule) AS first_rule
 FROM ups u LEFT JOIN first f ON f.test_id = u.test_id GROUP BY u.test_id"""
+
+_LEDGER_OVER_NEW_COUNTS = LEDGER_CTE[len(CLEAN_TRIALS_CTE):].replace("FROM count_k c", "FROM counts_after c")
+
+GUARDED_COUNT_INSERT_SQL = CLEAN_TRIALS_CTE + """,
+feed AS (SELECT DISTINCT feed_id, treatment_id, count_day, germinated, discarded FROM count_feed),
+cand AS (
+  SELECT f.*, t.test_id FROM feed f LEFT JOIN treatment_k t ON t.id = f.treatment_id
+  WHERE NOT EXISTS (SELECT 1 FROM count_k c WHERE c.treatment_id = f.treatment_id AND c.count_day = f.count_day
+                    AND c.germinated IS NOT DISTINCT FROM f.germinated AND c.discarded IS NOT DISTINCT FROM f.discarded)),
+vals AS (SELECT DISTINCT test_id, treatment_id, count_day, germinated, discarded FROM cand),
+counts_after AS (
+  SELECT treatment_id, count_day, germinated, discarded FROM count_k
+  UNION ALL SELECT treatment_id, count_day, germinated, discarded FROM vals WHERE test_id IS NOT NULL)""" + (
+    _LEDGER_OVER_NEW_COUNTS
+) + """,
+days AS (SELECT DISTINCT test_id, id, effective_day AS day FROM ledger),
+on_day AS (
+  SELECT d.test_id, d.id, d.day,
+    coalesce(sum(CASE WHEN l.kind IN ('stocked', 'moved_in') THEN l.amount WHEN l.kind = 'moved_out' THEN -l.amount END), 0)
+      - coalesce(sum(CASE WHEN l.kind = 'germinated' THEN l.amount END), 0) AS available,
+    count(*) FILTER (WHERE l.kind <> 'germinated') AS flows
+  FROM days d JOIN ledger l ON l.id = d.id AND l.effective_day <= d.day GROUP BY d.test_id, d.id, d.day),
+timeline AS (SELECT *, lead(day) OVER (PARTITION BY id ORDER BY day) AS next_day FROM on_day WHERE flows > 0),
+fails AS (
+  SELECT test_id FROM cand WHERE germinated IS NULL OR germinated < 0 OR discarded IS NULL
+  UNION ALL SELECT test_id FROM cand c
+    WHERE EXISTS (SELECT 1 FROM count_k k WHERE k.treatment_id = c.treatment_id AND k.count_day = c.count_day)
+  UNION ALL SELECT test_id FROM vals GROUP BY test_id, treatment_id, count_day HAVING count(*) > 1
+  UNION ALL SELECT t.test_id FROM counts_after c JOIN treatment_k t ON t.id = c.treatment_id
+    JOIN timeline tl ON tl.test_id = t.test_id AND c.count_day >= tl.day AND (tl.next_day IS NULL OR c.count_day < tl.next_day)
+    WHERE tl.available < 0
+  UNION ALL SELECT test_id FROM timeline WHERE next_day IS NULL AND available < 0)
+SELECT test_id, CAST(count(*) AS BIGINT) AS candidates,
+       test_id IS NOT NULL AND test_id NOT IN (SELECT test_id FROM fails WHERE test_id IS NOT NULL) AS admitted
+FROM cand GROUP BY test_id"""

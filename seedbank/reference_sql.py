@@ -52,5 +52,6 @@ REFERENCE_SQL = {
     "guarded_transfer_insert": changes_sql.GUARDED_TRANSFER_INSERT_SQL,
     "cascade_delete": changes_sql.CASCADE_DELETE_SQL,
     "guarded_transfer_update": changes_sql.GUARDED_TRANSFER_UPDATE_SQL,
+    "guarded_count_insert": changes_sql.GUARDED_COUNT_INSERT_SQL,
     "guarded_treatment_update": changes_sql.GUARDED_TREATMENT_UPDATE_SQL,
 }
