@@ -153,26 +153,32 @@ def lookup_table_stats(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     )
 
 
-def _tokens(c: Column) -> Column:
-    return F.coalesce(
-        F.filter(F.split(F.lower(c), r"\s+"), lambda t: F.length(t) > 0), F.array().cast("array<string>")
-    )
+def _tokens(c: Column, ignore_case: bool) -> Column:
+    text = F.lower(c) if ignore_case else c
+    return F.coalesce(F.filter(F.split(text, r"\s+"), lambda t: F.length(t) > 0), F.array().cast("array<string>"))
 
 
-def keyword_search(df: DataFrame, query: str, columns: list[str], key: str, all_terms: bool = True) -> DataFrame:
+def keyword_search(
+    df: DataFrame, query: str, columns: list[str], key: str, all_terms: bool = True, ignore_case: bool = True,
+    offset: int = 0, limit: int = 0,
+) -> DataFrame:
     """Distinct non-null ``key`` values of rows holding every (or any) term of ``query``.
 
-    Terms and values are lower-cased and split at white space; a term matches a
-    whole token of any listed column.
+    Terms and values are split at white space (and lower-cased unless
+    ``ignore_case`` is False); a term matches a whole token of any listed
+    column. With ``offset`` or ``limit`` the result is one page ordered by the key.
     """
-    terms = [t for t in query.lower().split() if t]
-    tokens = F.array_distinct(F.flatten(F.array(*[_tokens(F.col(c)) for c in columns])))
-    term_array = F.array(*[F.lit(t) for t in terms])
+    terms = [t for t in (query.lower() if ignore_case else query).split() if t]
+    tokens = F.array_distinct(F.flatten(F.array(*[_tokens(F.col(c), ignore_case) for c in columns])))
+    term_array = F.array(*[F.lit(t) for t in terms]).cast("array<string>")
     if all_terms:
         match = F.size(F.array_except(term_array, tokens)) == 0
     else:
         match = F.arrays_overlap(term_array, tokens)
-    return df.where(F.col(key).isNotNull() & match).select(key).distinct()
+    found = df.where(F.col(key).isNotNull() & match).select(key).distinct()
+    if offset or limit:
+        return dataview_page(found, key, offset, limit).drop("position")
+    return found
 
 
 def resolve_unique_keys(df: DataFrame, natural: Column, key: str) -> DataFrame:
