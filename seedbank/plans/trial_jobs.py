@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedbank.operators import analytics, audits, ledger, lineage
 from seedbank import storage
-from seedbank.plans.snapshot import load_trials, quarantined, read_snapshot, snapshot_path, trial_snapshot
+from seedbank.operators import analytics, audits, ledger, lineage
+from seedbank.plans.snapshot import quarantined, read_snapshot, snapshot_path, trial_snapshot
+from seedbank.plans.snapshot import load_trials as load_trials
 from seedbank.sources.trials import read_raw_trials, read_table
 
 AS_OF_DAY = 60
 
-__all__ = ["load_trials"]
-
 
 def trial_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the snapshot load set aside: table_name, row_key, rule, copies and the row as JSON text.
