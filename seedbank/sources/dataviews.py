@@ -134,12 +134,15 @@ def _integer(text: Column, declared: str) -> Column:
     return F.when(in_range, digits)
 
 
-def _convert(raw: Column, declared: str) -> tuple[Column, Column]:
-    """(converted value, ok) for one text column; NULL text always converts to NULL."""
+def _convert(raw: Column, declared: str, text: Column | None = None) -> tuple[Column, Column]:
+    """(converted value, ok) for one text column; NULL text always converts to NULL.
+
+    ``text`` may pass the value with surrounding white space already removed.
+    """
     target = DECLARED_TYPES[declared]
     if declared == "String":
         return raw, F.lit(True)
-    text = _strip(raw)
+    text = _strip(raw) if text is None else text
     if declared in INTEGER_RANGES:
         parsed = _integer(text, declared)
     elif declared == "Decimal":
@@ -182,9 +185,19 @@ def typed_ingest(rows: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataF
     check_supported(fields)
     # Each value is converted once, in its own column; the checks then only
     # compare the text with its converted value, which keeps generated code small.
-    conv = {f.name: _convert(F.col(f.name), f.declared_type)[0] for f in fields}
-    converted = rows.select("response_id", "row_order", *[F.col(f.name) for f in fields],
-                            *[value.alias(f"_v_{name}") for name, value in conv.items()])
+    # Surrounding white space is removed once per value, in its own projection,
+    # so that each conversion refers to a column rather than repeating the work.
+    stripped = rows.select(
+        "response_id", "row_order", *[F.col(f.name) for f in fields],
+        *[_strip(F.col(f.name)).alias(f"_s_{f.name}") for f in fields if f.declared_type != "String"],
+    )
+    conv = {
+        f.name: _convert(F.col(f.name), f.declared_type,
+                         None if f.declared_type == "String" else F.col(f"_s_{f.name}"))[0]
+        for f in fields
+    }
+    converted = stripped.select("response_id", "row_order", *[F.col(f.name) for f in fields],
+                                *[value.alias(f"_v_{name}") for name, value in conv.items()])
     first_bad = F.coalesce(
         *[F.when(F.col(f.name).isNotNull() & F.col(f"_v_{f.name}").isNull(), F.lit(f.name)) for f in fields],
         F.lit(None).cast("string"),
