@@ -49,6 +49,7 @@ INTEGER_RANGES: dict[str, tuple[int, int]] = {
 }
 
 # XML's predefined entities; '&amp;' is decoded last so that '&amp;lt;' stays '&lt;'.
+# Numeric character references are decoded before them.
 XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
 
 
@@ -84,8 +85,29 @@ def key_columns(fields: list[Field]) -> list[str]:
     return [f.name for f in fields if f.is_primary_key]
 
 
+def _numeric_references(c: Column) -> Column:
+    """Replace numeric character references (&#NNN; and &#xHH;) by their characters.
+
+    Each distinct reference in the value is replaced in turn: its code point,
+    written as four UTF-32 bytes, is decoded with the built-in charset decoder.
+    """
+    refs = F.array_distinct(F.regexp_extract_all(c, F.lit(r"&#([xX][0-9a-fA-F]+|[0-9]+);"), 1))
+
+    def code_point(ref: Column) -> Column:
+        hexa = F.when(F.lower(F.substring(ref, 1, 1)) == "x", F.substring(ref, 2, 16)).otherwise(
+            F.conv(ref, 10, 16)
+        )
+        return F.decode(F.unhex(F.lpad(hexa, 8, "0")), "UTF-32")
+
+    return F.aggregate(
+        refs, c, lambda acc, ref: F.replace(acc, F.concat(F.lit("&#"), ref, F.lit(";")), code_point(ref))
+    )
+
+
 def decode_xml_text(c: Column) -> Column:
-    return reduce(lambda acc, pair: F.replace(acc, F.lit(pair[0]), F.lit(pair[1])), XML_ENTITIES, c)
+    """Decode character references, then the predefined entities ('&amp;' last)."""
+    decoded = F.when(c.contains("&#"), _numeric_references(c)).otherwise(c)
+    return reduce(lambda acc, pair: F.replace(acc, F.lit(pair[0]), F.lit(pair[1])), XML_ENTITIES, decoded)
 
 
 # One child element of a row: its name (group 1) and its text (group 2; '' when empty or self-closing).

@@ -80,6 +80,14 @@ def test_type_map_and_set_aside_rows(spark):
     ]
 
 
+def test_character_references(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("a&#233;b&#x4E2D;&#65;&amp;#66;&lt;",), ("plain",), (None,)], "t string")
+    got = [r.d for r in df.select(src.decode_xml_text(F.col("t")).alias("d")).collect()]
+    assert got == ["aéb中A&#66;<", "plain", None]
+
+
 def test_unsupported_type_names_the_column(spark):
     with pytest.raises(src.UnsupportedType, match="web_key"):
         src.typed_ingest(spark.createDataFrame([], "response_id long, row_order int, web_key string"),
