@@ -6,7 +6,7 @@ table. Readers take the latest published version, so a half-written version is
 never read and no path that is being read is ever overwritten.
 
 The root is, in order of preference: the ``spark.seedbank.root`` setting, the
-cluster's ``spark.checkpoint.dir`` (a shared folder by contract), or
+cluster's ``spark.checkpoint.dir`` (a folder shared by all executors), or
 ``<spark.sql.warehouse.dir>/seedbank``.
 """
 
