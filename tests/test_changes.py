@@ -154,3 +154,15 @@ def test_request_replay_rejects_whole_batch(spark):
     decisions, new = changes.apply_transfer_requests(branching(spark), reqs)
     assert decision(decisions) == (False, "V2")
     assert {(r.source_id, r.target_id) for r in new.collect()} == {(1, 2), (2, 3), (2, 4), (3, 5)}
+
+
+def test_delete_whole_test_and_vocabulary_guard(spark):
+    t = branching(spark)
+    decisions, after = changes.delete_tests(t, spark.createDataFrame([(1,)], "id long"))
+    assert [(r.test_id, r.treatments, r.admitted) for r in decisions.collect()] == [(1, 6, True)]
+    assert after.treatment.count() == 0 and after.transfer.count() == 0 and after.counts.count() == 0
+    assert after.test.count() == 0
+    with pytest.raises(changes.ChangeRefused):
+        changes.delete_vocabulary(t, "moisture", spark.createDataFrame([("H2O",)], "name string"))
+    kept = changes.delete_vocabulary(t, "moisture", spark.createDataFrame([("unused",)], "name string"))
+    assert [r.name for r in kept.moisture.collect()] == ["H2O"]
