@@ -166,3 +166,21 @@ def test_delete_whole_test_and_vocabulary_guard(spark):
         changes.delete_vocabulary(t, "moisture", spark.createDataFrame([("H2O",)], "name string"))
     kept = changes.delete_vocabulary(t, "moisture", spark.createDataFrame([("unused",)], "name string"))
     assert [r.name for r in kept.moisture.collect()] == ["H2O"]
+
+
+def test_batches_of_different_tests_are_independent(spark):
+    from trialdata import make_trials, treatment
+
+    t = make_trials(
+        spark,
+        test=[(1, None, None), (2, None, None)],
+        treatment=[treatment(1, 0), treatment(2, 7), treatment(3, 14), treatment(11, 0, test_id=2),
+                   treatment(12, 7, test_id=2)],
+        inventory=[(1, 1, 10), (1, 11, 10)],
+        transfer=[(1, 1, 2, 5)],
+    )
+    reqs = requests(spark, [("insert", 1, 2, 3, 50, None, None), ("insert", 2, 11, 12, 4, None, None)])
+    decisions, new = changes.guarded_transfer_insert(t, reqs)
+    assert sorted((r.test_id, r.admitted, r.first_rule) for r in decisions.collect()) == [
+        (1, False, "V10"), (2, True, None)]
+    assert sorted((r.test_id, r.source_id, r.target_id) for r in new.collect()) == [(1, 1, 2), (2, 11, 12)]
