@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.packing import pack_documents
+from seedbank.llm.simhash import near_duplicates
 from seedbank.llm.tokenfiles import read_token_files, write_token_files
 from seedbank.storage import scratch_path
 
@@ -36,3 +38,22 @@ def token_file_round_trip(spark: SparkSession, source: str) -> DataFrame:
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document consists of benchmark passages, and from how many items."""
+    found = find_contamination(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints at most 4 bits apart."""
+    groups = near_duplicates(_table(spark, source, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
