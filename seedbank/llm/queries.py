@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.packing import pack_documents
+from seedbank.llm.quality_rules import quality_verdicts
 from seedbank.llm.simhash import near_duplicates
 from seedbank.llm.tokenfiles import read_token_files, write_token_files
 from seedbank.storage import scratch_path
@@ -57,3 +58,8 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """The near-duplicate group of every document, by fingerprints at most 4 bits apart."""
     groups = near_duplicates(_table(spark, source, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Quality counts of every document, and whether the rules on it and on its source keep it."""
+    return quality_verdicts(_table(spark, source, "documents"))
