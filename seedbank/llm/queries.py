@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.packing import pack_documents
 from seedbank.llm.quality_rules import quality_verdicts
+from seedbank.llm.repeated_passages import remove_repeated_passages
 from seedbank.llm.simhash import near_duplicates
 from seedbank.llm.tokenfiles import read_token_files, write_token_files
 from seedbank.storage import scratch_path
@@ -63,3 +64,9 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Quality counts of every document, and whether the rules on it and on its source keep it."""
     return quality_verdicts(_table(spark, source, "documents"))
+
+
+def passages_removed(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document holds."""
+    kept = remove_repeated_passages(_table(spark, source, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
