@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.packing import pack_documents
+from seedbank.llm.quality_classifier import fit_quality_model, held_out, score_quality
 from seedbank.llm.quality_rules import quality_verdicts
 from seedbank.llm.repeated_passages import remove_repeated_passages
 from seedbank.llm.simhash import near_duplicates
@@ -70,3 +71,12 @@ def passages_removed(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier document holds."""
     kept = remove_repeated_passages(_table(spark, source, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """A quality score for every document, by a model that never saw the held-out fifth."""
+    docs = _table(spark, source, "documents")
+    scores = score_quality(docs, fit_quality_model(docs, _table(spark, source, "labels")))
+    return scores.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
