@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.packing import pack_documents
+from seedbank.llm.page_text import extract_page_text
 from seedbank.llm.quality_classifier import fit_quality_model, held_out, score_quality
 from seedbank.llm.quality_rules import quality_verdicts
 from seedbank.llm.repeated_passages import remove_repeated_passages
@@ -80,3 +81,9 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_page_text(_table(spark, source, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
