@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbank.llm.decontamination import find_contamination
+from seedbank.llm.licences import find_licences, fit_licence_model
 from seedbank.llm.packing import pack_documents
 from seedbank.llm.page_text import extract_page_text
 from seedbank.llm.quality_classifier import fit_quality_model, held_out, score_quality
@@ -87,3 +88,10 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = extract_page_text(_table(spark, source, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licence_notices(spark: SparkSession, source: str) -> DataFrame:
+    """The licence families that each document names, and how many notices it holds."""
+    docs = _table(spark, source, "documents")
+    found = find_licences(docs, fit_licence_model(docs))
+    return found.select("doc_id", F.array_join("families", ",").alias("families"), F.size("notices").cast("long").alias("n_notices"))
