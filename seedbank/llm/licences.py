@@ -106,23 +106,25 @@ def _grams(words: Column, key_words: list[str]) -> Column:
     keys = F.array(*map(F.lit, key_words))
 
     def runs(length: int) -> Column:
-        return F.transform(words, lambda w, k: F.array_join(F.slice(words, k + 1, length), " "))
+        near = F.transform(words, lambda w, k: F.slice(words, k + 1, length))
+        return F.transform(F.filter(near, lambda r: F.arrays_overlap(r, keys)), lambda r: F.array_join(r, " "))
 
-    return F.filter(F.array_distinct(F.concat(runs(1), runs(2), runs(3))), lambda g: F.arrays_overlap(F.split(g, " "), keys))
+    return F.array_distinct(F.concat(runs(1), runs(2), runs(3)))
 
 
 def fit_licence_model(docs: DataFrame, most_lines: int = 2000, false_rate: float = 0.001) -> LicenceModel:
     """Fits the classifier on the notices above and on ordinary lines of ``docs``.
 
-    At most ``most_lines`` lines are used, the first of the documents with the least hashes; half
-    of them to fit and half to calibrate. Key words are those of the notices that hardly any of
+    At most ``most_lines`` lines are used, the first of the documents with the least hashes where
+    they have up to 300 characters; half of them to fit and half to calibrate. Key words are those of the notices that hardly any of
     these lines uses; a paragraph without one has no features and is unknown. The intercept of
     the unknown class is raised until at most ``false_rate`` of the calibration lines gets a family.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string")
     few = docs.select(text.alias("text")).where("text <> ''").orderBy(F.xxhash64("text")).limit(most_lines)
-    lines = [r.line for r in few.select(F.substring_index("text", "\n", 1).alias("line")).collect()]
+    first = few.select(F.substring_index("text", "\n", 1).alias("line"))
+    lines = [r.line for r in first.where(F.length("line") <= 300).collect()]
     usual = [_word_set(n) for texts in NOTICES.values() for n in texts]
     lines = [x for x in lines if not _is_worded_like_a_notice(x, usual)]  # a corpus holds notices too
     families = [UNKNOWN, *sorted(NOTICES)]
