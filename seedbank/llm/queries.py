@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.licences import find_licences, fit_licence_model
 from seedbank.llm.packing import pack_documents
 from seedbank.llm.page_text import extract_page_text
+from seedbank.llm.personal_data import KINDS, find_personal_data, fit_skip_chain
 from seedbank.llm.quality_classifier import fit_quality_model, held_out, score_quality
 from seedbank.llm.quality_rules import quality_verdicts
 from seedbank.llm.repeated_passages import remove_repeated_passages
@@ -95,3 +96,16 @@ def licence_notices(spark: SparkSession, source: str) -> DataFrame:
     docs = _table(spark, source, "documents")
     found = find_licences(docs, fit_licence_model(docs))
     return found.select("doc_id", F.array_join("families", ",").alias("families"), F.size("notices").cast("long").alias("n_notices"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Where personal data stands in every document: counts and digest of the patterns' spans, and all spans."""
+    docs = _table(spark, source, "documents")
+    found = find_personal_data(docs, fit_skip_chain(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    by_pattern = F.filter("spans", lambda s: s.by_pattern)
+    counts = [F.size(F.filter(by_pattern, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
