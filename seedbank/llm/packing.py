@@ -124,9 +124,11 @@ def pack_documents(
         encoder = text_encoder(tokenizer)
         packer = _Packer(TaskContext.get().partitionId(), length, width, block_tokens)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                packer.add(doc_id, encoder.encode(text.as_py()) + end)
-                yield from packer.take_rows(schema, 2000)
+            for at in range(0, batch.num_rows, 200):
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(at, 200).columns)
+                for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
+                    packer.add(doc_id, ids + end)
+                yield from packer.take_rows(schema, 1000)
         packer.pack(-(-packer.tokens // length))
         yield from packer.take_rows(schema, 1)
 

@@ -78,11 +78,19 @@ class Codebook:
         filled = np.repeat((self.ids << 5 | bits).astype(np.uint32), spans)
         self.table[: len(filled)] = filled
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The codes as bytes, and the bit offset of every CHECKPOINT-th id."""
+    def encode(self, ids: np.ndarray, tokens: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The codes of documents with so many ``tokens`` each, side by side.
+
+        Returns the bytes, where each document's bytes end, and the bit offset of every checkpoint
+        from its document's start.
+        """
         bits = self.length[ids]
         ends = np.cumsum(bits)
-        at = ends - bits
+        last = np.cumsum(tokens) - 1
+        sizes = (np.diff(ends[last], prepend=0) + 7) // 8
+        stops = np.cumsum(sizes)
+        own = ends - bits - np.repeat(np.concatenate([[0], ends[last[:-1]]]), tokens)  # from the document's start
+        at = own + np.repeat(8 * (stops - sizes), tokens)
         # Every code lies in the 64 bits from its first 32-bit word on.
         words = at >> 5
         shifted = self.code[ids] << (64 - (at & 31) - bits).astype(np.uint64)
@@ -91,7 +99,7 @@ class Codebook:
         out = np.zeros(int(words[-1]) + 2, np.uint64)
         out[words[first]] += sums >> np.uint64(32)
         out[words[first] + 1] += sums & np.uint64(0xFFFFFFFF)
-        return out.astype(">u4").tobytes()[: (int(ends[-1]) + 7) // 8], at[::CHECKPOINT]
+        return out.astype(">u4").tobytes(), stops, own[np.cumsum(_runs(tokens)) - _runs(tokens)]
 
     def decode(self, bits: bytes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """``counts[k]`` ids from bit ``starts[k]`` on, for all k side by side, joined in order."""
@@ -120,6 +128,12 @@ def _runs(tokens: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _joined_ids(rows: pa.RecordBatch) -> np.ndarray:
+    """The ids of all rows (``doc_id``, ``width``, ``ids``), which one encoder wrote in one width."""
+    width = rows.column(1)[0].as_py()
+    return np.frombuffer(b"".join(rows.column(2).to_pylist()), f"<u{width}").astype(np.int64)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
     """Encodes every document of ``docs`` (``doc_id``, ``text``) and writes token files to ``path``.
 
@@ -138,9 +152,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encoder = text_encoder(tokenizer)
         narrow = np.dtype("<u2" if max(encoder.size, end_id + 1) <= 1 << 16 else "<u4")
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [np.frombuffer(encoder.encode(t.as_py()) + end, "<u4").astype(narrow) for t in part.column(1)]
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                ids = [np.frombuffer(x + end, "<u4").astype(narrow) for x in encoder.encode(part.column(1).to_pylist())]
                 yield pa.record_batch(
                     [part.column(0), pa.array([narrow.itemsize] * len(ids), pa.int32()), pa.array([x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "width", "ids"],
@@ -151,17 +165,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ids = spark.read.parquet(scratch)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for width, raw in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                new = np.bincount(np.frombuffer(raw.as_buffer(), f"<u{width}"), minlength=len(total))
+            for at in range(0, batch.num_rows, 500):
+                new = np.bincount(_joined_ids(batch.slice(at, 500)), minlength=len(total))
                 new[: len(total)] += total
                 total = new
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     # One row for each id that occurs: at most the tokenizer's vocabulary.
-    counts = ids.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = ids.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     known = np.array([r.id for r in counts], np.int64)
     lengths = code_lengths(np.array([r.n for r in counts], np.int64))
     book = spark.createDataFrame(list(zip(known.tolist(), lengths.tolist(), strict=True)), "id long, length long")
@@ -171,13 +185,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         codes = Codebook(known, lengths)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                rows = []
-                for doc_id, width, raw in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True):
-                    own = np.frombuffer(raw, f"<u{width}")
-                    bits, checkpoints = codes.encode(own)
-                    rows.append((doc_id, len(own), bits, checkpoints.astype("<i8").tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                part = batch.slice(at, 500)
+                tokens = np.array([len(x.as_buffer()) // w for w, x in zip(part.column(1).to_pylist(), part.column(2), strict=True)])
+                raw, stops, checkpoints = codes.encode(_joined_ids(part), tokens)
+                own = np.split(checkpoints, np.cumsum(-(-tokens // CHECKPOINT))[:-1])
+                bits = [raw[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
+                yield pa.record_batch(
+                    [part.column(0), pa.array(tokens), pa.array(bits, pa.binary()), pa.array([x.tobytes() for x in own], pa.binary())],
                     ["doc_id", "tokens", "bits", "checkpoints"],
                 )
 

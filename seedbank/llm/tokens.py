@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -11,6 +12,14 @@ import numpy as np
 _WORD_ENDS = ".,;:!?*#$%&)]"
 
 
+# White space other than single spaces and single newlines between words.
+_ODD_SPACES = ["  ", "\n\n", " \n", "\n ", *"\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
+
+
+def _is_plain(text: str) -> bool:
+    return text[0] not in " \n" and text[-1] not in " \n" and not any(x in text for x in _ODD_SPACES)
+
+
 class TextEncoder:
     """Encodes texts, giving each distinct word to the tokenizer once.
 
@@ -20,7 +29,7 @@ class TextEncoder:
     does every text when the tokenizer file does not split that way.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000) -> None:
+    def __init__(self, path: str, remembered: int = 400_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -29,6 +38,7 @@ class TextEncoder:
         self.size = self.tokenizer.get_vocab_size()
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.ends: dict[str, bytes] = {}
         newline = self._whole("\n")
         self.newline = newline[0] if len(newline) == 1 else None
@@ -42,30 +52,36 @@ class TextEncoder:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for an empty or absent text."""
-        if not text:
-            return b""
-        if not self.by_word or " ".join(text.split()) != text.replace("\n", " "):
-            return self._whole(text).tobytes()
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; none for an empty or absent text."""
         # A word at the start of a line keeps its newline; the first line gets one, dropped again below.
-        words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-        try:
-            return b"".join(map(self.words.__getitem__, words))[4:]
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.words.__getitem__, words))[4:]
-
-    def _learn(self, words: list[str]) -> None:
+        split = [
+            ("\n" + t).replace("\n", " \n").split(" ")[1:] if t and self.by_word and _is_plain(t) else t for t in texts
+        ]
+        words = set().union(*(x for x in split if type(x) is list))
+        self._learn(words)
+        ids = self.words.__getitem__
+        return [
+            b"".join(map(ids, x))[4:] if type(x) is list else self._whole(x).tobytes() if x else b"" for x in split
+        ]
+
+    def _learn(self, words: set[str]) -> None:
+        """Makes all ``words`` known. When many are, those not met for long are forgotten."""
         if len(self.words) > self.remembered:
-            self.words.clear()
-        new = set(words).difference(self.words)
+            self.older, self.words = self.words, {}
+        new = words.difference(self.words)
+        if self.older:
+            known = new.intersection(self.older)
+            self.words.update(zip(known, map(self.older.__getitem__, known)))
+            new -= known
         marked = {}
         for word in new:
-            stem = word.rstrip(_WORD_ENDS)
-            if len(stem) < len(word) and stem[-1:].isalpha() and stem[-1] < "ɐ":
-                marked[word] = stem
-        self._learn_alone([*(new - marked.keys()), *(set(marked.values()) - new).difference(self.words)])
+            if word[-1] in _WORD_ENDS:
+                stem = word.rstrip(_WORD_ENDS)
+                if stem[-1:].isalpha() and stem[-1] < "ɐ":
+                    marked[word] = stem
+        stems = set(marked.values()).difference(self.words)
+        self._learn_alone([*stems, *new.difference(marked, stems)])
         for word, stem in marked.items():
             end = word[len(stem) :]
             if end not in self.ends:
