@@ -154,7 +154,9 @@ def find_contamination(
 def _cut_passages(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """The texts without the words in ``spans``, and what lies between them."""
 
-    def cut(text: str, found: np.ndarray) -> str:
+    def cut(text: str | None, found: np.ndarray) -> str | None:
+        if not text or not len(found):
+            return text
         raw = text.encode("utf-8", "replace")
         at = [m.span() for m in _WORD.finditer(raw.lower())]
         keep, end = [], 0

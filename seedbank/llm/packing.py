@@ -129,7 +129,8 @@ def pack_documents(
                 for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
                     packer.add(doc_id, ids + end)
                 yield from packer.take_rows(schema, 1000)
-        packer.pack(-(-packer.tokens // length))
+        packer.pack(packer.tokens // length)
+        packer.pack(int(packer.tokens > 0))
         yield from packer.take_rows(schema, 1)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)

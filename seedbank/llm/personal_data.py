@@ -156,12 +156,12 @@ def _weaker(mention: Mention) -> str:
     return mention.text.replace(".", " ") if mention.label == 2 else mention.text[:4] + "." + mention.text[4:]
 
 
-def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 400) -> SkipChainModel:
+def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 2000) -> SkipChainModel:
     """Learns the potentials from the patterns' spans in at most ``most_docs`` documents.
 
     Those with the least hashes of their text that hold a digit and an @ or + are used. Every span gets a
-    repeat in a weaker form with the same label and a number of its own that means nothing, so
-    that the model learns when a repeat is the same thing. The potentials maximise the
+    repeat in a weaker form with the same label, and two mentions that mean nothing: a number, and
+    one written like the repeat. So the model learns that it takes a repeat, not a shape. The potentials maximise the
     pseudo-likelihood: each label given its mention's shape and its neighbours' labels.
     """
     text = F.col("text").cast("string")
@@ -176,16 +176,18 @@ def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 400) ->
     found = sample.mapInArrow(spans, "labels array<int>, texts array<string>").collect()
     # Shapes to start from when the documents hold few or none.
     usual = [(1, "a.name@mail.example.com"), (2, "192.0.2.17"), (3, "4111111111111111"), (4, "+1 (212) 555-0142")]
-    documents = [usual] * 20 + [list(zip(r.labels, r.texts, strict=True)) for r in found if r.labels]
+    documents = [usual] * 100 + [list(zip(r.labels, r.texts, strict=True)) for r in found if r.labels]
     rng = np.random.default_rng(7)
     shapes, beside, repeated, labels = [], [], [], []
     classes = len(KINDS) + 1
     for document in documents:
         nodes: list[Mention] = []
         for label, own in document:
-            nodes.append(Mention(0, 0, own, label))
-            other = "".join(map(str, rng.integers(1, 10, int(rng.integers(7, 18)))))
-            nodes.append(Mention(0, 0, other, 0))
+            entity = Mention(0, 0, own, label)
+            nodes.append(entity)
+            number = "".join(map(str, rng.integers(1, 10, int(rng.integers(7, 18)))))
+            alike = re.sub("[0-9]", lambda m: str(rng.integers(1, 10)), _weaker(entity)[::-1])
+            nodes += [Mention(0, 0, number, 0), Mention(0, 0, alike, 0)]
         nodes += [Mention(0, 0, _weaker(x), x.label) for x in nodes if x.label]
         chain, skips = _links(nodes)
         near, same = np.zeros((2, len(nodes), classes))
