@@ -46,12 +46,22 @@ RETURN
 """
 
 
-def register_trial_sql(spark: SparkSession, t: Trials) -> None:
-    """Register the trial tables, the ledger, viability and the methods, and the table functions."""
+def register_seed_status(spark: SparkSession, t: Trials) -> None:
+    """Register the ledger and the ``seed_status`` table function alone."""
+    ledger.ledger(t).createOrReplaceTempView("seed_ledger")
+    spark.sql(SEED_STATUS_FUNCTION)
+
+
+def register_trial_sql(spark: SparkSession, t: Trials, methods: bool = True) -> None:
+    """Register the trial tables, viability and the table functions.
+
+    The longest methods are walked for all trials before they can be asked for; leave them out
+    with ``methods=False`` when only balances are wanted.
+    """
     for name, df in t.tables().items():
         df.createOrReplaceTempView(name)
-    ledger.ledger(t).createOrReplaceTempView("seed_ledger")
     ledger.viability(t).createOrReplaceTempView("viability")
-    lineage.longest_method(t).createOrReplaceTempView("longest_methods")
-    spark.sql(SEED_STATUS_FUNCTION)
-    spark.sql(LONGEST_METHOD_FUNCTION)
+    register_seed_status(spark, t)
+    if methods:
+        lineage.longest_method(t).createOrReplaceTempView("longest_methods")
+        spark.sql(LONGEST_METHOD_FUNCTION)

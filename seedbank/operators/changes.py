@@ -325,7 +325,8 @@ def cascade_rename(t: Trials, renames: dict[str, dict[str, str]]) -> Trials:
     """Rename vocabulary names in their tables and in every treatment that uses them.
 
     ``renames`` maps a vocabulary (moisture, substrate, light) to {old: new}.
-    The whole change is refused if a new name already exists in its vocabulary.
+    The whole change is refused if a new name already exists in its vocabulary, or if two old
+    names would become one.
     """
     spark = t.treatment.sparkSession
     schema = T.StructType([T.StructField("old", T.StringType()), T.StructField("new", T.StringType())])
@@ -334,6 +335,8 @@ def cascade_rename(t: Trials, renames: dict[str, dict[str, str]]) -> Trials:
     for vocabulary, mapping in renames.items():
         if not mapping:
             continue
+        if len(set(mapping.values())) < len(mapping):
+            raise ChangeRefused(f"two {vocabulary} names would become one")
         pairs = spark.createDataFrame(list(mapping.items()), schema)
         table = t.table(f"germ_{vocabulary}")
         if not table.join(pairs.select(F.col("new").alias("name")), "name", "left_semi").isEmpty():
@@ -342,8 +345,7 @@ def cascade_rename(t: Trials, renames: dict[str, dict[str, str]]) -> Trials:
             F.coalesce("new", "name").alias("name"), *[c for c in table.columns if c != "name"]
         )
         column = VOCABULARY_COLUMN[vocabulary]
-        # The mapping is a handful of names given by the caller, so it is broadcast.
-        treatment = treatment.join(F.broadcast(pairs.withColumnRenamed("old", column)), column, "left").select(
+        treatment = treatment.join(pairs.withColumnRenamed("old", column), column, "left").select(
             *[F.coalesce("new", column).alias(column) if c == column else F.col(c) for c in t.treatment.columns]
         )
     return t.with_tables(treatment=treatment, **tables)
@@ -501,6 +503,8 @@ def _request_replayer():
         def finish(test, state, touched, changed, rule):
             for key in touched:
                 owner, seeds = state.get(key, (test, None))
+                if owner != test:
+                    continue  # another trial's edge, which this batch may name but not change
                 out.append((test, key[0], key[1], owner, seeds, key in state, key in changed, rule))
 
         current = None
@@ -648,3 +652,50 @@ def apply_transfer_requests(t: Trials, requests: DataFrame) -> tuple[DataFrame,
     named = storage.materialize(named, "decisions")
     new_transfer = after_batches(named.where("admitted").select("test_id"))
     return named, new_transfer
+
+
+def inventory_change(t: Trials, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert and delete seed-lot rows as one batch per test, in request order.
+
+    ``requests`` has op (insert or delete), test_id, inventory_id, treatment_id, seed_number,
+    requested_at and request_id. Whether a row is there when a request comes is told by the
+    request before it for the same row, else by the stored table, so batches need no replay.
+    Returns the decision per test and the inventory with the admitted batches applied.
+    """
+    key = ["inventory_id", "treatment_id"]
+    stored = t.inventory.select(*key, F.lit(True).alias("_stored")).distinct()
+    order = Window.partitionBy("test_id", *key).orderBy("requested_at", "request_id")
+    asked = storage.materialize(
+        requests.join(stored, key, "left").select(
+            *requests.columns,
+            F.coalesce(F.lag("op").over(order) == "insert", F.coalesce("_stored", F.lit(False))).alias("_there"),
+            F.lead("op").over(order).isNull().alias("_last"),
+        ),
+        "inventory-requests",
+    )
+    seeds = F.coalesce(F.col("seed_number"), F.lit(0))
+    own = t.treatment.select("test_id", F.col("id").alias("treatment_id"))
+    inserts = F.col("op") == "insert"
+    # Only rows of the batch's own trial can change; a batch that names others fails V4.
+    final = asked.where("_last").join(own, ["test_id", "treatment_id"], "left_semi")
+
+    def after(changes: DataFrame) -> DataFrame:
+        return t.inventory.join(changes.select(*key), key, "left_anti").unionByName(
+            changes.where(inserts).select(*key, seeds.cast(t.inventory.schema["seed_number"].dataType).alias("seed_number"))
+        )
+
+    decisions = storage.materialize(
+        first_failures(
+            asked.groupBy("test_id").agg(F.count("*").alias("requests")),
+            [
+                ("V4", asked.join(own, ["test_id", "treatment_id"], "left_anti")),
+                ("V6", asked.where(inserts & (seeds < 0))),
+                ("V2", asked.where(inserts & F.col("_there"))),
+                ("missing", asked.where(~inserts & ~F.col("_there"))),
+                ("V10", _tests_with_negative_status(t.with_tables(inventory=after(final)))),
+            ],
+        ),
+        "decisions",
+    )
+    admitted = decisions.where("admitted").select("test_id")
+    return decisions, after(final.join(admitted, "test_id", "left_semi"))

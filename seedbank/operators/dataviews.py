@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from seedbank import storage
 from seedbank.sources.dataviews import Field, key_columns
@@ -62,11 +61,8 @@ class StagingArea:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        try:
+        if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
             current = self.table(name)
-        except AnalysisException:
-            current = None
-        if current is not None:
             have = {(f.name, f.dataType) for f in current.schema.fields}
             new = {(f.name, f.dataType) for f in df.schema.fields}
             if have != new:
@@ -240,3 +236,43 @@ def reassign_owner(rows: DataFrame, key: str, changed: DataFrame, new_owner: int
         *[F.when(F.col("_hit"), F.lit(new_owner).cast("int")).otherwise(F.col(c)).alias(c) if c == "owned_by"
           else F.col(c) for c in rows.columns]
     )
+
+
+def accession_stock_report(accessions: DataFrame, lots: DataFrame, tests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stock per accession from current rows, and the lots and tests that belong to none.
+
+    Tests are summed per lot and lots per accession before each join, so no join multiplies rows.
+    """
+    by_lot = tests.groupBy("inventory_id").agg(
+        F.count("*").alias("tests"),
+        F.max(
+            F.when(F.col("tested_date").isNotNull(), F.struct("tested_date", "inventory_viability_id", "percent_viable"))
+        ).alias("latest"),
+    )
+    quantity = F.col("quantity_on_hand").cast("decimal(38,9)")
+    by_accession = (
+        lots.join(by_lot, "inventory_id", "left")
+        .groupBy("accession_id")
+        .agg(
+            F.count("*").alias("lots"),
+            F.count_if("is_available").alias("available_lots"),
+            F.try_sum(quantity).alias("quantity"),
+            F.coalesce(F.sum("tests"), F.lit(0)).alias("tests"),
+            F.max("latest").alias("latest"),
+        )
+    )
+    none = F.lit(0).cast("bigint")
+    report = accessions.select("accession_id", "accession_number", "taxonomy_name").join(by_accession, "accession_id", "left").select(
+        "accession_id",
+        "accession_number",
+        "taxonomy_name",
+        *(F.coalesce(c, none).alias(c) for c in ("lots", "available_lots")),
+        "quantity",
+        F.coalesce("tests", none).alias("tests"),
+        F.col("latest.tested_date").alias("last_tested"),
+        F.col("latest.percent_viable").cast("double").alias("percent_viable"),
+    )
+    orphans = lots.join(accessions, "accession_id", "left_anti").select(F.lit("lot").alias("kind"), F.col("inventory_id").alias("id")).unionByName(
+        tests.join(lots, "inventory_id", "left_anti").select(F.lit("test").alias("kind"), F.col("inventory_viability_id").alias("id"))
+    )
+    return report, orphans

@@ -246,17 +246,14 @@ def viability_compat(t: Trials) -> DataFrame:
     The division is unguarded: a counted treatment with a zero total fails the
     whole job with a division-by-zero error instead of giving a NULL rate.
     """
+    zero = F.raise_error(F.lit("[DIVIDE_BY_ZERO] Division by zero: a counted treatment has a total of 0"))
+    counted = F.col("germinated").isNotNull()
+    # The check decides which rows there are, so that it also runs when no column is read.
     return (
         seed_status_compat(t)
-        .where(F.col("germinated").isNotNull())
+        .where(F.when(counted & (F.col("total") == 0), zero.cast("boolean")).otherwise(counted))
         .select(
             "test_id", "id", "total", "germinated",
-            F.when(
-                F.col("total") == 0,
-                F.raise_error(F.lit("[DIVIDE_BY_ZERO] Division by zero: a counted treatment has a total of 0")),
-            )
-            .otherwise(F.col("germinated").cast("float") / F.col("total").cast("float"))
-            .cast("float")
-            .alias("viable"),
+            (F.col("germinated").cast("float") / F.col("total").cast("float")).cast("float").alias("viable"),
         )
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seedbank import storage
 from seedbank.operators import changes
-from seedbank.plans.snapshot import trial_snapshot
-from seedbank.plans.trial_jobs import transfer_requests
+from seedbank.plans.snapshot import highest_treatment_id, trial_snapshot
+from seedbank.plans.trial_jobs import normalized_op, transfer_requests
 from seedbank.sources.trials import read_table
 
 # Stand-in changes that exercise the guarded jobs on delivered data.
@@ -108,24 +108,17 @@ def cascade_rename(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids for copies of every treatment of the tests whose id is divisible by 10.
 
-    Ids start above the larger of the largest id in the snapshot and the stored
-    high-water mark of ids ever in use. The copies are a proposal and are not
-    written to the treatment table, so the mark records the ids in use, not the
-    proposed ones; running the job again proposes the same ids.
+    Ids start above the largest id of any snapshot published so far, so that an id whose
+    treatment was deleted between two deliveries is not given out again. The copies are a
+    proposal and are not written to the treatment table; running the job again proposes the
+    same ids.
     """
     t = trial_snapshot(spark, source_dir)
-    in_use = t.treatment.agg(F.max("id")).first()[0] or 0
-    mark = storage.latest(spark, "treatment_ids", source_dir)
-    high_water = spark.read.parquet(mark).first()[0] if mark else 0
-    base = max(in_use, high_water)
+    base = highest_treatment_id(spark, source_dir)
     new_rows = t.treatment.where(F.col("test_id") % REPEATED_TEST_DIVISOR == 0).withColumnRenamed("id", "original_id")
     numbered = changes.assign_identity(spark, base, new_rows, ["test_id", "start_day", "original_id"],
                                        id_column="new_id")
-    version, path = storage.new_version_path(spark, "treatment_ids", source_dir)
-    out = storage.write_table(numbered.select("original_id", "new_id"), f"{path}/proposed")
-    spark.createDataFrame([(base,)], "high_water long").write.parquet(f"{path}/mark")
-    storage.publish(spark, "treatment_ids", source_dir, version, f"{path}/mark")
-    return out
+    return _publish(spark, "treatment_ids", source_dir, {"proposed": numbered.select("original_id", "new_id")})["proposed"]
 
 
 def count_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,3 +136,10 @@ def guarded_count_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     decisions, counts = changes.guarded_count_insert(t, count_feed(spark, source_dir))
     return _publish(spark, "count_insert", source_dir, {"decisions": decisions, "germ_count": counts})["decisions"]
 
+
+def inventory_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge the seed-lot requests per trial and write the inventory with the admitted ones applied."""
+    t = trial_snapshot(spark, source_dir)
+    requests = read_table(spark, source_dir, "inventory_request").withColumn("op", normalized_op())
+    decisions, inventory = changes.inventory_change(t, requests.where(F.col("op").isin("insert", "delete")))
+    return _publish(spark, "inventory_change", source_dir, {"decisions": decisions, "germ_inventory": inventory})["decisions"]

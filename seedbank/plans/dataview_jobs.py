@@ -6,6 +6,7 @@ and ``dataview_field``.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,24 +36,38 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 # Name under which parsed extracts are published; the suffix changes with the parsing rules.
-EXTRACT = "dataview_extract-v1"
+EXTRACT = "dataview_extract-v2"
 
 
-def extract_dataviews(spark: SparkSession, source_dir: str) -> str:
-    """Parse every saved response once and publish the text, typed and set-aside rows per dataview.
+def _extract_key(fields: DataFrame, source_dir: str) -> str:
+    """Extracts belong to a folder and to the declared columns they were parsed by."""
+    declared = sorted(tuple(map(str, r)) for r in fields.distinct().collect())
+    return f"{source_dir}#{hashlib.sha1(repr(declared).encode()).hexdigest()}"
 
-    Dataviews are independent, so their jobs run concurrently. A dataview with
-    an unsupported declared type gets text rows only. Returns the version path.
-    Later dataview jobs read this extract instead of parsing the responses again.
+
+def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
+    """Parse the saved responses that no earlier extract holds; returns the paths of all extracts.
+
+    An extract has the text, typed and set-aside rows of each dataview, and the responses they
+    came from. A folder that gets new responses gets one more extract; changed declarations of
+    the columns start afresh. Dataviews are independent, so they are parsed concurrently; one
+    with an unsupported declared type gets text rows only.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     responses, fields = _inputs(spark, source_dir)
+    key = _extract_key(fields, source_dir)
+    earlier = storage.versions(spark, EXTRACT, key)
+    if earlier:
+        parsed = spark.read.parquet(*[f"{path}/responses" for path in earlier])
+        responses = responses.join(parsed, ["response_id", "fetched_at"], "left_anti")
+        if responses.select("response_id").isEmpty():
+            return earlier
     # A response is one large text value and parsing it is the costly step, so
     # responses are spread over tasks by id before they are parsed.
     responses = responses.repartition(2 * spark.sparkContext.defaultParallelism, "response_id")
     names = [r.dataview for r in fields.select("dataview").distinct().collect()]
-    version, path = storage.new_version_path(spark, EXTRACT, source_dir)
+    version, path = storage.new_version_path(spark, EXTRACT, key)
 
     def one(name: str) -> None:
         declared = src.declared_fields(fields, name)
@@ -64,26 +79,30 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> str:
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         list(pool.map(one, names))
-    storage.publish(spark, EXTRACT, source_dir, version, path)
-    return path
+    storage.write_table(responses.select("response_id", "fetched_at").coalesce(1), f"{path}/responses")
+    storage.publish(spark, EXTRACT, key, version, path)
+    return [*earlier, path]
 
 
-def _extract(spark: SparkSession, source_dir: str) -> str:
-    return storage.latest(spark, EXTRACT, source_dir) or extract_dataviews(spark, source_dir)
+def _extracted(spark: SparkSession, source_dir: str, kind: str, dataview: str, purged: bool = False) -> DataFrame:
+    """Rows of every response in the folder, and with ``purged`` of those no longer there."""
+    rows = spark.read.parquet(*[f"{path}/{kind}/{dataview}" for path in extract_dataviews(spark, source_dir)])
+    if purged:
+        return rows
+    return rows.join(src.read_responses(spark, source_dir).select("response_id"), "response_id", "left_semi")
 
 
 def _text_rows(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, list[src.Field]]:
     _, fields = _inputs(spark, source_dir)
-    declared = src.declared_fields(fields, dataview)
-    return spark.read.parquet(f"{_extract(spark, source_dir)}/text/{dataview}"), declared
+    return _extracted(spark, source_dir, "text", dataview), src.declared_fields(fields, dataview)
 
 
 def _typed(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, DataFrame, list[src.Field]]:
     _, fields = _inputs(spark, source_dir)
     declared = src.declared_fields(fields, dataview)
     src.check_supported(declared)
-    path = _extract(spark, source_dir)
-    return spark.read.parquet(f"{path}/typed/{dataview}"), spark.read.parquet(f"{path}/rejects/{dataview}"), declared
+    typed, rejects = (_extracted(spark, source_dir, kind, dataview) for kind in ("typed", "rejects"))
+    return typed, rejects, declared
 
 
 def dataset_xml_scan(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
@@ -122,9 +141,10 @@ def _staging(spark: SparkSession) -> dv.StagingArea:
     return dv.StagingArea(spark, storage.scratch_path(spark, "staging"))
 
 
-def stage_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage every typed, keyed accession extract into a fresh staging area."""
-    return _staging(spark).append(ACCESSION, _typed_keyed(spark, source_dir, ACCESSION))
+def stage_append(spark: SparkSession, source_dir: str, area: str | None = None) -> DataFrame:
+    """Append every typed, keyed accession extract to the staging area at ``area``, a fresh one by default."""
+    staging = dv.StagingArea(spark, area) if area else _staging(spark)
+    return staging.append(ACCESSION, _typed_keyed(spark, source_dir, ACCESSION))
 
 
 def _typed_with_key(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, str]:
@@ -133,13 +153,16 @@ def _typed_with_key(spark: SparkSession, source_dir: str, dataview: str) -> tupl
 
 
 def dataview_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current row per key of each dataview; each current table is written, and the union returned."""
-    responses, _ = _inputs(spark, source_dir)
+    """Current row per key of each dataview; each current table is written, and the union returned.
+
+    Keys whose responses have been purged from the folder keep their last row.
+    """
+    responses = spark.read.parquet(*[f"{path}/responses" for path in extract_dataviews(spark, source_dir)])
     version, path = storage.new_version_path(spark, "dataview_current", source_dir)
     parts = []
     for name in STAGED_DATAVIEWS:
-        typed, key = _typed_with_key(spark, source_dir, name)
-        current = dv.current_rows(typed, responses, key)
+        _, key = _typed_with_key(spark, source_dir, name)
+        current = dv.current_rows(_extracted(spark, source_dir, "typed", name, purged=True), responses, key)
         written = storage.write_table(current, f"{path}/{name}")
         parts.append(written.select(
             F.lit(name).alias("dataview"), F.col(key).cast("bigint").alias("key_value"), "response_id", "row_order"
@@ -218,31 +241,48 @@ def save_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def dataview_extract_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage every dataview; report per dataview what was parsed, staged and set aside.
 
-    The responses are parsed and typed once (a new extract version), then each
+    Responses not parsed before are parsed and typed, then each
     supported dataview is keyed and appended to its staged table, with its
     set-aside rows written beside it. The report holds a few counts per
     dataview, gathered from aggregates of the written tables.
     """
     responses, fields = _inputs(spark, source_dir)
-    path = extract_dataviews(spark, source_dir)
     names = [r.dataview for r in fields.select("dataview").distinct().orderBy("dataview").collect()]
     per_dataview = {r.dataview: r.n for r in responses.groupBy("dataview").agg(F.count(F.lit(1)).alias("n")).collect()}
     area = _staging(spark)
     report = []
     for name in names:
         declared = src.declared_fields(fields, name)
-        parsed = spark.read.parquet(f"{path}/text/{name}").count()
+        parsed = _extracted(spark, source_dir, "text", name).count()
         bad = src.first_unsupported(declared)
         if bad is not None:
             report.append((name, f"unsupported: {bad.name}", per_dataview.get(name, 0), parsed, 0, 0))
             continue
         staged = area.append(name, _typed_keyed(spark, source_dir, name)).count()
-        storage.write_table(spark.read.parquet(f"{path}/rejects/{name}"), f"{area.path}/_set_aside/{name}")
+        storage.write_table(_extracted(spark, source_dir, "rejects", name), f"{area.path}/_set_aside/{name}")
         report.append((name, "staged", per_dataview.get(name, 0), parsed, staged, parsed - staged))
     schema = "dataview string, status string, responses bigint, rows_parsed bigint, rows_staged bigint, rows_rejected bigint"
     return spark.createDataFrame(report, schema)
 
 
+def accession_stock_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per current accession its lots, quantity on hand and latest viability test.
+
+    Lots without a current accession and tests without a current lot are written to a side table.
+    """
+    responses, _ = _inputs(spark, source_dir)
+    current = []
+    for name in STAGED_DATAVIEWS:
+        typed, key = _typed_with_key(spark, source_dir, name)
+        current.append(storage.materialize(dv.current_rows(typed, responses, key), "current_rows"))
+    report, orphans = dv.accession_stock_report(*current)
+    version, path = storage.new_version_path(spark, "accession_stock", source_dir)
+    out = storage.write_table(report, f"{path}/report")
+    storage.write_table(orphans, f"{path}/orphans")
+    storage.publish(spark, "accession_stock", source_dir, version, path)
+    return out
+
+
 STAGED_SQL = """
 SELECT a.accession_id, a.taxonomy_name, count(i.inventory_id) AS lots, sum(i.quantity_on_hand) AS quantity
 FROM get_accession a JOIN get_inventory i ON i.accession_id = a.accession_id

@@ -204,3 +204,14 @@ def snapshot_path(spark: SparkSession, source_dir: str) -> str:
 def trial_snapshot(spark: SparkSession, source_dir: str) -> Trials:
     """The latest published clean snapshot of ``source_dir``, loading it first if there is none."""
     return read_snapshot(spark, snapshot_path(spark, source_dir))
+
+
+def highest_treatment_id(spark: SparkSession, source_dir: str) -> int:
+    """The largest treatment id in any snapshot of ``source_dir``; 0 if none ever had a treatment.
+
+    One aggregate over the id column of all published versions.
+    """
+    snapshot_path(spark, source_dir)
+    tables = [f"{path}/{TREATMENT}" for path in storage.versions(spark, DATASET, source_dir)]
+    ids = reduce(DataFrame.unionByName, [spark.read.parquet(p).where("outcome = 'kept'").select("id") for p in tables])
+    return ids.agg(F.max("id")).first()[0] or 0

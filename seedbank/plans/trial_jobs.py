@@ -7,10 +7,13 @@ source tables as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbank import storage
+from seedbank.functions.sql import register_seed_status
 from seedbank.operators import analytics, audits, ledger, lineage
 from seedbank.plans.snapshot import quarantined, read_snapshot, snapshot_path, trial_snapshot
 from seedbank.plans.snapshot import load_trials as load_trials
@@ -228,11 +231,37 @@ def audit_transfer_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trial_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every audit in one report, written as a table and returned from the written copy."""
-    from seedbank import storage
+    """Every audit in one report, written as a table and returned from the written copy.
 
+    The delivered tables are loaded first, so that the audits of the clean snapshot judge the same delivery.
+    """
+    load_trials(spark, source_dir)
     report = audits.trial_audit_report(read_raw_trials(spark, source_dir), trial_snapshot(spark, source_dir))
     version, path = storage.new_version_path(spark, "audit_report", source_dir)
     out = storage.write_table(report, path)
     storage.publish(spark, "audit_report", source_dir, version, path)
     return out
+
+
+def seed_status_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seed status as SQL users get it: four calls of the table function, checked against the direct jobs."""
+    t = trial_snapshot(spark, source_dir)
+    register_seed_status(spark, t)
+    final, asof = ledger.seed_status(t), ledger.seed_status(t, AS_OF_DAY)
+    test = final.agg(F.min("test_id")).first()[0]
+    own = F.col("test_id") == F.lit(test).cast("bigint")
+    calls = {
+        "final": ("seed_status()", final),
+        "asof": (f"seed_status(NULL, {AS_OF_DAY})", asof),
+        "test_final": (f"seed_status({test or 'NULL'})", final.where(own)),
+        "test_asof": (f"seed_status({test or 'NULL'}, {AS_OF_DAY})", asof.where(own)),
+    }
+    columns = ["test_id", "id", "total", "germinated", "available"]
+    parts = []
+    for name, (call, direct) in calls.items():
+        rows = storage.materialize(spark.sql(f"SELECT {', '.join(columns)} FROM {call}"), "sql_status")
+        direct = direct.select(*(F.col(c).cast("bigint").alias(c) for c in columns))
+        if not rows.exceptAll(direct).isEmpty() or not direct.exceptAll(rows).isEmpty():
+            raise ValueError(f"{call} differs from the direct job")
+        parts.append(rows.select(F.lit(name).alias("call_name"), *columns))
+    return reduce(DataFrame.unionByName, parts)

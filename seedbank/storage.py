@@ -19,7 +19,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -31,8 +30,8 @@ _MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-# Latest published version per (root, dataset, source), remembered by this process.
-_LATEST: dict[tuple[str, str, str], str] = {}
+# Paths of published versions by their manifest entry, which never changes once written.
+_PUBLISHED: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -43,9 +42,28 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/seedbank"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share: the warehouse is local")
     return root.rstrip("/")
 
 
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match ``pattern``, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in files or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_found(spark, path))
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch table that this session wrote deleted when the session's process ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def source_key(source: str) -> str:
     return hashlib.sha1(source.encode()).hexdigest()[:16]
 
@@ -69,31 +87,24 @@ def publish(spark: SparkSession, dataset: str, source: str, version: str, path:
     # One directory per entry: publishers never write into a shared output path.
     entry = f"{work_root(spark)}/_manifest/{dataset}--{source_key(source)}--{version}"
     spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
-    _LATEST[(work_root(spark), dataset, source)] = path
+
+
+def versions(spark: SparkSession, dataset: str, source: str) -> list[str]:
+    """Paths of all published versions, oldest first, including those of other processes."""
+    entries = _found(spark, f"{work_root(spark)}/_manifest/{dataset}--{source_key(source)}--*/_SUCCESS")
+    return [_published(spark, e.removesuffix("/_SUCCESS")) for e in entries]
 
 
 def latest(spark: SparkSession, dataset: str, source: str) -> str | None:
     """Path of the latest published version, or ``None`` if there is none."""
-    key = (work_root(spark), dataset, source)
-    if key in _LATEST:
-        return _LATEST[key]
-    try:
-        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(
-            f"{work_root(spark)}/_manifest/{dataset}--{source_key(source)}--*"
-        )
-    except AnalysisException:
-        return None
-    rows = (
-        manifest.where((F.col("dataset") == dataset) & (F.col("source") == source))
-        .orderBy(F.col("published_at").desc(), F.col("version").desc())
-        .select("path")
-        .limit(1)
-        .collect()
-    )
-    if not rows:
-        return None
-    _LATEST[key] = rows[0].path
-    return rows[0].path
+    entries = _found(spark, f"{work_root(spark)}/_manifest/{dataset}--{source_key(source)}--*/_SUCCESS")
+    return _published(spark, entries[-1].removesuffix("/_SUCCESS")) if entries else None
+
+
+def _published(spark: SparkSession, entry: str) -> str:
+    if entry not in _PUBLISHED:
+        _PUBLISHED[entry] = spark.read.schema(_MANIFEST_SCHEMA).parquet(entry).first().path
+    return _PUBLISHED[entry]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -109,8 +120,9 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a scratch table and read it back.
 
     Used where one result feeds several later steps, so that it is computed
-    once and the later plans start from files.
+    once and the later plans start from files. The table goes when the process ends.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)

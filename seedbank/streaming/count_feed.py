@@ -32,10 +32,10 @@ an earlier batch is skipped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seedbank import storage
 from seedbank.operators import ledger
 from seedbank.operators.changes import trial_buckets
 from seedbank.trials import Trials
@@ -202,11 +202,9 @@ class CountStream:
         return f"{self.state_dir}/status"
 
     def _earlier(self, path: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException:
+        if not storage.exists(self.spark, path):
             return None
-        return df.where(F.col("batch_id") < batch_id)
+        return self.spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
     def counts_before(self, batch_id: int, earlier: DataFrame | None) -> DataFrame:
         counts = self.snapshot.counts

@@ -14,7 +14,8 @@ def test_latest_published_version(spark):
     assert storage.latest(spark, "example", source) == first
     storage.publish(spark, "example", source, second_version, second)
     assert storage.latest(spark, "example", source) == second
-    storage._LATEST.clear()
+    storage._PUBLISHED.clear()  # as in another process
     assert storage.latest(spark, "example", source) == second
     assert spark.read.parquet(f"{storage.latest(spark, 'example', source)}/t").count() == 5
     assert storage.latest(spark, "example", "another/folder") is None
+    assert storage.versions(spark, "example", source) == [first, second]
