@@ -46,14 +46,12 @@ def _round_loop(spark: SparkSession, first: DataFrame, step, purpose: str) -> Da
     return spark.read.parquet(path).drop("round")
 
 
-def lineage_paths(t: Trials) -> DataFrame:
-    """Every path of two or more treatments that ends at a terminal treatment.
+def _walk_back(t: Trials, transfer: DataFrame, smallest_only: bool) -> DataFrame:
+    """Paths along ``transfer`` that end at a terminal treatment of ``t``, one transfer longer each round.
 
-    Columns: test_id, terminal_id, head_id, path (origin first). Paths never
-    repeat a treatment, so every suffix of a listed path is listed too.
+    With ``smallest_only``, only the smallest path of each length between two treatments goes on.
     """
-    spark = t.transfer.sparkSession
-    edges = t.transfer.select("source_id", "target_id")
+    edges = transfer.select("source_id", "target_id")
     terminals = terminal_treatments(t)
     first = terminals.join(edges, terminals.id == edges.target_id).select(
         "test_id",
@@ -62,28 +60,65 @@ def lineage_paths(t: Trials) -> DataFrame:
         F.array("source_id", "target_id").alias("path"),
     )
 
+    def pruned(paths: DataFrame) -> DataFrame:
+        if not smallest_only:
+            return paths
+        return paths.groupBy("test_id", "terminal_id", "head_id").agg(F.min("path").alias("path"))
+
     def step(frontier: DataFrame, _all: DataFrame, _n: int) -> DataFrame:
-        return (
+        return pruned(
             frontier.join(edges, frontier.head_id == edges.target_id)
             .where(~F.array_contains("path", F.col("source_id")))
             .select("test_id", "terminal_id", F.col("source_id").alias("head_id"),
                     F.array_prepend("path", F.col("source_id")).alias("path"))
         )
 
-    return _round_loop(spark, first, step, "lineage-paths")
+    return _round_loop(transfer.sparkSession, pruned(first), step, "lineage-paths")
+
+
+def lineage_paths(t: Trials) -> DataFrame:
+    """Every path of two or more treatments that ends at a terminal treatment.
+
+    Columns: test_id, terminal_id, head_id, path (origin first). Paths never
+    repeat a treatment, so every suffix of a listed path is listed too.
+    """
+    return _walk_back(t, t.transfer, smallest_only=False)
+
+
+def _cyclic_tests(t: Trials) -> DataFrame:
+    """Tests whose transfers form a cycle: test_id.
+
+    A cycle has a transfer that does not lead to a later start day, so only tests with
+    such a transfer are searched.
+    """
+    start = t.treatment.select("id", "start_day")
+    backward = (
+        t.transfer.join(start.toDF("source_id", "source_day"), "source_id")
+        .join(start.toDF("target_id", "target_day"), "target_id")
+        .where(F.coalesce(F.col("source_day") >= F.col("target_day"), F.lit(True)))
+        .select("test_id").distinct()
+    )
+    edges = t.transfer.join(backward, "test_id", "left_semi").select(
+        F.col("source_id").alias("src"), F.col("target_id").alias("dst")
+    )
+    core = _cyclic_core(t.transfer.sparkSession, edges.distinct())
+    return t.transfer.join(core.select(F.col("src").alias("source_id")), "source_id", "left_semi").select("test_id").distinct()
 
 
-def longest_method(t: Trials, test_id: int | None = None, paths: DataFrame | None = None) -> DataFrame:
+def longest_method(t: Trials, test_id: int | None = None) -> DataFrame:
     """Per terminal treatment, its longest path; ties go to the smallest path.
 
-    The choice is a ``min`` over (-length, path), an aggregate that combines on
-    the map side, so a terminal with very many paths never gathers them in one task.
-    ``paths`` may pass lineage paths computed before.
+    Without cycles, the end of a longest path from any of its treatments on is the smallest path
+    of its length, so the walk keeps one path per length and pair of treatments, however many
+    ways lead from one to the other. Tests with a cycle, where paths can block each other,
+    have all their paths walked.
     """
-    if paths is None:
-        paths = lineage_paths(t.for_test(test_id))
-    elif test_id is not None:
-        paths = paths.where(F.col("test_id") == test_id)
+    t = t.for_test(test_id)
+    cyclic = storage.materialize(_cyclic_tests(t), "cyclic-tests")
+    paths = _walk_back(t, t.transfer.join(cyclic, "test_id", "left_anti"), smallest_only=True)
+    if not cyclic.isEmpty():
+        every = _walk_back(t, t.transfer.join(cyclic, "test_id", "left_semi"), smallest_only=False)
+        paths = paths.unionByName(every)
     best = paths.groupBy("test_id", "terminal_id").agg(
         F.min(F.struct((-F.size("path")).alias("neg_len"), F.col("path").alias("path"))).alias("best")
     )

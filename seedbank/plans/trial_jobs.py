@@ -7,6 +7,7 @@ source tables as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from seedbank.operators import analytics, audits, ledger, lineage
 from seedbank.plans.snapshot import quarantined, read_snapshot, snapshot_path, trial_snapshot
 from seedbank.plans.snapshot import load_trials as load_trials
 from seedbank.sources.trials import read_raw_trials, read_table
+from seedbank.trials import Trials
 
 AS_OF_DAY = 60
 
@@ -82,32 +84,32 @@ def viability_compat(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.viability_compat(trial_snapshot(spark, source_dir))
 
 
-LINEAGE = "lineage-v1"
-
-
-def _paths(spark: SparkSession, source_dir: str):
-    """The snapshot and its lineage paths, computed once per snapshot version and published."""
+def _published(spark: SparkSession, source_dir: str, dataset: str, compute: Callable[[Trials], DataFrame]) -> tuple[Trials, DataFrame]:
+    """The snapshot, and a table derived from it, computed once per snapshot version."""
     snapshot = snapshot_path(spark, source_dir)
     t = read_snapshot(spark, snapshot)
-    path = storage.latest(spark, LINEAGE, snapshot)
+    path = storage.latest(spark, dataset, snapshot)
     if path is None:
-        version, path = storage.new_version_path(spark, LINEAGE, snapshot)
-        storage.write_table(lineage.lineage_paths(t), f"{path}/paths")
-        storage.publish(spark, LINEAGE, snapshot, version, path)
+        version, path = storage.new_version_path(spark, dataset, snapshot)
+        storage.write_table(compute(t), f"{path}/paths")
+        storage.publish(spark, dataset, snapshot, version, path)
     return t, spark.read.parquet(f"{path}/paths")
 
 
+def _methods(spark: SparkSession, source_dir: str) -> tuple[Trials, DataFrame]:
+    return _published(spark, source_dir, "methods-v1", lineage.longest_method)
+
+
 def terminal_treatments(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.terminal_treatments(trial_snapshot(spark, source_dir))
 
 
 def lineage_paths(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _paths(spark, source_dir)[1]
+    return _published(spark, source_dir, "lineage-v1", lineage.lineage_paths)[1]
 
 
 def longest_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    t, paths = _paths(spark, source_dir)
-    return lineage.longest_method(t, paths=paths)
+    return _methods(spark, source_dir)[1]
 
 
 def treatment_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,13 +125,12 @@ def seed_provenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def method_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    t, paths = _paths(spark, source_dir)
-    return lineage.method_outcomes(t, lineage.longest_method(t, paths=paths), ledger.seed_status(t))
+    t, methods = _methods(spark, source_dir)
+    return lineage.method_outcomes(t, methods, ledger.seed_status(t))
 
 
 def method_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    t, paths = _paths(spark, source_dir)
-    methods = lineage.longest_method(t, paths=paths)
+    t, methods = _methods(spark, source_dir)
     outcomes = lineage.method_outcomes(t, methods, ledger.seed_status(t))
     return lineage.method_sequences(t, outcomes, methods)
 

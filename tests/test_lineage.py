@@ -31,6 +31,18 @@ def test_ties_go_to_the_smallest_path(spark):
     assert methods(lineage.longest_method(t)) == [(1, 2, 4)]
 
 
+def test_many_ways_between_treatments(spark):
+    """Twelve splits and merges give 2 ** 12 longest paths; the smallest one takes every first branch."""
+    edges = [e for k in range(0, 36, 3) for e in ((k, k + 1), (k, k + 2), (k + 1, k + 3), (k + 2, k + 3))]
+    t = edges_trial(spark, edges)
+    assert methods(lineage.longest_method(t)) == [tuple(k for k in range(37) if k % 3 < 2)]
+
+
+def test_longest_methods_around_a_cycle(spark):
+    t = edges_trial(spark, [(1, 2), (2, 3), (3, 2), (2, 4), (3, 4)])
+    assert methods(lineage.longest_method(t)) == [(1, 2, 3, 4)]
+
+
 def test_paths_include_every_suffix(spark):
     paths = methods(lineage.lineage_paths(branching(spark)))
     assert paths == sorted([(2, 4), (1, 2, 4), (3, 5), (2, 3, 5), (1, 2, 3, 5)])
