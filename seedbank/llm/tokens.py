@@ -13,90 +13,93 @@ _WORD_ENDS = ".,;:!?*#$%&)]"
 
 
 # White space other than single spaces and single newlines between words.
-_ODD_SPACES = ["  ", "\n\n", " \n", "\n ", *"\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
+_ODD_SPACES = ["  ", "\n\n", " \n", "\n ", *"\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"]
+_ODD_SPACES += map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 
 def _is_plain(text: str) -> bool:
     return text[0] not in " \n" and text[-1] not in " \n" and not any(x in text for x in _ODD_SPACES)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letters that byte-level vocabularies write bytes as: visible Latin-1 characters stand for
+    themselves, and the other bytes, in order, for the characters from 256 on."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: 256 + k for k, byte in enumerate(hidden)}
+
+
+class _WordIds(dict):
+    """The ids of words by their text, each encoded when it is first asked for.
+
+    A word is what follows a space; one that follows a newline starts with it.
+    """
+
+    longest = 64  # longer words are not remembered
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = _byte_letters()
+        self.ends: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
+            # Latin letters alone are one part to the tokenizer, so its model can take them directly.
+            raw = f" {word}".encode().decode("latin-1").translate(self.letters)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(raw)])
+        elif (stem := word.rstrip(_WORD_ENDS)) != word and stem[-1:].isalpha() and stem[-1] < "ɐ":
+            end = word[len(stem) :]
+            if end not in self.ends:
+                self.ends[end] = self.whole(end)
+            ids = self[stem] + self.ends[end]
+        else:
+            ids = self.whole(word if word[0] == "\n" else f" {word}")
+        if len(word) <= self.longest:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts, giving each distinct word to the tokenizer once.
 
     Byte-level tokenizers cut a text before every white space that follows a visible
     character and encode the parts on their own, so a word's ids can be remembered. Texts
     with other white space than single spaces and newlines go to the tokenizer whole, and so
-    does every text when the tokenizer file does not split that way.
+    does every text when the tokenizer file does not split that way. After ``remembered``
+    words the memory starts afresh.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 800_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-        self.size = self.tokenizer.get_vocab_size()
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.size = tokenizer.get_vocab_size()
         self.remembered = remembered
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.ends: dict[str, bytes] = {}
-        newline = self._whole("\n")
-        self.newline = newline[0] if len(newline) == 1 else None
-        parts = [self._whole(x) for x in ("Ab", " cd", "\n", "Ef", " gh", ".,")]
+        self.words = _WordIds(tokenizer)
+        self.whole = self.words.whole
         self.by_word = (
-            self.newline is not None
-            and self.tokenizer.normalizer is None
-            and np.array_equal(self._whole("Ab cd\nEf gh.,"), np.concatenate(parts))
+            tokenizer.normalizer is None
+            and len(self.whole("\n")) == 4
+            and self.whole("Ab cdé\nEf gh.,") == b"".join(map(self.whole, ("Ab", " cdé", "\n", "Ef", " gh", ".,")))
+            and self.words["cdé"] == self.whole(" cdé")
         )
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for an empty or absent text."""
-        # A word at the start of a line keeps its newline; the first line gets one, dropped again below.
-        split = [
-            ("\n" + t).replace("\n", " \n").split(" ")[1:] if t and self.by_word and _is_plain(t) else t for t in texts
-        ]
-        words = set().union(*(x for x in split if type(x) is list))
-        self._learn(words)
-        ids = self.words.__getitem__
-        return [
-            b"".join(map(ids, x))[4:] if type(x) is list else self._whole(x).tobytes() if x else b"" for x in split
-        ]
-
-    def _learn(self, words: set[str]) -> None:
-        """Makes all ``words`` known. When many are, those not met for long are forgotten."""
+        return [self._encode(t) if t else b"" for t in texts]
+
+    def _encode(self, text: str) -> bytes:
+        if not (self.by_word and _is_plain(text)):
+            return self.whole(text)
         if len(self.words) > self.remembered:
-            self.older, self.words = self.words, {}
-        new = words.difference(self.words)
-        if self.older:
-            known = new.intersection(self.older)
-            self.words.update(zip(known, map(self.older.__getitem__, known)))
-            new -= known
-        marked = {}
-        for word in new:
-            if word[-1] in _WORD_ENDS:
-                stem = word.rstrip(_WORD_ENDS)
-                if stem[-1:].isalpha() and stem[-1] < "ɐ":
-                    marked[word] = stem
-        stems = set(marked.values()).difference(self.words)
-        self._learn_alone([*stems, *new.difference(marked, stems)])
-        for word, stem in marked.items():
-            end = word[len(stem) :]
-            if end not in self.ends:
-                self.ends[end] = self._whole(end).tobytes()
-            self.words[word] = self.words[stem] + self.ends[end]
-
-    def _learn_alone(self, words: list[str]) -> None:
-        """Encodes the words as lines of one text, which the newlines' ids then take apart."""
-        if not words:
-            return
-        ids = self._whole("".join(w if w[0:1] == "\n" else "\n " + w for w in words))
-        at = np.flatnonzero(ids == self.newline)
-        raw = ids.tobytes()
-        for word, start, end in zip(words, at.tolist(), [*at[1:].tolist(), len(ids)], strict=True):
-            self.words[word] = raw[4 * (start + (word[0:1] != "\n")) : 4 * end]
+            self.words.clear()
+        # A word at the start of a line keeps its newline; the first line gets one, whose id is dropped again.
+        words = ("\n" + text).replace("\n", " \n").split(" ")
+        return b"".join(map(self.words.__getitem__, words[1:]))[4:]
 
 
 @functools.cache
