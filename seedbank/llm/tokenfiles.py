@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedbank.llm.tokens import text_encoder
-from seedbank.storage import scratch_path
+from seedbank.storage import remove_at_exit, scratch_path
 
 LONGEST_CODE = 20
 CHECKPOINT = 256
@@ -141,8 +141,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     are written in ascending ``doc_id`` order, those without one first; repeated rows stay.
     An empty table gives readable files without documents. Other columns are ignored.
 
-    The texts are encoded once, into a scratch table. The code is built from the counts of all
-    ids, and only coded documents are sorted.
+    The texts are encoded once, into a scratch table where each task adds a row (``width`` 0) with
+    its counts of all ids. The code is built from their sums, and only coded documents are sorted.
     """
     spark = docs.sparkSession
     end = np.array([end_id], "<u4").tobytes()
@@ -150,32 +150,37 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        narrow = np.dtype("<u2" if max(encoder.size, end_id + 1) <= 1 << 16 else "<u4")
+        size = max(encoder.size, end_id + 1)
+        narrow = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        total = np.zeros(size, "<i8")
+
+        def rows(doc_ids: pa.Array, width: int, values: list[bytes]) -> pa.RecordBatch:
+            columns = [doc_ids, pa.array([width] * len(values), pa.int32()), pa.array(values, pa.binary())]
+            return pa.record_batch(columns, ["doc_id", "width", "ids"])
+
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 ids = [np.frombuffer(x + end, "<u4").astype(narrow) for x in encoder.encode(part.column(1).to_pylist())]
-                yield pa.record_batch(
-                    [part.column(0), pa.array([narrow.itemsize] * len(ids), pa.int32()), pa.array([x.tobytes() for x in ids], pa.binary())],
-                    ["doc_id", "width", "ids"],
-                )
+                total += np.bincount(np.concatenate(ids), minlength=size)
+                yield rows(part.column(0), narrow.itemsize, [x.tobytes() for x in ids])
+        yield rows(pa.nulls(1, pa.int64()), 0, [total.tobytes()])
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     columns.mapInArrow(to_ids, "doc_id long, width int, ids binary").write.option("compression", "zstd").parquet(scratch)
-    ids = spark.read.parquet(scratch)
+    remove_at_exit(spark, scratch)
+    written = spark.read.parquet(scratch)
+    ids = written.where("width > 0")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                new = np.bincount(_joined_ids(batch.slice(at, 500)), minlength=len(total))
-                new[: len(total)] += total
-                total = new
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+            for value in batch.column(0):
+                total = np.frombuffer(value.as_py(), "<i8")
+                seen = np.flatnonzero(total)
+                yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     # One row for each id that occurs: at most the tokenizer's vocabulary.
-    counts = ids.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = written.where("width = 0").select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     known = np.array([r.id for r in counts], np.int64)
     lengths = code_lengths(np.array([r.n for r in counts], np.int64))
     book = spark.createDataFrame(list(zip(known.tolist(), lengths.tolist(), strict=True)), "id long, length long")
