@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     An empty table gives readable files without documents. Other columns are ignored.
 
     The texts are encoded once, into a scratch table where each task adds a row (``width`` 0) with
-    its counts of all ids. The code is built from their sums, and only coded documents are sorted.
+    its counts of all ids. The code is built from their sums.
     """
     spark = docs.sparkSession
     end = np.array([end_id], "<u4").tobytes()
@@ -226,9 +226,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             yield closed()
 
     (
-        ids.mapInArrow(to_codes, "doc_id long, tokens long, bits binary, checkpoints binary")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "tokens", "bits")
+        # Sorted before coding: finding the ranges reads the rows an extra time.
+        ids.repartitionByRange("doc_id")
+        .sortWithinPartitions("doc_id", "ids")
+        .mapInArrow(to_codes, "doc_id long, tokens long, bits binary, checkpoints binary")
         .mapInArrow(
             to_blocks,
             "part int, block long, first long, doc_ids array<long>, tokens array<long>, bits binary, checkpoints array<long>",
