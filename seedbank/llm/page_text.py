@@ -23,7 +23,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and those that never hold an article's text.
 _RAW = frozenset("script style textarea title noscript iframe xmp template".split())
-_ASIDE = _RAW | frozenset("head nav header footer aside form button select option svg canvas object dialog menu".split())
+_ASIDE = _RAW | frozenset("head nav header footer aside button select option svg canvas object dialog menu".split())
 # Elements that an article can be the content of.
 _CONTAINERS = frozenset("html body main article section div td center".split())
 # Words in a class, id or role that mark a page's furniture.
@@ -33,7 +33,12 @@ _FURNITURE = frozenset(
     "notices overlay pagination paywall popup promo promoted related replies respond share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-
+# Those of them that mark readers' comments, which can be longer than the article.
+_COMMENTS = frozenset("comment comments disqus replies respond".split())
+# Classes that tell what a page has or allows, not what the element is: has-sidebar, comments-open.
+_STATE = re.compile(r"(?<!\S)(?:(?:has|is|no|with|without)[-_]\S+|\S+[-_](?:active|allowed|closed|disabled|enabled|off|on|open))(?!\S)")
+# Elements that hold the article and are no furniture, whatever their classes.
+_WHOLE = frozenset("html body main article".split())
 
 # Start tags that end an open element of the same kind.
 _REPEATING = frozenset("p li td th tr dt dd option".split())
@@ -45,15 +50,21 @@ class Page:
     Elements are numbered in page order: ``parents``, ``paths`` (tags and classes of the
     containers down to them, digits replaced) and ``hidden`` (furniture, or inside it) describe
     them; ``own`` counts their characters outside links, without those of elements inside.
+    Forms and elements with a furniture word are judged once the page is read, as one around the
+    article is no furniture.
     """
 
     def __init__(self, source: str | None) -> None:
         self.parents, self.paths, self.hidden, self.own = [-1], [""], [False], [0]
         self.containers = [True]
-        self.blocks: list[tuple[int, str]] = []
-        self._text: list[str] = []
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
+        self._marks: dict[int, bool] = {}  # elements that may be furniture, and whether they may be comments
+        self._heads: list[tuple[int, bool]] = []  # main elements (true) and first-level headings
+        self._text: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._read(source or "")
+        if self._marks:
+            self._hide_furniture()
 
     def _read(self, source: str) -> None:
         at = 0
@@ -77,15 +88,44 @@ class Page:
     def _add_text(self, text: str) -> None:
         node = self._open[-1][1]
         if text and not self.hidden[node]:
-            self._text.append(text)
+            self._text.append((node, text))
             if all(name != "a" for name, _ in self._open):
-                self.own[node] += len(text)
+                text = text.strip()
+                # Spaces and the signs between links are no text.
+                if len(text) > 20 or text and any(map(str.isalnum, html.unescape(text))):
+                    self.own[node] += len(text)
 
     def _end_block(self) -> None:
         if self._text:
-            if words := html.unescape("".join(self._text)).split():
-                self.blocks.append((self._open[-1][1], " ".join(words)))
-            self._text.clear()
+            self.blocks.append((self._open[-1][1], self._text))
+            self._text = []
+
+    def _within(self) -> list[int]:
+        """The characters outside links in each element and all inside it."""
+        within = self.own.copy()
+        for k in range(len(within) - 1, 0, -1):
+            within[self.parents[k]] += within[k]
+        return within
+
+    def _hide_furniture(self) -> None:
+        """Hides marked elements, but none that holds the main element or most of the page's text.
+
+        Comments can hold most of it too; they are the article if they hold the heading or all text.
+        """
+        within = self._within()
+        main, headed = set(), set()
+        for k, is_main in self._heads:
+            seen = main if is_main else headed
+            while k > 0 and k not in seen:
+                seen.add(k)
+                k = self.parents[k]
+        for k in range(1, len(self.parents)):
+            if self.hidden[self.parents[k]]:
+                self.hidden[k] = True
+            elif k in self._marks and k not in main:
+                self.hidden[k] = 2 * within[k] <= within[0] or self._marks[k] and k not in headed and within[k] < within[0]
+            if self.hidden[k]:
+                self.own[k] = 0
 
     def _close(self, name: str) -> None:
         if name not in _INLINE:
@@ -111,13 +151,23 @@ class Page:
                     break
         parent = self._open[-1][1]
         marks = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)} if attributes.strip() else {}
-        furniture = name in _ASIDE or not _FURNITURE.isdisjoint(re.findall("[a-z]+", " ".join(marks.values())))
-        if name in _INLINE and not furniture:
+        furniture = name in _ASIDE or name in ("label", "legend") and any(x == "form" for x, _ in self._open)
+        words = set()
+        if marks and not furniture and name not in _WHOLE:
+            words = _FURNITURE.intersection(re.findall("[a-z]+", " ".join(marks.values())))
+            if words:
+                words = _FURNITURE.intersection(re.findall("[a-z]+", _STATE.sub("", " ".join(marks.values()))))
+        if name in _INLINE and not furniture and not words:
             self._open.append((name, parent))
             return
         container = name in _CONTAINERS
         label = re.sub(r"\d+", "#", ".".join([name, *sorted(marks.get("class", "").split())]))
-        self._open.append((name, len(self.parents)))
+        node = len(self.parents)
+        self._open.append((name, node))
+        if words or name == "form":
+            self._marks[node] = not _COMMENTS.isdisjoint(words)
+        if name in ("main", "h1") and not self.hidden[parent]:
+            self._heads.append((node, name == "main"))
         self.parents.append(parent)
         self.hidden.append(self.hidden[parent] or furniture)
         self.paths.append(f"{self.paths[parent]}/{label}" if container else self.paths[parent])
@@ -126,12 +176,10 @@ class Page:
 
     def best_path(self, least_share: float = 0.6) -> str:
         """The innermost container that holds most of the page's text outside links and furniture."""
-        within = self.own.copy()
-        for k in range(len(within) - 1, 0, -1):
-            within[self.parents[k]] += within[k]
+        within = self._within()
         best = 0
-        for k, parent in enumerate(self.parents):
-            if self.containers[k] and within[k] >= least_share * within[0]:
+        for k, n in enumerate(within):
+            if self.containers[k] and n >= least_share * within[0]:
                 best = k
         return self.paths[best]
 
@@ -142,7 +190,8 @@ class Page:
         inside = [False] * len(self.parents)
         for k, parent in enumerate(self.parents):
             inside[k] = parent >= 0 and inside[parent] or self.containers[k] and self.paths[k] == path
-        return " ".join(text for node, text in self.blocks if inside[node])
+        blocks = ("".join(text for k, text in parts if not self.hidden[k]) for node, parts in self.blocks if inside[node])
+        return " ".join(word for block in blocks for word in html.unescape(block).split())
 
 
 def extract_page_text(pages: DataFrame, most_hosts: int = 100_000) -> DataFrame:

@@ -98,6 +98,19 @@ def test_page_text(spark):
     assert (got[5], got[6], got[7], got[8], got[9]) == ("Head Short.", full, "", "", "plain < text")
 
 
+def test_elements_around_an_article_are_no_furniture():
+    text = "<h1>Head</h1><p>" + "The article. " * 9
+    full = "Head" + " The article." * 9
+    for start, end in [
+        ('<body class="has-sidebar">', "</body>"),
+        ('<body><article class="post comments-open">', "</article>"),
+        ('<body><div class="sidebar page">', "</div>"),
+        ('<body><div id="comments"><main>', "</main></div>"),
+        ("<body><form action=/><label>Find</label><input><select><option>All</select>", "<button>Go</button></form>"),
+    ]:
+        assert Page(f'{start}<div class="ad">Buy</div>{text}<div class="sidebar">Side</div>{end}').text(None) == full
+
+
 def test_licences(spark):
     rng = random.Random(3)
     texts = [prose(rng) for _ in range(200)]
