@@ -174,34 +174,49 @@ class Page:
         self.containers.append(container)
         self.own.append(0)
 
-    def best_path(self, least_share: float = 0.6) -> str:
-        """The innermost container that holds most of the page's text outside links and furniture."""
+    def best_path(self) -> str:
+        """The smallest container outside which there are only links and furniture."""
         within = self._within()
         best = 0
-        for k, n in enumerate(within):
-            if self.containers[k] and n >= least_share * within[0]:
-                best = k
+        if within[0]:
+            for k, n in enumerate(within):
+                if n == within[0] and self.containers[k]:
+                    best = k
         return self.paths[best]
 
-    def text(self, path: str | None) -> str:
-        """The blocks inside the containers with this path; of the page's own best one if it has none."""
-        if path not in self.paths:
-            path = self.best_path()
+    def text(self, agreed: list[str] | None) -> str:
+        """The blocks inside the page's best container, or inside the one its host's pages agree on.
+
+        ``agreed`` has the path that most pages name, then wider ones that several name. A page
+        keeps its own if that is one of them or lies in a main or article element; others take
+        the first if they have text there.
+        """
+        path = self.best_path()
+        inside = self._inside(path)
+        if agreed and path not in agreed and not re.search(r"/(?:main|article)(?![^./])", path):
+            usual = self._inside(agreed[0])
+            if any(n and k for n, k in zip(self.own, usual, strict=True)):
+                inside = usual
+        blocks = ("".join(text for k, text in parts if not self.hidden[k]) for node, parts in self.blocks if inside[node])
+        return " ".join(word for block in blocks for word in html.unescape(block).split())
+
+    def _inside(self, path: str) -> list[bool]:
         inside = [False] * len(self.parents)
         for k, parent in enumerate(self.parents):
             inside[k] = parent >= 0 and inside[parent] or self.containers[k] and self.paths[k] == path
-        blocks = ("".join(text for k, text in parts if not self.hidden[k]) for node, parts in self.blocks if inside[node])
-        return " ".join(word for block in blocks for word in html.unescape(block).split())
+        return inside
 
 
 def extract_page_text(pages: DataFrame, most_hosts: int = 100_000) -> DataFrame:
     """The main text of every page, without menus, notices, adverts, forms and comments.
 
-    Every page names the innermost container that holds most of its text, as a path of tags
-    and classes with digits replaced. The pages of a host vote, and the text is taken from the
-    containers with the winning path, so a page with little text of its own is cut where its
-    neighbours are. Pages without such a container, or without a host in their ``url``, use
-    their own. Character references are decoded, white space inside a block becomes one space,
+    Every page names the smallest container outside which it has only links and furniture, as a
+    path of tags and classes with digits replaced. The pages of a host vote, and the text is taken
+    from the containers with the winning path, so text that one page alone has beside its article
+    is cut. Where several pages name a wider container, as for articles with an introduction
+    beside their body, these pages keep it, and so does a page with all its text in one main or
+    article element. Pages without text in the winning container, or
+    without a host in their ``url``, use their own. Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by one space.
 
     Returns ``page_id``, ``url`` and ``text`` for each row, repeated or not; ``text`` is empty for
@@ -218,14 +233,18 @@ def extract_page_text(pages: DataFrame, most_hosts: int = 100_000) -> DataFrame:
 
     votes = rows.where("host <> '' and html <> ''").select("host", "html").mapInArrow(vote, "host string, path string")
     counted = votes.groupBy("host", "path").agg(F.count("*").alias("n"))
-    winners = materialize(counted.groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path")), "host_paths")
+    named = counted.groupBy("host").agg(
+        F.max_by("path", F.struct("n", "path")).alias("path"), F.collect_list(F.when(F.col("n") > 1, F.col("path"))).alias("several")
+    )
+    wider = F.filter("several", lambda x: F.startswith(F.col("path"), F.concat(x, F.lit("/"))))
+    winners = materialize(named.select("host", F.concat(F.array("path"), wider).alias("paths")), "host_paths")
     if winners.count() <= most_hosts:
         winners = F.broadcast(winners)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(x.as_py()).text(path.as_py()) for x, path in zip(batch.column(2), batch.column(3), strict=True)]
+            texts = [Page(x.as_py()).text(paths.as_py()) for x, paths in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     out = rows.select("page_id", "url").schema.add("text", "string")
-    return rows.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(extract, out)
+    return rows.join(winners, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(extract, out)

@@ -111,6 +111,18 @@ def test_elements_around_an_article_are_no_furniture():
         assert Page(f'{start}<div class="ad">Buy</div>{text}<div class="sidebar">Side</div>{end}').text(None) == full
 
 
+def test_articles_in_unlike_parts_are_whole(spark):
+    lead, more = "<section class=lead>" + "lead " * 65 + "</section>", "<section class=more>" + "more " * 35 + "</section>"
+    links = "<div class=box><a href=/a>One</a> | <a href=/b>Two</a></div>"
+    assert Page(f"<body>{links}<div class=x>{lead}{more}</div>").text(None) == ("lead " * 65 + "more " * 35).strip()
+    body = "<div class=body>" + "text " * 50 + "</div>"
+    pages = [links + body] * 5 + [f"<h1>Head</h1><p>Intro.</p>{body}"] * 2 + [f"<article>Alone. {body}</article>", f"{links}<div class=story>Other.</div><div class=body><a>Link</a></div>"]
+    rows = [(k, "http://a.example.org/x", f"<body>{x}</body>") for k, x in enumerate(pages)]
+    got = {r.page_id: r.text for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = ("text " * 50).strip()
+    assert [got[k] for k in range(9)] == [text] * 5 + [f"Head Intro. {text}"] * 2 + [f"Alone. {text}", "Other."]
+
+
 def test_licences(spark):
     rng = random.Random(3)
     texts = [prose(rng) for _ in range(200)]
