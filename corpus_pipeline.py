@@ -19,7 +19,7 @@ from seedbank.storage import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents that fail the quality rules, by themselves or with their source."""
+    """Drops documents that fail the quality rules, which are stricter for sources that often fail."""
     return keep_good_documents(docs)
 
 

@@ -70,7 +70,8 @@ def host_rates(rules: DataFrame, host: str) -> DataFrame:
     """The share of each host's documents that fails each rule, shrunk towards all hosts' shares.
 
     ``rules`` has the column ``host`` and boolean columns, one for each rule. A beta prior is
-    fitted to the hosts' shares by their mean and variance, so that a host with few documents is
+    fitted to the hosts' shares by their mean and by their variance beyond what chance gives to
+    hosts with so few documents, so that a host with few documents is
     judged by what is usual and one with many by its own. Returns ``host`` and a share for each
     rule.
     """
@@ -79,10 +80,16 @@ def host_rates(rules: DataFrame, host: str) -> DataFrame:
         rules.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("n_"), *(F.count_if(c).alias(c) for c in names)),
         "host_failures",
     )
-    moments = hosts.agg(*(f(F.col(c) / F.col("n_")).alias(f"{k}_{c}") for c in names for k, f in (("mean", F.avg), ("var", F.var_samp)))).first()
+    moments = hosts.agg(
+        F.avg(1 / F.col("n_")).alias("chance_"),
+        *(f(F.col(c) / F.col("n_")).alias(f"{k}_{c}") for c in names for k, f in (("mean", F.avg), ("var", F.var_samp))),
+    ).first()
+    chance = moments["chance_"] or 1.0
     shares = []
     for c in names:
         mean, variance = moments[f"mean_{c}"] or 0.0, moments[f"var_{c}"] or 0.0
+        # Hosts of one document each do not tell how much hosts differ.
+        variance = (variance - mean * (1 - mean) * chance) / (1 - chance) if chance < 1 else 0.0
         # The weight of the prior in documents; hosts that are all alike get a strong one.
         weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance > 0 else 1e6
         shares.append(((F.col(c) + mean * weight) / (F.col("n_") + weight)).alias(c))
@@ -100,7 +107,8 @@ def _judged(docs: DataFrame, host: str, most_failures: float) -> tuple[DataFrame
     failing = materialize(shares.where(bad).select(F.col("host").alias(own)), "failing_hosts")
     joined = measured.join(failing, measured[host] == failing[own], "left")
     base = rules["short"] | rules["repetitive"]
-    verdict = F.struct(f"{name}.*", base.alias("base_failed"), (~base & F.col(own).isNull()).alias("kept"))
+    kept = ~base & (F.col(own).isNull() | ~F.greatest(*rules.values()))
+    verdict = F.struct(f"{name}.*", base.alias("base_failed"), kept.alias("kept"))
     return joined.withColumn(name, verdict).drop(own), name
 
 
@@ -108,10 +116,11 @@ def quality_verdicts(docs: DataFrame, host: str = "source", most_failures: float
     """Counts over every document's whole text, and whether to keep it.
 
     A document fails by itself when it has under 50 words or when more than half of them lie in
-    runs of three that occur again. Otherwise its host decides: five rules (too short, repetitive,
+    runs of three that occur again. Its host decides how strict the other rules are: five rules (too short, repetitive,
     many symbols, repeated lines, odd word lengths) are counted over all documents of each host
     (column ``host``), their failure rates are shrunk with a beta prior fitted to all hosts, and a
-    host with a rate above ``most_failures`` loses all its documents.
+    host with a rate above ``most_failures`` loses every document that fails any of the five.
+    Documents that pass them all are kept wherever they come from.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` and ``kept``. One row comes back for each row; a null text

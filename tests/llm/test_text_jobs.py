@@ -219,15 +219,24 @@ def test_quality_counts_match_plain_ones(docs, empty, texts):
     assert quality_verdicts(empty).count() == 0
 
 
-def test_a_bad_host_loses_its_good_documents(spark):
+def test_a_bad_host_is_judged_by_all_rules(spark):
     good = " ".join(f"word{k}" for k in range(80))
     rows = [(k, "too short" if k % 10 else good, "bad") for k in range(100)]
     rows += [(1000 + k, good, f"host{k % 20}") for k in range(400)] + [(5000, good, None)]
+    marked = " ".join(f"word{k}#" for k in range(80))
+    rows += [(6001, marked, "bad"), (6002, marked, "host1")]
     kept = {r.doc_id for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").collect()}
-    assert kept == {*range(1000, 1400), 5000}
+    assert kept == {*range(0, 100, 10), *range(1000, 1400), 5000, 6002}
 
 
 def test_few_documents_do_not_condemn_a_host(spark):
     rows = [("new", True)] + [(f"h{k % 30}", k % 300 == k % 30) for k in range(3000)]
     rates = {r.host: r.fails for r in host_rates(spark.createDataFrame(rows, "host string, fails boolean"), "host").collect()}
     assert rates["new"] < 0.75 and abs(rates["h3"] - 0.1) < 0.02
+
+
+def test_chance_in_small_hosts_is_no_difference_between_them(spark):
+    rng = random.Random(4)
+    rows = [(f"h{k % 1000}", rng.random() < 0.3) for k in range(3000)]
+    rates = host_rates(spark.createDataFrame(rows, "host string, fails boolean"), "host")
+    assert rates.where("fails > 0.5").count() == 0
