@@ -42,13 +42,13 @@ def _measured(docs: DataFrame, name: str) -> DataFrame:
     )
     steps = steps.withColumn(windows, F.sort_array(hashed))
     steps = steps.withColumn(again, _repeated(F.col(windows)))
-    steps = steps.withColumn(lines, F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    steps = steps.withColumn(lines, F.filter(F.split(F.col("text").cast("string"), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     covered = F.transform(again, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(F.col(again), k + 1) - x, F.lit(3))))
     counts = F.struct(
         F.size(word).cast("long").alias("n_words"),
         F.length(F.array_join(word, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.coalesce(F.size(lines) - F.size(F.array_distinct(lines)), F.lit(0)).cast("long").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words"),
     )
     return steps.withColumn(name, counts).drop(text, words, windows, again, lines)

@@ -240,3 +240,9 @@ def test_chance_in_small_hosts_is_no_difference_between_them(spark):
     rows = [(f"h{k % 1000}", rng.random() < 0.3) for k in range(3000)]
     rates = host_rates(spark.createDataFrame(rows, "host string, fails boolean"), "host")
     assert rates.where("fails > 0.5").count() == 0
+
+
+def test_first_and_last_lines_are_whole(spark):
+    texts = ["a\r\nb\r\na\r\n", "  a\nb\n  a", "a\nb\na ", None]
+    rows = quality_verdicts(spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string"))
+    assert {r.doc_id: r.n_dup_lines for r in rows.collect()} == {0: 1, 1: 1, 2: 0, 3: 0}
