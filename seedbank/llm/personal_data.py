@@ -20,6 +20,13 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What else may be a mention: groups of digits, and names that end in digits.
 _NUMBER = re.compile(r"[+(]?[0-9][0-9()\x20.-]++")
 _HANDLE = re.compile(r"(?<![\w.@])[A-Za-z]++(?:[._-][A-Za-z]++)*+[._-]?+[0-9]++(?![\w@])")
+# Words that may be the name in an address.
+_TOKEN = re.compile(r"(?<!\w)[A-Za-z0-9._%+-]++(?![\w@])")
+# Names of addresses that belong to no person; alone they are ordinary words.
+_ROLES = frozenset(
+    "abuse admin billing contact enquiries feedback hello help info jobs mail marketing news newsletter noreply office "
+    "orders postmaster press privacy sales security service support team webmaster".split()
+)
 
 
 class Span(NamedTuple):
@@ -72,12 +79,44 @@ class Mention(NamedTuple):
     label: int
 
 
+def _repeats(text: str, keys: set[str]) -> Iterator[tuple[int, int]]:
+    """Where names and numbers with one of these keys stand, also inside longer rows of numbers."""
+    if any(any(map(str.isalpha, k)) for k in keys):
+        for m in _TOKEN.finditer(text):
+            own = m[0]
+            if own.lower() not in keys:
+                own = own.strip("._%+-")
+            if own.lower() in keys and any(map(str.isalpha, own)):
+                start = m.start() + m[0].index(own)
+                yield start, start + len(own)
+    for m in _NUMBER.finditer(text):
+        if _key(m[0]) in keys:
+            yield m.start(), m.start() + len(m[0].rstrip(" ().-"))
+            continue
+        groups = [(g.start(), g.end()) for g in re.finditer("[0-9]++", m[0])]
+        done = 0
+        for k, (start, _) in enumerate(groups):
+            digits = ""
+            for a, end in groups[k:] if k >= done else ():
+                digits += m[0][a:end]
+                if digits[-7:] in keys:
+                    yield m.start() + start, m.start() + end
+                    done = next((j for j in range(k, len(groups)) if groups[j][0] >= end), len(groups))
+                    break
+                if len(digits) > 19:
+                    break
+
+
 def mentions(text: str, spans: list[Span]) -> list[Mention]:
     """The spans, and what lies outside them and might be a repeat of one, in text order."""
     nodes = [Mention(s.start, s.end, text[s.start : s.end], 1 + s.kind) for s in spans]
     covered = np.zeros(len(text) + 1, bool)
     for s in spans:
         covered[s.start : s.end] = True
+    for start, end in _repeats(text, {_key(x.text) for x in nodes}):
+        if not covered[start:end].any():
+            covered[start:end] = True
+            nodes.append(Mention(start, end, text[start:end], 0))
     patterns = [_NUMBER] + [_HANDLE] * any(s.kind == 0 for s in spans)
     for pattern in patterns:
         for m in pattern.finditer(text):
@@ -100,17 +139,25 @@ def _shape(mention: str) -> list[float]:
     n = len(digits)
     sizes = [n < 7, 7 <= n <= 8, 9 <= n <= 11, 12 <= n <= 15, n == 16, n > 16]
     signs = ["@" in mention, mention.startswith("+"), "(" in mention, mention.count(".") == 3, " " in mention or "-" in mention]
-    return [1.0, *map(float, [*sizes, *signs, any(map(str.isalpha, mention)), 12 <= n <= 19 and _luhn(digits)])]
+    return [1.0, *map(float, [*sizes, *signs, any(map(str.isalpha, mention)), 12 <= n <= 19 and _luhn(digits), mention.lower() in _ROLES])]
 
 
 def _links(nodes: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Neighbours in the text, and each mention with the next one of the same key, however far."""
+    """Neighbours in the text, and each mention with a pattern's span of the same key, however far.
+
+    Mentions whose key no span has are tied to the next one of the same key.
+    """
+    keys = [_key(x.text) for x in nodes]
+    known: dict[str, int] = {}
+    for k, node in sorted(enumerate(nodes), key=lambda x: x[1].start):
+        if node.label:
+            known.setdefault(keys[k], k)
     last: dict[str, int] = {}
     skips = []
-    for k, node in enumerate(nodes):
-        key = _key(node.text)
-        if key in last:
-            skips.append((last[key], k))
+    for k, key in enumerate(keys):
+        other = known.get(key, last.get(key, k))
+        if other != k:
+            skips.append((other, k))
         last[key] = k
     return [(k, k + 1) for k in range(len(nodes) - 1)], skips
 
@@ -127,7 +174,7 @@ class SkipChainModel(NamedTuple):
         chain, skips = _links(nodes)
         known = np.array([x.label for x in nodes])
         own = np.array([_shape(x.text) for x in nodes]) @ self.shape
-        own = np.where(known[:, None] > 0, np.where(np.arange(own.shape[1]) == known[:, None], 0.0, -50.0), own)
+        own = np.where(known[:, None] > 0, np.where(np.arange(own.shape[1]) == known[:, None], 0.0, -1e9), own)
         ends = np.array([*chain, *skips], np.int64).reshape(-1, 2)
         ties = np.concatenate([np.repeat(self.chain[None], len(chain), 0), np.repeat(self.skip[None], len(skips), 0)])
         source = np.concatenate([ends[:, 0], ends[:, 1]])
@@ -161,7 +208,8 @@ def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 2000) ->
 
     Those with the least hashes of their text that hold a digit and an @ or + are used. Every span gets a
     repeat in a weaker form with the same label, and two mentions that mean nothing: a number, and
-    one written like the repeat. So the model learns that it takes a repeat, not a shape. The potentials maximise the
+    one written like the repeat. So the model learns that it takes a repeat, not a shape. Names that belong
+    to no person, and the digits of an IP address run together, repeat nothing. The potentials maximise the
     pseudo-likelihood: each label given its mention's shape and its neighbours' labels.
     """
     text = F.col("text").cast("string")
@@ -176,6 +224,7 @@ def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 2000) ->
     found = sample.mapInArrow(spans, "labels array<int>, texts array<string>").collect()
     # Shapes to start from when the documents hold few or none.
     usual = [(1, "a.name@mail.example.com"), (2, "192.0.2.17"), (3, "4111111111111111"), (4, "+1 (212) 555-0142")]
+    usual += [(1, "info@mail.example.com"), (1, "jane@mail.example.com"), (2, "10.0.0.1")]
     documents = [usual] * 100 + [list(zip(r.labels, r.texts, strict=True)) for r in found if r.labels]
     rng = np.random.default_rng(7)
     shapes, beside, repeated, labels = [], [], [], []
@@ -183,22 +232,28 @@ def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 2000) ->
     for document in documents:
         nodes: list[Mention] = []
         for label, own in document:
-            entity = Mention(0, 0, own, label)
+            entity = Mention(-1, -1, own, label)
             nodes.append(entity)
             number = "".join(map(str, rng.integers(1, 10, int(rng.integers(7, 18)))))
             alike = re.sub("[0-9]", lambda m: str(rng.integers(1, 10)), _weaker(entity)[::-1])
             nodes += [Mention(0, 0, number, 0), Mention(0, 0, alike, 0)]
-        nodes += [Mention(0, 0, _weaker(x), x.label) for x in nodes if x.label]
+        weaker = [Mention(0, 0, _weaker(x), x.label) for x in nodes if x.label]
+        nodes += [x._replace(label=0) if x.text.lower() in _ROLES else x for x in weaker]
+        nodes += [Mention(0, 0, own.replace(".", ""), 0) for label, own in document if label == 2]
+        nodes = [nodes[k] for k in rng.permutation(len(nodes))]  # a repeat can stand beside anything
         chain, skips = _links(nodes)
         near, same = np.zeros((2, len(nodes), classes))
         for table, links in ((near, chain), (same, skips)):
             for a, b in links:
-                table[a, nodes[b].label] += 1
                 table[b, nodes[a].label] += 1
-        shapes += [_shape(x.text) for x in nodes]
-        beside.append(near)
-        repeated.append(same)
-        labels += [x.label for x in nodes]
+                if links is chain:
+                    table[a, nodes[b].label] += 1
+        # What the patterns find is certain, so only the others are learned from.
+        learned = [k for k, x in enumerate(nodes) if x.start == 0]
+        shapes += [_shape(nodes[k].text) for k in learned]
+        beside.append(near[learned])
+        repeated.append(same[learned])
+        labels += [nodes[k].label for k in learned]
     inputs = np.concatenate([np.array(shapes), np.concatenate(beside), np.concatenate(repeated)], axis=1)
     wanted = np.eye(classes)[labels]
     weights = np.zeros((inputs.shape[1], classes))
@@ -208,8 +263,8 @@ def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 2000) ->
         p = np.exp(z - z.max(1, keepdims=True))
         weights -= rate * (inputs.T @ (p / p.sum(1, keepdims=True) - wanted) / len(inputs) + 1e-4 * weights)
     first = len(shapes[0])
-    even = lambda table: (table + table.T) / 2  # a tie has no direction
-    return SkipChainModel(weights[:first], even(weights[first : first + classes]), even(weights[first + classes :]))
+    chain = weights[first : first + classes]
+    return SkipChainModel(weights[:first], (chain + chain.T) / 2, weights[first + classes :])  # neighbours have no direction
 
 
 def find_spans(text: str | None, model: SkipChainModel, least: float = 0.9) -> tuple[list[Span], list[Span]]:
@@ -231,9 +286,9 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
     """The personal data in every document's whole text.
 
     E-mail addresses, IP addresses, card numbers and phone numbers are found by their patterns.
-    Other numbers and names become mentions of a conditional random field, tied to their neighbours
-    and to the next mention with the same digits or name anywhere in the document; those
-    that repeat an entity take its kind.
+    Other numbers and names, among them all with the digits or name of one found, become mentions of
+    a conditional random field, tied to their neighbours and to what has the same digits or name
+    anywhere in the document; those that repeat an entity take its kind.
 
     Returns ``doc_id`` and ``spans``: an array of ``kind``, ``start``, ``end`` (code points, end
     exclusive) and ``by_pattern``, by start and then kind in the order above. One row comes back

@@ -77,6 +77,17 @@ def test_repeats_in_other_forms_are_found(spark):
     assert find_spans("1." * 100_000 + "@" * 1000 + "+1" + "-" * 100_000, model)[0] is not None and len(KINDS) == 4
 
 
+def test_repeats_of_any_letters_and_length_are_found(spark):
+    """Invented names and addresses."""
+    model = fit_skip_chain(spark.createDataFrame([], "doc_id long, text string"))
+    added = lambda text: [text[s.start : s.end] for s in find_spans(text, model)[1]]
+    assert added("Ask jane.doe@example.com. Later Jane.Doe wrote, and john.doe read it. Signed: jane.doe.") == ["Jane.Doe", "jane.doe"]
+    assert added("Ask jane.doe@example.com." + " Then jane.doe came." * 40) == ["jane.doe"] * 40
+    assert added("Host 10.0.0.1, in the file 10-0-0-1 2024, not 10-0-0-2 or 10001.") == ["10-0-0-1"]
+    assert added("Call +1 (212) 555-0142, that is 212-555-0142 2024.") == ["212-555-0142"]
+    assert added("Write to info@example.com for more info.") == []
+
+
 def page(body, extra=""):
     return (
         f"<html><head><title>T</title><style>p>a{{}}</style></head><body><nav>Menu <a href='/'>Home</a></nav>{extra}"
