@@ -77,6 +77,8 @@ ORDINARY = (
 )
 
 UNKNOWN = "unknown"
+# What the licences in a choice of several are called.
+_NAMED = r"(?i)\b(?:apache|bsd|cc|creative|gnu|gpl|mit|mozilla|mpl)\b"
 
 
 class LicenceModel(NamedTuple):
@@ -195,15 +197,28 @@ def _logits(text: Column, model: LicenceModel) -> Column:
     return F.aggregate(known, start, lambda total, w: F.zip_with(total, w, lambda a, b: a + b))
 
 
+def _pieces(line: Column) -> Column:
+    """A line, its sentences, and a notice for each licence that a sentence lets the reader choose from."""
+    sentences = F.filter(F.split(line, r"(?<=[.;!?])\s+"), lambda s: F.size(F.split(F.trim(s), r"\s+")) > 2)
+
+    def choices(sentence: Column) -> Column:
+        named = F.filter(F.split(sentence, r"(?i)\s*(?:[/,]|\bor\b|\band\b)\s*"), lambda p: p.rlike(_NAMED))
+        several = sentence.rlike(r"(?i)\b(?:under|licen[cs]ed|governed)\b") & (F.size(named) > 1)
+        return F.when(several, F.transform(named, lambda p: F.concat(F.lit("Licensed under "), p))).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.concat(F.array(line), sentences, F.flatten(F.transform(sentences, choices))))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel, least_alike: float = 0.7) -> DataFrame:
     """The licence notices in every document.
 
-    Each line is classified by its word n-grams. A family other than unknown counts when the
+    Each line is classified by its word n-grams, and so are its sentences and the licences that one
+    sentence offers together, as a line can hold several notices. A family other than unknown counts when the
     notice is also worded like that family's: the words it shares with one of its usual notices
     are at least ``least_alike`` of the shorter of the two.
 
     Returns ``doc_id``, ``families`` (sorted names) and ``notices``, an array of ``line`` (number
-    from 0), ``family``, ``probability`` and ``alike``. One row comes back for each row; null and
+    from 0), ``family``, ``probability`` and ``alike``, one for each family in a line. One row comes back for each row; null and
     empty texts have no notices. Other columns are ignored.
     """
     templates = {f: [sorted(_word_set(n)) for n in texts] for f, texts in NOTICES.items()}
@@ -227,7 +242,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_alike: float = 0.7
 
     text = F.col("text").cast("string")
     numbered = F.transform(F.split(text, "\n"), lambda x, k: F.struct(k.alias("at"), x.alias("text")))
-    candidates = F.filter(numbered, lambda x: _names_a_licence(x.text, model.key_words))
+    lines = F.filter(numbered, lambda x: _names_a_licence(x.text, model.key_words))
+    pieces = F.flatten(F.transform(lines, lambda x: F.transform(_pieces(x.text), lambda p: F.struct(x.at.alias("at"), p.alias("text")))))
+    candidates = F.filter(pieces, lambda x: _names_a_licence(x.text, model.key_words))
     found = F.filter(F.transform(candidates, judged), lambda x: x.family != UNKNOWN)
     compared = F.transform(found, lambda x: F.struct(x.line.alias("line"), x.family.alias("family"), x.probability.alias("probability"), alike(x.words, x.family).alias("alike")))
     notices = F.filter(compared, lambda x: x.alike >= least_alike)
@@ -235,4 +252,11 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_alike: float = 0.7
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.when(_names_a_licence(text, model.key_words), notices).otherwise(none).alias("notices")
     )
+    # The likeliest piece of each line and family.
+    rows = rows.withColumn("notices", F.sort_array("notices", asc=False))
+    first = F.filter(
+        "notices",
+        lambda x, k: (k == 0) | (x.line != F.get(F.col("notices"), k - 1).line) | (x.family != F.get(F.col("notices"), k - 1).family),
+    )
+    rows = rows.withColumn("notices", F.reverse(first))
     return rows.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")

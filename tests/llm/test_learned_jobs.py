@@ -145,6 +145,11 @@ def test_licences(spark):
         "My fishing license was renewed in the new version of the rules.",
         "",
         None,
+        "Licensed under either the Apache License, Version 2.0 or the MIT license",
+        "Licensed under CC BY 4.0. " + prose(rng) + " Released under the GNU GPL. " + prose(rng) + " Licensed under the MPL 2.0. " + prose(rng),
+        "Released under MIT, BSD or GPL.",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Licensed under the GPL, version 2 or later.",
     ]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = find_licences(docs, fit_licence_model(docs))
@@ -154,6 +159,11 @@ def test_licences(spark):
         201: ["Apache"],
         202: ["CC-BY-SA"],
         203: ["CC-BY-NC", "GPL"],
+        207: ["Apache", "MIT"],
+        208: ["CC-BY", "GPL", "MPL"],
+        209: ["BSD", "GPL", "MIT"],
+        210: ["BSD"],
+        211: ["GPL"],
     }
     assert [n.line for n in found.where("doc_id = 200").first().notices] == [1]
     plan = found._jdf.queryExecution().toString()
