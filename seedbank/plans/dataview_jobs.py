@@ -79,7 +79,7 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         list(pool.map(one, names))
-    storage.write_table(responses.select("response_id", "fetched_at").coalesce(1), f"{path}/responses")
+    storage.write_table(responses.select("response_id", "fetched_at"), f"{path}/responses")
     storage.publish(spark, EXTRACT, key, version, path)
     return [*earlier, path]
 

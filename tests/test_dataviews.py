@@ -6,7 +6,9 @@ import tempfile
 
 import pytest
 
+from conftest import data_dir
 from seedbank.operators import dataviews as dv
+from seedbank.plans import dataview_jobs
 from seedbank.sources import dataviews as src
 
 RESPONSE_SCHEMA = "response_id long, dataview string, fetched_at timestamp, payload string"
@@ -139,6 +141,13 @@ def test_scan_page_search_and_resolve(spark):
     ]
 
 
+def test_ids_of_parsed_responses_are_written_by_all_tasks(spark):
+    paths = dataview_jobs.extract_dataviews(spark, data_dir("sf0.001"))
+    parsed = spark.read.parquet(*[f"{path}/responses" for path in paths])
+    assert len(parsed.inputFiles()) > len(paths)
+    assert parsed.count() == src.read_responses(spark, data_dir("sf0.001")).count()
+
+
 def test_current_rows_take_latest_fetch(spark):
     typed = spark.createDataFrame([(1, 0, 7, "old"), (2, 0, 7, "new"), (2, 1, 8, "x")],
                                   "response_id long, row_order int, k int, label string")
