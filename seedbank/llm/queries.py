@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedbank.llm.conversation_tree import conversation_tree, ordered_turns, share_beginnings
 from seedbank.llm.decontamination import find_contamination
 from seedbank.llm.licences import find_licences, fit_licence_model
 from seedbank.llm.packing import pack_documents
@@ -16,9 +17,20 @@ from seedbank.llm.quality_classifier import fit_quality_model, held_out, score_q
 from seedbank.llm.quality_rules import quality_verdicts
 from seedbank.llm.repeated_passages import remove_repeated_passages
 from seedbank.llm.simhash import near_duplicates
+from seedbank.llm.source_divergence import source_divergence
 from seedbank.llm.tokenfiles import read_token_files, write_token_files
+from seedbank.llm.url_filters import SiteRule, judge_urls
 from seedbank.storage import scratch_path
 
+# Which parts of which sites a crawl keeps.
+SITE_RULES = [
+    SiteRule("allow", "org"),
+    SiteRule("block", "example.org", "/es/"),
+    SiteRule("block", "example.org", "/en/1"),
+    SiteRule("allow", "com", "/fr/"),
+    SiteRule("block", "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -109,3 +121,18 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     by_pattern = F.filter("spans", lambda s: s.by_pattern)
     counts = [F.size(F.filter(by_pattern, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether to keep each page by its URL: by the site rules, and by what they teach about other sites."""
+    return judge_urls(_table(spark, source, "pages"), SITE_RULES)
+
+
+def conversation_beginnings(spark: SparkSession, source: str) -> DataFrame:
+    """The tree of beginnings that conversations share, once each is continued from its group's stored one."""
+    return conversation_tree(*share_beginnings(ordered_turns(_table(spark, source, "conversations"))))
+
+
+def source_word_use(spark: SparkSession, source: str) -> DataFrame:
+    """How far each source's word use lies from the other sources of its language, and by which terms."""
+    return source_divergence(_table(spark, source, "documents"))
