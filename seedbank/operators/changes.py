@@ -399,8 +399,8 @@ def _valid_value() -> Column:
     return F.col("germinated").isNotNull() & (F.col("germinated") >= 0) & F.col("discarded").isNotNull()
 
 
-def count_feed_merge(t: Trials, feed: DataFrame) -> DataFrame:
-    """Upsert the latest valid feed submission per count key into the counts.
+def latest_counts(t: Trials, feed: DataFrame) -> DataFrame:
+    """The latest valid feed submission per count key.
 
     Valid rows name a known treatment and carry a non-negative germinated and a
     discarded value. Per key the latest received_at wins (ties: larger feed_id).
@@ -409,10 +409,15 @@ def count_feed_merge(t: Trials, feed: DataFrame) -> DataFrame:
     """
     known = t.treatment.select(F.col("id").alias("treatment_id"))
     valid = feed.join(known, "treatment_id", "left_semi").where(_valid_value())
-    latest = valid.groupBy("treatment_id", "count_day").agg(
+    return valid.groupBy("treatment_id", "count_day").agg(
         F.max_by(F.struct("germinated", "discarded"), F.struct("received_at", "feed_id")).alias("v")
     ).select("treatment_id", "count_day", F.col("v.germinated").cast("int").alias("germinated"),
              F.col("v.discarded").cast("int").alias("discarded"))
+
+
+def count_feed_merge(t: Trials, feed: DataFrame) -> DataFrame:
+    """Upsert the latest valid feed submission per count key into the counts."""
+    latest = latest_counts(t, feed)
     kept = t.counts.join(latest.select("treatment_id", "count_day"), ["treatment_id", "count_day"], "left_anti")
     return kept.unionByName(latest)
 
@@ -470,6 +475,46 @@ def guarded_count_insert(t: Trials, feed: DataFrame) -> tuple[DataFrame, DataFra
     return decisions, new_counts
 
 
+def guarded_count_correction(t: Trials, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Correct stored counts and add new ones from the feed, as one batch per test.
+
+    The latest valid submission of each count key replaces the stored count of that key, or is
+    added where there is none. Rules in order, with the whole batch applied: V11 (a treatment of the test
+    is overdrawn on the day of a count that the batch writes) and V10 (one ends overdrawn).
+
+    Returns the decision per test, with how many keys it inserts, corrects and finds unchanged, and
+    the counts with the admitted batches applied.
+    """
+    key = ["treatment_id", "count_day"]
+    stored = t.counts.select(*key, F.struct("germinated", "discarded").alias("_old"))
+    own = t.treatment.select(F.col("id").alias("treatment_id"), "test_id")
+    same = F.col("_old") == F.struct("germinated", "discarded")
+    latest = storage.materialize(
+        latest_counts(t, feed).join(own, "treatment_id").join(stored, key, "left").select(
+            "test_id", *t.counts.columns,
+            F.when(F.col("_old").isNull(), "inserted").when(same, "unchanged").otherwise("corrected").alias("_change"),
+        ),
+        "latest-counts",
+    )
+    written = latest.where("_change <> 'unchanged'")
+
+    def after(batches: DataFrame) -> DataFrame:
+        return t.counts.join(batches.select(*key), key, "left_anti").unionByName(batches.select(*t.counts.columns))
+
+    result = t.with_tables(counts=after(written))
+    overcount = audits.counts_on_overdrawn_days(written.select(*key), t.treatment, ledger.seed_status_timeline(result))
+    # A test whose counts all stay as they are has nothing that could be refused.
+    changing = written.select("test_id").distinct()
+    overdrawn = _tests_with_negative_status(result).join(changing, "test_id", "left_semi")
+    kinds = ("inserted", "corrected", "unchanged")
+    batches = latest.groupBy("test_id").agg(F.count("*").alias("requests"), *(F.count(F.when(F.col("_change") == k, 1)).alias(k) for k in kinds))
+    decided = first_failures(batches, [("V11", overcount), ("V10", overdrawn)])
+    decisions = storage.materialize(
+        decided.join(batches.select("test_id", *kinds), "test_id").select("test_id", *kinds, "admitted", "first_rule"), "decisions"
+    )
+    return decisions, after(written.join(decisions.where("admitted").select("test_id"), "test_id", "left_semi"))
+
+
 _APPLY_STATE_SCHEMA = (
     "batch_test long, source_id long, target_id long, test_id long, seed_number int, "
     "present boolean, changed boolean, seq_rule string"
@@ -622,7 +667,7 @@ def apply_transfer_requests(t: Trials, requests: DataFrame) -> tuple[DataFrame,
     path = storage.scratch_path(t.transfer.sparkSession, "transfer-requests")
     state.write.parquet(path)
     state = t.transfer.sparkSession.read.parquet(path)
-    seq = state.where(F.col("seq_rule").isNotNull()).select(F.col("batch_test").alias("test_id"), "seq_rule")
+    seq = state.where(F.col("seq_rule").isNotNull()).select(F.col("batch_test").alias("test_id"), "seq_rule").distinct()
     changed = state.where("present AND changed").select("test_id", "source_id", "target_id")
     edge_rules = edge_rule_failures(t, changed)
 

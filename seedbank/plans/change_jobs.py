@@ -1,20 +1,29 @@
 """Change jobs: validated batches applied to the published trial snapshot.
 
-Each job judges its batches, writes the changed tables and the decisions as
-a new version under its own dataset, publishes it, and returns a DataFrame read
-back from what was written. The snapshot it started from is never overwritten.
+Each job judges its batches, publishes the changed tables and the decisions as
+a new complete snapshot, and returns a DataFrame read back from what was
+written. The snapshot it started from is never overwritten. Jobs that take a
+``base`` build on the snapshot at that path instead of the delivered one, so
+changes can follow from each other; see ``publish_changes``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbank import storage
-from seedbank.operators import changes
-from seedbank.plans.snapshot import highest_treatment_id, trial_snapshot
+from seedbank.operators import changes, ledger, treatments
+from seedbank.operators.difference import diff_trials
+from seedbank.operators.replay import replay_changes
+from seedbank.plans.snapshot import highest_id, highest_treatment_id, publish_changes, snapshot_path, table_paths, trial_snapshot
 from seedbank.plans.trial_jobs import normalized_op, transfer_requests
 from seedbank.sources.trials import read_table
+from seedbank.trials import TRIAL_TABLES
+
+UPDATE_RUN = "update_run"
 
 # Stand-in changes that exercise the guarded jobs on delivered data.
 REPEATED_TEST_DIVISOR = 10
@@ -22,49 +31,51 @@ NEW_CONTROL_DIVISOR = 97
 LATER_START_DIVISOR = 89
 LATER_START_DAYS = 30
 DELETED_TREATMENT_DIVISOR = 53
+RESCHEDULED_DIVISOR = 43
+RESCHEDULED_DAYS = 7
+REPEATED_TREATMENT_DIVISOR = 47
 RENAMES = {"moisture": {"deionized water": "water (deionized)"}, "light": {"white LED": "LED, white"}}
 
 
-def _publish(spark: SparkSession, dataset: str, source_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    version, path = storage.new_version_path(spark, dataset, source_dir)
-    written = {name: storage.write_table(df, f"{path}/{name}") for name, df in tables.items()}
-    storage.publish(spark, dataset, source_dir, version, path)
-    return written
+def _publish(
+    spark: SparkSession, dataset: str, source_dir: str, tables: dict[str, DataFrame], base: str | None = None
+) -> dict[str, DataFrame]:
+    return publish_changes(spark, dataset, source_dir, tables, base)[1]
 
 
 def _requests(spark: SparkSession, source_dir: str, op: str) -> DataFrame:
     return transfer_requests(spark, source_dir).where(F.col("op") == op)
 
 
-def guarded_transfer_insert(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
+def guarded_transfer_insert(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    t = trial_snapshot(spark, base or source_dir)
     decisions, transfer = changes.guarded_transfer_insert(t, _requests(spark, source_dir, "insert"))
-    return _publish(spark, "transfer_insert", source_dir, {"decisions": decisions, "germ_transfer": transfer})[
+    return _publish(spark, "transfer_insert", source_dir, {"decisions": decisions, "germ_transfer": transfer}, base)[
         "decisions"
     ]
 
 
-def guarded_transfer_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
+def guarded_transfer_update(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    t = trial_snapshot(spark, base or source_dir)
     decisions, transfer = changes.guarded_transfer_update(t, _requests(spark, source_dir, "update"))
-    return _publish(spark, "transfer_update", source_dir, {"decisions": decisions, "germ_transfer": transfer})[
+    return _publish(spark, "transfer_update", source_dir, {"decisions": decisions, "germ_transfer": transfer}, base)[
         "decisions"
     ]
 
 
-def guarded_transfer_delete(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
+def guarded_transfer_delete(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    t = trial_snapshot(spark, base or source_dir)
     decisions, transfer = changes.guarded_transfer_delete(t, _requests(spark, source_dir, "delete"))
-    return _publish(spark, "transfer_delete", source_dir, {"decisions": decisions, "germ_transfer": transfer})[
+    return _publish(spark, "transfer_delete", source_dir, {"decisions": decisions, "germ_transfer": transfer}, base)[
         "decisions"
     ]
 
 
-def transfer_request_apply(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
+def transfer_request_apply(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    t = trial_snapshot(spark, base or source_dir)
     decisions, transfer = changes.apply_transfer_requests(t, transfer_requests(spark, source_dir))
     transfer = transfer.select("test_id", "source_id", "target_id", "seed_number")
-    return _publish(spark, "transfer_requests", source_dir, {"decisions": decisions, "germ_transfer": transfer})[
+    return _publish(spark, "transfer_requests", source_dir, {"decisions": decisions, "germ_transfer": transfer}, base)[
         "germ_transfer"
     ]
 
@@ -131,15 +142,79 @@ def count_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, "count_merge", source_dir, {"germ_count": merged})["germ_count"]
 
 
-def guarded_count_insert(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = trial_snapshot(spark, source_dir)
+def guarded_count_insert(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    t = trial_snapshot(spark, base or source_dir)
     decisions, counts = changes.guarded_count_insert(t, count_feed(spark, source_dir))
-    return _publish(spark, "count_insert", source_dir, {"decisions": decisions, "germ_count": counts})["decisions"]
+    return _publish(spark, "count_insert", source_dir, {"decisions": decisions, "germ_count": counts}, base)["decisions"]
 
 
-def inventory_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def inventory_change(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
     """Judge the seed-lot requests per trial and write the inventory with the admitted ones applied."""
-    t = trial_snapshot(spark, source_dir)
+    t = trial_snapshot(spark, base or source_dir)
     requests = read_table(spark, source_dir, "inventory_request").withColumn("op", normalized_op())
     decisions, inventory = changes.inventory_change(t, requests.where(F.col("op").isin("insert", "delete")))
-    return _publish(spark, "inventory_change", source_dir, {"decisions": decisions, "germ_inventory": inventory})["decisions"]
+    return _publish(spark, "inventory_change", source_dir, {"decisions": decisions, "germ_inventory": inventory}, base)["decisions"]
+
+
+def trial_change_replay(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Replay all seed-lot, transfer and count changes in time order and publish the trials they leave.
+
+    The broken rule of each rejected change is written beside the snapshot, in ``outcomes``.
+    """
+    t = trial_snapshot(spark, base or source_dir)
+    lots = read_table(spark, source_dir, "inventory_request").withColumn("op", normalized_op())
+    outcomes, after = replay_changes(t, lots, transfer_requests(spark, source_dir), count_feed(spark, source_dir))
+    tables = {"outcomes": outcomes, "germ_inventory": after.inventory, "germ_transfer": after.transfer, "germ_count": after.counts}
+    return _publish(spark, "change_replay", source_dir, tables, base)["outcomes"].select("log", "change_id", "outcome")
+
+
+def guarded_count_correction(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Correct stored counts from the feed and add new ones, a trial's changes whole or not at all."""
+    t = trial_snapshot(spark, base or source_dir)
+    decisions, counts = changes.guarded_count_correction(t, count_feed(spark, source_dir))
+    return _publish(spark, "count_correction", source_dir, {"decisions": decisions, "germ_count": counts}, base)["decisions"]
+
+
+def treatment_change(spark: SparkSession, source_dir: str, base: str | None = None) -> DataFrame:
+    """Start some treatments a week later under half-day light, and repeat others as new treatments."""
+    t = trial_snapshot(spark, base or source_dir)
+    ids = F.col("id")
+    updated = t.treatment.where(ids % RESCHEDULED_DIVISOR == 0).withColumns(
+        {"start_day": F.col("start_day") + RESCHEDULED_DAYS, "day_length": F.lit(12)}
+    )
+    repeated = t.treatment.where(ids % REPEATED_TREATMENT_DIVISOR == 0).withColumn("day_light", F.lower("day_light")).drop("id")
+    top = max(highest_treatment_id(spark, source_dir), highest_id([t.treatment]))
+    decisions, treatment = treatments.change_treatments(t, updated, repeated, top)
+    return _publish(spark, "treatment_change", source_dir, {"decisions": decisions, "germ_treatment": treatment}, base)["decisions"]
+
+
+def trial_update_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the waiting seed-lot, transfer and count changes, each step on the snapshot the one before published."""
+    t, base, steps = trial_snapshot(spark, source_dir), None, []
+    lots = read_table(spark, source_dir, "inventory_request").withColumn("op", normalized_op())
+    judged = {
+        "lots": lambda: changes.inventory_change(t, lots.where(F.col("op").isin("insert", "delete"))),
+        "transfers": lambda: changes.apply_transfer_requests(t, transfer_requests(spark, source_dir)),
+        "counts": lambda: changes.guarded_count_correction(t, count_feed(spark, source_dir)),
+    }
+    for (step, judge), table in zip(judged.items(), ("germ_inventory", "germ_transfer", "germ_count"), strict=True):
+        decisions, changed = judge()
+        base, written = publish_changes(spark, UPDATE_RUN, source_dir, {"decisions": decisions, table: changed}, base)
+        t = trial_snapshot(spark, base)
+        left = ledger.seed_status(t).groupBy("test_id").agg(F.sum("available").alias("available"))
+        steps.append(written["decisions"].join(left, "test_id", "left").select(F.lit(step).alias("step"), "test_id", "admitted", "available"))
+    return reduce(DataFrame.unionByName, steps)
+
+
+def snapshot_diff(spark: SparkSession, source_dir: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """The trial rows that differ between two snapshots, by their paths.
+
+    By default the delivered snapshot and the last one of ``trial_update_run``, which runs if it never has.
+    """
+    if new is None:
+        if storage.latest(spark, UPDATE_RUN, source_dir) is None:
+            trial_update_run(spark, source_dir)
+        new = storage.latest(spark, UPDATE_RUN, source_dir)
+    paths = [table_paths(spark, snapshot_path(spark, p or source_dir)) for p in (old, new)]
+    changed = [name for name in TRIAL_TABLES if paths[0][name] != paths[1][name]]
+    return diff_trials(trial_snapshot(spark, old or source_dir), trial_snapshot(spark, new), changed)

@@ -67,7 +67,7 @@ def photoperiod_ok(day_length: Column, night_temp: Column) -> Column:
     return ((day_length == 24) & night_temp.isNull()) | (day_length.between(1, 23) & night_temp.isNotNull())
 
 
-def _row_rule(name: str) -> Column:
+def row_rule(name: str) -> Column:
     checks: list[tuple[Column, str]] = [
         (reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name]]), RULE_NOT_NULL)
     ]
@@ -106,7 +106,7 @@ def classify(df: DataFrame, name: str, parent_checks: list[tuple[DataFrame, dict
         .select(*key, F.lit(True).alias("_dup"))
     )
     rows = rows.join(dup_keys, key, "left")
-    rules = [_row_rule(name), F.when(F.col("_dup"), F.lit(RULE_DUPLICATE_KEY))]
+    rules = [row_rule(name), F.when(F.col("_dup"), F.lit(RULE_DUPLICATE_KEY))]
     flags = []
     for i, (parent, on, rule) in enumerate(parent_checks):
         flag = f"_parent{i}"
@@ -121,6 +121,9 @@ def classify(df: DataFrame, name: str, parent_checks: list[tuple[DataFrame, dict
 
 
 def kept(classified: DataFrame, name: str) -> DataFrame:
+    """The clean rows of a stored table; tables written by a change hold no others."""
+    if "outcome" not in classified.columns:
+        return classified.select(*SCHEMAS[name].fieldNames())
     return classified.where(F.col("outcome") == "kept").select(*SCHEMAS[name].fieldNames())
 
 
@@ -181,12 +184,48 @@ def load_trials(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats
 
 
+def table_paths(spark: SparkSession, path: str) -> dict[str, str]:
+    """Where the snapshot at ``path`` keeps each table: a change writes only the tables it changes."""
+    if storage.exists(spark, f"{path}/_tables/_SUCCESS"):
+        return {r.table_name: r.path for r in spark.read.parquet(f"{path}/_tables").collect()}
+    return {name: f"{path}/{name}" for name in TRIAL_TABLES}
+
+
 def read_snapshot(spark: SparkSession, path: str) -> Trials:
     return Trials.from_tables(
-        {name: kept(spark.read.parquet(f"{path}/{name}"), name) for name in TRIAL_TABLES}
+        {name: kept(spark.read.parquet(where), name) for name, where in table_paths(spark, path).items()}
     )
 
 
+class StaleSnapshot(ValueError):
+    """Changes were judged on a snapshot that another change has already replaced."""
+
+
+def publish_changes(
+    spark: SparkSession, dataset: str, source_dir: str, tables: dict[str, DataFrame], base: str | None = None
+) -> tuple[str, dict[str, DataFrame]]:
+    """Publish the snapshot that follows from changing some tables of the one at ``base``.
+
+    ``tables`` has the changed trial tables, and any others to write beside them, such as decisions.
+    The new version is a complete snapshot: its list of tables names the base's files for those
+    left as they were. Given a ``base``, the version is its only successor, and changes judged on one
+    that has a successor are refused. Without one, the version branches off the delivered snapshot.
+    Returns the new snapshot's path, which every trial job takes as its source, and the tables written.
+    """
+    successor = f"{base}/_successor"
+    if base and storage.exists(spark, successor):
+        raise StaleSnapshot(f"{base} has been replaced; judge the changes on the newest snapshot")
+    version, path = storage.new_version_path(spark, dataset, source_dir)
+    written = {name: storage.write_table(df, f"{path}/{name}") for name, df in tables.items()}
+    paths = table_paths(spark, base or snapshot_path(spark, source_dir))
+    paths |= {name: f"{path}/{name}" for name in tables if name in TRIAL_TABLES}
+    storage.write_table(spark.createDataFrame(list(paths.items()), "table_name string, path string").coalesce(1), f"{path}/_tables")
+    if base and not storage.claim(spark, successor):
+        raise StaleSnapshot(f"{base} was replaced while its changes were written")
+    storage.publish(spark, dataset, source_dir, version, path)
+    return path, written
+
+
 def quarantined(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Quarantined rows of one table of the current snapshot, with their rule and copies."""
     path = snapshot_path(spark, source_dir)
@@ -194,6 +233,9 @@ def quarantined(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def snapshot_path(spark: SparkSession, source_dir: str) -> str:
+    """The delivered snapshot of a source folder; the path of a published snapshot stands for itself."""
+    if storage.exists(spark, f"{source_dir}/_tables/_SUCCESS") or storage.exists(spark, f"{source_dir}/_load_stats/_SUCCESS"):
+        return source_dir
     path = storage.latest(spark, DATASET, source_dir)
     if path is None:
         load_trials(spark, source_dir)
@@ -202,7 +244,10 @@ def snapshot_path(spark: SparkSession, source_dir: str) -> str:
 
 
 def trial_snapshot(spark: SparkSession, source_dir: str) -> Trials:
-    """The latest published clean snapshot of ``source_dir``, loading it first if there is none."""
+    """The clean snapshot of ``source_dir``, loading it first if there is none.
+
+    ``source_dir`` may also be the path of a snapshot that a change published.
+    """
     return read_snapshot(spark, snapshot_path(spark, source_dir))
 
 
@@ -213,5 +258,9 @@ def highest_treatment_id(spark: SparkSession, source_dir: str) -> int:
     """
     snapshot_path(spark, source_dir)
     tables = [f"{path}/{TREATMENT}" for path in storage.versions(spark, DATASET, source_dir)]
-    ids = reduce(DataFrame.unionByName, [spark.read.parquet(p).where("outcome = 'kept'").select("id") for p in tables])
-    return ids.agg(F.max("id")).first()[0] or 0
+    return highest_id([kept(spark.read.parquet(p), TREATMENT) for p in tables])
+
+
+def highest_id(tables: list[DataFrame]) -> int:
+    """The largest ``id`` in any of the tables; 0 if they are empty."""
+    return reduce(DataFrame.unionByName, [t.select("id") for t in tables]).agg(F.max("id")).first()[0] or 0

@@ -58,6 +58,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_found(spark, path))
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; false if another writer has already."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return not files.exists(target) and files.createNewFile(target)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch table that this session wrote deleted when the session's process ends."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,7 +1,8 @@
 """The count feed as a Structured Streaming job.
 
 Submissions arrive in ``count_feed``. Each is judged, in received_at order
-(ties: feed_id), against the stored counts plus those admitted before it:
+(ties: feed_id) or in the order its file arrived, against the stored counts plus
+those admitted before it:
 
 1. ``unknown_treatment`` – no treatment has its treatment_id;
 2. ``invalid_value`` – germinated or discarded is NULL, or germinated is negative;
@@ -23,15 +24,18 @@ distinct value, however often a count is re-sent. The replay is a pandas
 function over the test's balance per treatment and day; everything else stays
 in Spark.
 
-Each micro-batch is processed by ``foreachBatch``. Its decisions are written
-under ``batch_id=<n>`` with overwrite, so a replayed batch replaces its own
-output, and a batch reads only the output of earlier batches: after a restart
-from the checkpoint, no submission is lost or counted twice. A feed_id seen in
-an earlier batch is skipped.
+Each micro-batch is processed by ``foreachBatch``, which reads the trials that the
+batch touches. Admitted counts, rejected submissions and ignored ones are three
+tables, written under ``batch_id=<n>`` with overwrite, so a replayed batch replaces
+its own output, and a batch reads only the output of earlier batches: after a
+restart from the checkpoint, no submission is lost or counted twice. A feed_id seen
+in an earlier batch is skipped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,14 +49,16 @@ FEED_SCHEMA = (
     "received_at timestamp"
 )
 
+DELIVERY_SCHEMA = "file_id long, feed_id long, arrived_at timestamp"
+
 ADMITTED = "admitted"
 IGNORED = "ignored"
 
 _DECISION_SCHEMA = "feed_id long, admitted boolean"
 
 
-def _replayer():
-    """The per-test replay, built here so that it is shipped to workers by value."""
+def _replayer(order: list[str]):
+    """The per-test replay in this ``order``, built here so that it is shipped to workers by value."""
 
     def replay(candidates, base):
         import numpy as np
@@ -60,7 +66,7 @@ def _replayer():
 
         if candidates.empty:
             return pd.DataFrame({"feed_id": pd.Series([], dtype="int64"), "admitted": pd.Series([], dtype="bool")})
-        cand = candidates.sort_values(["received_at", "feed_id"])
+        cand = candidates.sort_values(order)
         tids = pd.unique(pd.concat([base["tid"], cand["treatment_id"]]).astype("int64"))
         row = {t: i for i, t in enumerate(tids)}
         eff = np.maximum(cand["start_day"].to_numpy(), cand["count_day"].to_numpy())
@@ -118,18 +124,13 @@ def _balance_events(t: Trials) -> DataFrame:
     )
 
 
-def judge(t: Trials, submissions: DataFrame) -> DataFrame:
-    """Decide every submission against the counts of ``t``.
-
-    Returns feed_id, treatment_id, count_day, germinated, discarded, decision
-    (admitted, ignored or a rejection reason).
-    """
-    one = submissions.dropDuplicates(["feed_id"])
+def settle(t: Trials, submissions: DataFrame) -> DataFrame:
+    """Each submission once, with its ``test_id``, ``start_day`` and ``decision``; NULL where only a replay can tell."""
     treatments = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day")
-    known = one.join(treatments, "treatment_id", "left")
+    known = submissions.dropDuplicates(["feed_id"]).join(treatments, "treatment_id", "left")
     valid_value = F.col("germinated").isNotNull() & (F.col("germinated") >= 0) & F.col("discarded").isNotNull()
     stored = t.counts.select("treatment_id", "count_day", F.col("germinated").alias("_g"), F.col("discarded").alias("_d"))
-    staged = known.join(stored, ["treatment_id", "count_day"], "left").withColumn(
+    return known.join(stored, ["treatment_id", "count_day"], "left").withColumn(
         "decision",
         F.when(F.col("test_id").isNull(), F.lit("unknown_treatment"))
         .when(~valid_value, F.lit("invalid_value"))
@@ -137,23 +138,54 @@ def judge(t: Trials, submissions: DataFrame) -> DataFrame:
               F.lit(IGNORED))
         .when(F.col("_g").isNotNull(), F.lit("duplicate_key")),
     ).drop("_g", "_d")
-    settled = staged.where(F.col("decision").isNotNull())
-    open_ = staged.where(F.col("decision").isNull())
 
-    # Candidates: per key, the first arrival of each seed count that is below every earlier one.
-    arrival = F.struct("received_at", "feed_id", "discarded")
-    firsts = open_.groupBy("test_id", "treatment_id", "start_day", "count_day", "germinated").agg(
-        F.min(arrival).alias("first")
-    )
-    earlier = Window.partitionBy("treatment_id", "count_day").orderBy("first").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    candidates = firsts.withColumn("_lowest_before", F.min("germinated").over(earlier)).where(
+
+def first_chances(open_: DataFrame, order: list[str], within: list[str] | None = None) -> DataFrame:
+    """The submissions that can be the first admitted of their key: those with fewer seeds than all before them.
+
+    ``within`` names columns whose values part the submissions of a key into runs compared on their own.
+    """
+    key = ["treatment_id", "count_day", *(within or [])]
+    firsts = open_.groupBy("test_id", "start_day", *key, "germinated").agg(F.min(F.struct(*order)).alias("first"))
+    earlier = Window.partitionBy(*key).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return firsts.withColumn("_lowest_before", F.min("germinated").over(earlier)).where(
         F.col("_lowest_before").isNull() | (F.col("germinated") < F.col("_lowest_before"))
-    ).select(
-        "test_id", "treatment_id", "start_day", "count_day", "germinated",
-        F.col("first.received_at").alias("received_at"), F.col("first.feed_id").alias("feed_id"),
+    ).select("test_id", "treatment_id", "start_day", "count_day", "germinated", *(F.col(f"first.{c}").alias(c) for c in order))
+
+
+def resolve(staged: DataFrame, admitted: DataFrame, order: list[str]) -> DataFrame:
+    """Decide the submissions that ``settle`` left open from the ``feed_id`` of those admitted in the replay."""
+    open_ = staged.where(F.col("decision").isNull())
+    arrived = F.struct(*order)
+    first = open_.join(admitted, "feed_id", "left_semi").select(
+        "treatment_id", "count_day", F.col("germinated").alias("_ga"), F.col("discarded").alias("_da"),
+        arrived.alias("_ta"), F.col("feed_id").alias("_fa"),
+    )
+    resolved = open_.join(first, ["treatment_id", "count_day"], "left").withColumn(
+        "decision",
+        F.when(F.col("feed_id") == F.col("_fa"), F.lit(ADMITTED))
+        .when(F.col("_fa").isNotNull() & (arrived > F.col("_ta")),
+              F.when((F.col("germinated") == F.col("_ga")) & (F.col("discarded") == F.col("_da")), F.lit(IGNORED))
+              .otherwise(F.lit("duplicate_key")))
+        .otherwise(F.lit("overcount")),
     )
+    cols = ["feed_id", "treatment_id", "count_day", "germinated", "discarded", "decision", *(c for c in order if c != "feed_id")]
+    return staged.where(F.col("decision").isNotNull()).select(*cols).unionByName(resolved.select(*cols))
+
+
+RECEIVED = ("received_at", "feed_id")
+ARRIVED = ("arrived_at", "file_id", "received_at", "feed_id")
+
+
+def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED) -> DataFrame:
+    """Decide every submission against the counts of ``t``, in this ``order``.
+
+    Returns feed_id, treatment_id, count_day, germinated, discarded, decision
+    (admitted, ignored or a rejection reason) and the other columns of ``order``.
+    """
+    order = list(order)
+    staged = settle(t, submissions)
+    candidates = first_chances(staged.where(F.col("decision").isNull()), order)
     base = (
         _balance_events(t)
         .join(candidates.select("test_id").distinct(), "test_id", "left_semi")
@@ -163,102 +195,75 @@ def judge(t: Trials, submissions: DataFrame) -> DataFrame:
     candidates, buckets = trial_buckets(candidates, "test_id")
     base = base.withColumn("_bucket", F.pmod(F.xxhash64(F.col("base_test")), F.lit(buckets)))
     decided = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInPandas(
-        _replayer(), _DECISION_SCHEMA
-    )
-    first_admitted = decided.where("admitted").join(
-        open_.select("feed_id", "treatment_id", "count_day", "germinated", "discarded", "received_at"), "feed_id"
-    ).select(
-        "treatment_id", "count_day", F.col("germinated").alias("_ga"), F.col("discarded").alias("_da"),
-        F.struct("received_at", "feed_id").alias("_ta"), F.col("feed_id").alias("_fa"),
-    )
-    after = open_.join(first_admitted, ["treatment_id", "count_day"], "left")
-    arrived = F.struct("received_at", "feed_id")
-    resolved = after.withColumn(
-        "decision",
-        F.when(F.col("feed_id") == F.col("_fa"), F.lit(ADMITTED))
-        .when(F.col("_fa").isNotNull() & (arrived > F.col("_ta")),
-              F.when((F.col("germinated") == F.col("_ga")) & (F.col("discarded") == F.col("_da")), F.lit(IGNORED))
-              .otherwise(F.lit("duplicate_key")))
-        .otherwise(F.lit("overcount")),
+        _replayer(order), _DECISION_SCHEMA
     )
-    cols = ["feed_id", "treatment_id", "count_day", "germinated", "discarded", "decision"]
-    return settled.select(*cols).unionByName(resolved.select(*cols))
+    return resolve(staged, decided.where("admitted").select("feed_id"), order)
 
 
 class CountStream:
-    """State of one count stream: decisions per micro-batch and the live status table."""
+    """State of one count stream: admitted, rejected and ignored submissions per micro-batch, and the live status.
+
+    With ``feed``, the stream brings files' lists of messages (file_id, feed_id, arrived_at), whose
+    contents are in that table, and submissions are judged in the order the files arrived.
+    """
 
-    def __init__(self, spark: SparkSession, snapshot: Trials, state_dir: str):
+    def __init__(self, spark: SparkSession, snapshot: Trials, state_dir: str, feed: DataFrame | None = None):
         self.spark = spark
         self.snapshot = snapshot
         self.state_dir = state_dir.rstrip("/")
+        self.feed = feed
+        self.order = ARRIVED if feed is not None else RECEIVED
 
-    @property
-    def decisions_path(self) -> str:
-        return f"{self.state_dir}/decisions"
+    def _table(self, name: str, before: int = 2**62) -> DataFrame | None:
+        """What batches before this one wrote to the table; None if there is nothing yet."""
+        path = f"{self.state_dir}/{name}"
+        if not storage.exists(self.spark, f"{path}/batch_id=*"):
+            return None
+        return self.spark.read.parquet(path).where(F.col("batch_id") < before)
 
-    @property
-    def status_path(self) -> str:
-        return f"{self.state_dir}/status"
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = f"{self.state_dir}/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
-    def _earlier(self, path: str, batch_id: int) -> DataFrame | None:
-        if not storage.exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-
-    def counts_before(self, batch_id: int, earlier: DataFrame | None) -> DataFrame:
-        counts = self.snapshot.counts
-        if earlier is None:
-            return counts
-        admitted = earlier.where(F.col("decision") == ADMITTED).select(
-            "treatment_id", "count_day", "germinated", "discarded"
-        )
-        return counts.unionByName(admitted)
+    def _submissions(self, batch: DataFrame) -> DataFrame:
+        """The messages of a batch; one that several files list comes with the first of them."""
+        if self.feed is None:
+            return batch
+        first = batch.groupBy("feed_id").agg(F.min(F.struct("arrived_at", "file_id")).alias("file"))
+        return self.feed.dropDuplicates(["feed_id"]).join(first.select("feed_id", "file.*"), "feed_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._earlier(self.decisions_path, batch_id)
-        if earlier is not None:
-            batch = batch.join(earlier.select("feed_id"), "feed_id", "left_anti")
-        counts = self.counts_before(batch_id, earlier)
-        state = self.snapshot.with_tables(counts=counts)
-        decisions = judge(state, batch)
-        decisions.write.mode("overwrite").parquet(f"{self.decisions_path}/batch_id={batch_id}")
-        written = self.spark.read.parquet(f"{self.decisions_path}/batch_id={batch_id}")
-        self._update_status(state, written, batch_id)
-
-    def _update_status(self, state: Trials, decisions: DataFrame, batch_id: int) -> None:
-        """Recompute the status of the tests this batch touched and keep the rest."""
-        added = decisions.where(F.col("decision") == ADMITTED).select(
-            "treatment_id", "count_day", "germinated", "discarded"
+        for name in ("counts", "quarantine", "ignored"):
+            earlier = self._table(name, batch_id)
+            if earlier is not None:
+                batch = batch.join(earlier.select("feed_id"), "feed_id", "left_anti")
+        batch = storage.materialize(self._submissions(batch), "count-batch")
+        treatments = self.snapshot.treatment.select(F.col("id").alias("treatment_id"), "test_id")
+        touched = storage.materialize(
+            treatments.join(batch.select("treatment_id"), "treatment_id", "left_semi").select("test_id").distinct(), "touched-tests"
         )
-        after = state.with_tables(counts=state.counts.unionByName(added))
-        previous = self._latest_status(batch_id)
-        if previous is None:
-            status = ledger.seed_status(after)
-        else:
-            touched = added.join(
-                after.treatment.select(F.col("id").alias("treatment_id"), "test_id"), "treatment_id"
-            ).select("test_id").distinct()
-            narrowed = after.for_tests(touched)
-            status = previous.join(touched, "test_id", "left_anti").unionByName(ledger.seed_status(narrowed))
-        status.write.mode("overwrite").parquet(f"{self.status_path}/batch_id={batch_id}")
-
-    def _latest_status(self, batch_id: int) -> DataFrame | None:
-        earlier = self._earlier(self.status_path, batch_id)
-        if earlier is None:
-            return None
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return earlier.where(F.col("batch_id") == last).drop("batch_id")
-
-    def run(self, feed_path: str, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available in the feed, then stop."""
-        reader = self.spark.readStream.schema(FEED_SCHEMA)
+        counts, admitted = self.snapshot.counts, self._table("counts", batch_id)
+        if admitted is not None:
+            counts = counts.unionByName(admitted.select(*counts.columns))
+        state = self.snapshot.with_tables(counts=counts).for_tests(touched)
+        decided = storage.materialize(judge(state, batch, self.order), "decisions")
+        extra = [c for c in self.order if c not in RECEIVED]
+        key = ["feed_id", "treatment_id", "count_day"]
+        new = self._write(decided.where(F.col("decision") == ADMITTED).select(*key, "germinated", "discarded", *extra), "counts", batch_id)
+        refused = decided.where(~F.col("decision").isin(ADMITTED, IGNORED))
+        self._write(refused.select(*key, F.col("decision").alias("reason"), *extra), "quarantine", batch_id)
+        self._write(decided.where(F.col("decision") == IGNORED).select(*key, *extra), "ignored", batch_id)
+        after = state.with_tables(counts=state.counts.unionByName(new.select(*state.counts.columns)))
+        self._write(ledger.seed_status(after), "status", batch_id)
+
+    def run(self, path: str, max_files_per_trigger: int | None = None) -> None:
+        """Process everything available at ``path``, then stop."""
+        reader = self.spark.readStream.schema(FEED_SCHEMA if self.feed is None else DELIVERY_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         query = (
-            reader.parquet(feed_path)
+            reader.parquet(path)
             .writeStream.foreachBatch(lambda df, batch_id: self.process(df, batch_id))
             .option("checkpointLocation", f"{self.state_dir}/_checkpoint")
             .trigger(availableNow=True)
@@ -269,22 +274,32 @@ class CountStream:
             raise query.exception()
 
     def decisions(self) -> DataFrame:
-        return self.spark.read.parquet(self.decisions_path)
+        """Every submission judged so far: ``decision`` is admitted, ignored or the reason for its rejection."""
+        columns = ["feed_id", *(["file_id"] if self.feed is not None else []), "batch_id"]
+        named = {"counts": F.lit(ADMITTED), "quarantine": F.col("reason"), "ignored": F.lit(IGNORED)}
+        tables = [self._outcomes(name).select(*columns, decision.alias("decision")) for name, decision in named.items()]
+        return reduce(DataFrame.unionByName, tables)
+
+    def _outcomes(self, name: str) -> DataFrame:
+        found = self._table(name)
+        if found is None:
+            raise ValueError("the stream has had no input yet")
+        return found
 
     def admitted(self) -> DataFrame:
-        return self.decisions().where(F.col("decision") == ADMITTED).select(
-            "feed_id", "treatment_id", "count_day", "germinated", "discarded"
-        )
+        return self._outcomes("counts").select("feed_id", "treatment_id", "count_day", "germinated", "discarded")
 
     def quarantine(self) -> DataFrame:
-        return self.decisions().where(~F.col("decision").isin(ADMITTED, IGNORED)).select(
-            "feed_id", "treatment_id", "count_day", F.col("decision").alias("reason")
-        )
+        return self._outcomes("quarantine").select("feed_id", "treatment_id", "count_day", "reason")
 
     def status(self) -> DataFrame:
-        """The live status after the last processed batch (the snapshot's status before any batch)."""
-        last = self._latest_status(2**62)
-        return last if last is not None else ledger.seed_status(self.snapshot)
+        """The balances after all processed batches: each trial's from the last batch that touched it."""
+        start = ledger.seed_status(self.snapshot)
+        written = self._table("status")
+        if written is None:
+            return start
+        last = written.groupBy("test_id").agg(F.max("batch_id").alias("batch_id"))
+        return start.join(last, "test_id", "left_anti").unionByName(written.join(last, ["test_id", "batch_id"], "left_semi").select(*start.columns))
 
 
-__all__ = ["CountStream", "judge"]
+__all__ = ["CountStream", "first_chances", "judge", "resolve", "settle"]
