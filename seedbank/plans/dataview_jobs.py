@@ -36,7 +36,7 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 # Name under which parsed extracts are published; the suffix changes with the parsing rules.
-EXTRACT = "dataview_extract-v2"
+EXTRACT = "dataview_extract-v3"
 
 
 def _extract_key(fields: DataFrame, source_dir: str) -> str:
@@ -68,73 +68,85 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
     responses = responses.repartition(2 * spark.sparkContext.defaultParallelism, "response_id")
     names = [r.dataview for r in fields.select("dataview").distinct().collect()]
     version, path = storage.new_version_path(spark, EXTRACT, key)
+    # A response can be replaced under its id, so rows keep the time it was fetched.
+    fetched = responses.select("response_id", "fetched_at")
 
     def one(name: str) -> None:
         declared = src.declared_fields(fields, name)
-        text = storage.write_table(src.dataset_xml_scan(responses, declared, name), f"{path}/text/{name}")
+        text = storage.write_table(src.dataset_xml_scan(responses, declared, name).join(fetched, "response_id"), f"{path}/text/{name}")
         if src.first_unsupported(declared) is None:
             typed, rejects = src.typed_ingest(text, declared)
-            storage.write_table(typed, f"{path}/typed/{name}")
-            storage.write_table(rejects, f"{path}/rejects/{name}")
+            storage.write_table(typed.join(fetched, "response_id"), f"{path}/typed/{name}")
+            storage.write_table(rejects.join(fetched, "response_id"), f"{path}/rejects/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         list(pool.map(one, names))
-    storage.write_table(responses.select("response_id", "fetched_at"), f"{path}/responses")
+    storage.write_table(fetched, f"{path}/responses")
     storage.publish(spark, EXTRACT, key, version, path)
     return [*earlier, path]
 
 
-def _extracted(spark: SparkSession, source_dir: str, kind: str, dataview: str, purged: bool = False) -> DataFrame:
-    """Rows of every response in the folder, and with ``purged`` of those no longer there."""
-    rows = spark.read.parquet(*[f"{path}/{kind}/{dataview}" for path in extract_dataviews(spark, source_dir)])
-    if purged:
-        return rows
-    return rows.join(src.read_responses(spark, source_dir).select("response_id"), "response_id", "left_semi")
+class Extracts:
+    """The parsed responses of a folder, as one job sees them: it looks for new ones once."""
 
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.responses, self.fields = _inputs(spark, source_dir)
+        self.paths = extract_dataviews(spark, source_dir)
 
-def _text_rows(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, list[src.Field]]:
-    _, fields = _inputs(spark, source_dir)
-    return _extracted(spark, source_dir, "text", dataview), src.declared_fields(fields, dataview)
+    def declared(self, dataview: str) -> list[src.Field]:
+        return src.declared_fields(self.fields, dataview)
 
+    def last_fetched(self) -> DataFrame:
+        """Every response ever parsed, as it was last, also when it is no longer in the folder."""
+        parsed = self.spark.read.parquet(*[f"{path}/responses" for path in self.paths])
+        return parsed.groupBy("response_id").agg(F.max("fetched_at").alias("fetched_at"))
 
-def _typed(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, DataFrame, list[src.Field]]:
-    _, fields = _inputs(spark, source_dir)
-    declared = src.declared_fields(fields, dataview)
-    src.check_supported(declared)
-    typed, rejects = (_extracted(spark, source_dir, kind, dataview) for kind in ("typed", "rejects"))
-    return typed, rejects, declared
+    def rows(self, kind: str, dataview: str, purged: bool = False) -> DataFrame:
+        """Text, typed or set-aside rows of every response in the folder, and with ``purged`` of those no longer there."""
+        wanted = self.last_fetched() if purged else self.responses.select("response_id", "fetched_at")
+        rows = self.spark.read.parquet(*[f"{path}/{kind}/{dataview}" for path in self.paths])
+        return rows.join(wanted, ["response_id", "fetched_at"], "left_semi").drop("fetched_at")
 
+    def typed(self, dataview: str, kind: str = "typed", purged: bool = False) -> DataFrame:
+        src.check_supported(self.declared(dataview))
+        return self.rows(kind, dataview, purged)
 
-def dataset_xml_scan(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
-    return _text_rows(spark, source_dir, dataview)[0]
+    def key(self, dataview: str) -> str:
+        return src.key_columns(self.declared(dataview))[0]
 
+    def keyed_text(self, dataview: str) -> DataFrame:
+        """Text rows with the key column converted, then keyed per response."""
+        declared = self.declared(dataview)
+        key_fields = [f for f in declared if f.is_primary_key]
+        keys = self.rows("text", dataview).select("response_id", "row_order", *[f.name for f in key_fields])
+        return dv.apply_key_metadata(src.typed_ingest(keys, key_fields)[0], declared)
 
-def typed_ingest(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
-    return _typed(spark, source_dir, dataview)[0]
+    def typed_keyed(self, dataview: str) -> DataFrame:
+        """Typed rows with the keys given to the text rows: rows set aside by either step are left out."""
+        typed, keys = self.typed(dataview), src.key_columns(self.declared(dataview))
+        keyed = self.keyed_text(dataview).select("response_id", "row_order", *keys)
+        return typed.drop(*keys).join(keyed, ["response_id", "row_order"]).select(*typed.columns)
 
+    def current(self, dataview: str) -> DataFrame:
+        """The row of each key that was fetched last."""
+        return dv.current_rows(self.typed(dataview), self.responses, self.key(dataview))
 
-def typed_ingest_rejects(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
-    return _typed(spark, source_dir, dataview)[1]
+
+def dataset_xml_scan(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
+    return Extracts(spark, source_dir).rows("text", dataview)
 
 
-def _keyed_text(spark: SparkSession, source_dir: str, dataview: str) -> DataFrame:
-    """Text rows with the key column converted, then keyed per response."""
-    rows, declared = _text_rows(spark, source_dir, dataview)
-    key_fields = [f for f in declared if f.is_primary_key]
-    typed_keys, _ = src.typed_ingest(rows.select("response_id", "row_order", *[f.name for f in key_fields]), key_fields)
-    return dv.apply_key_metadata(typed_keys, declared)
+def typed_ingest(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
+    return Extracts(spark, source_dir).typed(dataview)
 
 
-def apply_key_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _keyed_text(spark, source_dir, ACCESSION).select("response_id", "row_order", "accession_id", "provisional")
+def typed_ingest_rejects(spark: SparkSession, source_dir: str, dataview: str = INVENTORY) -> DataFrame:
+    return Extracts(spark, source_dir).typed(dataview, "rejects")
 
 
-def _typed_keyed(spark: SparkSession, source_dir: str, dataview: str) -> DataFrame:
-    """Typed rows with the keys given to the text rows: rows set aside by either step are left out."""
-    typed, _, declared = _typed(spark, source_dir, dataview)
-    keys = src.key_columns(declared)
-    keyed = _keyed_text(spark, source_dir, dataview).select("response_id", "row_order", *keys)
-    return typed.drop(*keys).join(keyed, ["response_id", "row_order"]).select(*typed.columns)
+def apply_key_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Extracts(spark, source_dir).keyed_text(ACCESSION).select("response_id", "row_order", "accession_id", "provisional")
 
 
 def _staging(spark: SparkSession) -> dv.StagingArea:
@@ -144,12 +156,7 @@ def _staging(spark: SparkSession) -> dv.StagingArea:
 def stage_append(spark: SparkSession, source_dir: str, area: str | None = None) -> DataFrame:
     """Append every typed, keyed accession extract to the staging area at ``area``, a fresh one by default."""
     staging = dv.StagingArea(spark, area) if area else _staging(spark)
-    return staging.append(ACCESSION, _typed_keyed(spark, source_dir, ACCESSION))
-
-
-def _typed_with_key(spark: SparkSession, source_dir: str, dataview: str) -> tuple[DataFrame, str]:
-    typed, _, declared = _typed(spark, source_dir, dataview)
-    return typed, src.key_columns(declared)[0]
+    return staging.append(ACCESSION, Extracts(spark, source_dir).typed_keyed(ACCESSION))
 
 
 def dataview_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,12 +164,12 @@ def dataview_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Keys whose responses have been purged from the folder keep their last row.
     """
-    responses = spark.read.parquet(*[f"{path}/responses" for path in extract_dataviews(spark, source_dir)])
+    extracts = Extracts(spark, source_dir)
     version, path = storage.new_version_path(spark, "dataview_current", source_dir)
     parts = []
     for name in STAGED_DATAVIEWS:
-        _, key = _typed_with_key(spark, source_dir, name)
-        current = dv.current_rows(_extracted(spark, source_dir, "typed", name, purged=True), responses, key)
+        key = extracts.key(name)
+        current = dv.current_rows(extracts.typed(name, purged=True), extracts.last_fetched(), key)
         written = storage.write_table(current, f"{path}/{name}")
         parts.append(written.select(
             F.lit(name).alias("dataview"), F.col(key).cast("bigint").alias("key_value"), "response_id", "row_order"
@@ -176,15 +183,14 @@ def dataview_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dataview_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    responses, _ = _inputs(spark, source_dir)
-    current = dv.current_rows(typed_ingest(spark, source_dir, INVENTORY), responses, "inventory_id")
-    page = dv.dataview_page(current, "inventory_id", PAGE_OFFSET, PAGE_LIMIT)
+    page = dv.dataview_page(Extracts(spark, source_dir).current(INVENTORY), "inventory_id", PAGE_OFFSET, PAGE_LIMIT)
     return page.select("position", "inventory_id", "accession_id", "quantity_on_hand", "is_available", "site_id",
                        "owned_by")
 
 
 def lookup_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dv.lookup_table_stats({name: _typed_with_key(spark, source_dir, name) for name in STAGED_DATAVIEWS})
+    extracts = Extracts(spark, source_dir)
+    return dv.lookup_table_stats({name: (extracts.typed(name), extracts.key(name)) for name in STAGED_DATAVIEWS})
 
 
 def keyword_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,9 +205,8 @@ def resolve_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transfer_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reassign the curator's accessions and their descendants, and write the changed tables."""
-    acc = typed_ingest(spark, source_dir, ACCESSION)
-    inv = typed_ingest(spark, source_dir, INVENTORY)
-    via = typed_ingest(spark, source_dir, VIABILITY)
+    extracts = Extracts(spark, source_dir)
+    acc, inv, via = (extracts.typed(name) for name in STAGED_DATAVIEWS)
     chosen = acc.where((F.col("owned_by") == CURATOR) & F.col("accession_id").isNotNull()).select("accession_id")
     changed = dv.transfer_ownership(acc, inv, via, chosen, NEW_OWNER)
     version, path = storage.new_version_path(spark, "ownership", source_dir)
@@ -216,8 +221,8 @@ def transfer_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def save_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write changed and new accessions back: keys replaced, provisional keys given real ids."""
-    responses, _ = _inputs(spark, source_dir)
-    staged = _typed_keyed(spark, source_dir, ACCESSION)
+    extracts = Extracts(spark, source_dir)
+    responses, staged = extracts.responses, extracts.typed_keyed(ACCESSION)
     fetched = responses.select("response_id", "fetched_at")
     existing = staged.where(F.col("accession_id") > 0)
     current = dv.current_rows(existing, responses, "accession_id").withColumn(
@@ -246,20 +251,19 @@ def dataview_extract_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     set-aside rows written beside it. The report holds a few counts per
     dataview, gathered from aggregates of the written tables.
     """
-    responses, fields = _inputs(spark, source_dir)
-    names = [r.dataview for r in fields.select("dataview").distinct().orderBy("dataview").collect()]
-    per_dataview = {r.dataview: r.n for r in responses.groupBy("dataview").agg(F.count(F.lit(1)).alias("n")).collect()}
+    extracts = Extracts(spark, source_dir)
+    names = [r.dataview for r in extracts.fields.select("dataview").distinct().orderBy("dataview").collect()]
+    per_dataview = {r.dataview: r.n for r in extracts.responses.groupBy("dataview").agg(F.count(F.lit(1)).alias("n")).collect()}
     area = _staging(spark)
     report = []
     for name in names:
-        declared = src.declared_fields(fields, name)
-        parsed = _extracted(spark, source_dir, "text", name).count()
-        bad = src.first_unsupported(declared)
+        parsed = extracts.rows("text", name).count()
+        bad = src.first_unsupported(extracts.declared(name))
         if bad is not None:
             report.append((name, f"unsupported: {bad.name}", per_dataview.get(name, 0), parsed, 0, 0))
             continue
-        staged = area.append(name, _typed_keyed(spark, source_dir, name)).count()
-        storage.write_table(_extracted(spark, source_dir, "rejects", name), f"{area.path}/_set_aside/{name}")
+        staged = area.append(name, extracts.typed_keyed(name)).count()
+        storage.write_table(extracts.rows("rejects", name), f"{area.path}/_set_aside/{name}")
         report.append((name, "staged", per_dataview.get(name, 0), parsed, staged, parsed - staged))
     schema = "dataview string, status string, responses bigint, rows_parsed bigint, rows_staged bigint, rows_rejected bigint"
     return spark.createDataFrame(report, schema)
@@ -270,11 +274,8 @@ def accession_stock_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Lots without a current accession and tests without a current lot are written to a side table.
     """
-    responses, _ = _inputs(spark, source_dir)
-    current = []
-    for name in STAGED_DATAVIEWS:
-        typed, key = _typed_with_key(spark, source_dir, name)
-        current.append(storage.materialize(dv.current_rows(typed, responses, key), "current_rows"))
+    extracts = Extracts(spark, source_dir)
+    current = [storage.materialize(extracts.current(name), "current_rows") for name in STAGED_DATAVIEWS]
     report, orphans = dv.accession_stock_report(*current)
     version, path = storage.new_version_path(spark, "accession_stock", source_dir)
     out = storage.write_table(report, f"{path}/report")
@@ -293,7 +294,7 @@ GROUP BY a.accession_id, a.taxonomy_name
 
 def staged_sql(spark: SparkSession, source_dir: str, sql: str = STAGED_SQL, args: dict | None = None) -> DataFrame:
     """Stage the accession and inventory extracts, then run parameterised SQL across them."""
-    area = _staging(spark)
+    area, extracts = _staging(spark), Extracts(spark, source_dir)
     for name in (ACCESSION, INVENTORY):
-        area.append(name, _typed_keyed(spark, source_dir, name))
+        area.append(name, extracts.typed_keyed(name))
     return spark.sql(sql, args=args if args is not None else {"site": 2, "available": True})

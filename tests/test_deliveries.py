@@ -35,6 +35,19 @@ def test_new_responses_are_parsed_and_purged_ones_leave(spark, tmp_path):
     assert dataview_jobs.dataview_current(spark, folder).count() == current
 
 
+def test_replaced_responses_count_once(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path / "delivery")
+    fields, responses = (spark.read.parquet(f"{source}/dataview_{name}.parquet") for name in ("field", "response"))
+    fields.write.parquet(f"{folder}/dataview_field.parquet")
+    responses.write.parquet(f"{folder}/dataview_response.parquet")
+    jobs = (dataview_jobs.typed_ingest, dataview_jobs.apply_key_metadata, dataview_jobs.stage_append, dataview_jobs.dataview_current)
+    before = [job(spark, folder).count() for job in jobs]
+    later = responses.withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    later.write.mode("overwrite").parquet(f"{folder}/dataview_response.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert min(before) > 0 and [job(spark, folder).count() for job in jobs] == before
+
+
 def test_staging_twice_doubles_every_row(spark, tmp_path):
     area = str(tmp_path / "area")
     once = dataview_jobs.stage_append(spark, data_dir("sf0.001"), area).count()
