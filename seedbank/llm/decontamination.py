@@ -77,7 +77,7 @@ def _free_name(df: DataFrame, name: str) -> str:
 def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, most_words: int) -> tuple[DataFrame, str]:
     """``docs`` with one more column that says what was found, and that column's name."""
     spark, name = docs.sparkSession, _free_name(docs, "found")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).where("item is not null").distinct()
     # The hash set is broadcast, so its size is measured first; a large benchmark is scanned for in several passes.
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, -(-characters // (2 * most_words)))
@@ -137,7 +137,7 @@ def find_contamination(
     ``items`` (ids of the items found, as sorted text) and ``contaminated`` (at least
     ``least_share`` of its words are hit). One row comes back for each row, repeated or not;
     null and empty texts have no words and are clean, as is everything when the benchmark is
-    empty or its texts are null. Other columns are ignored. A benchmark of more than about
+    empty or its texts are null. Items without an id are left out, and other columns ignored. A benchmark of more than about
     ``most_words`` words is searched for in several passes.
     """
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seedbank.storage import materialize
 
-_TAG = re.compile(r"""<(?:!--|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|/?[a-zA-Z][^>]*>)""")
+_TAG = re.compile(r"""<(?:!--|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|/?[a-zA-Z][^>]*>)""")
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 # Elements that do not interrupt a line of text.
@@ -40,35 +42,50 @@ _STATE = re.compile(r"(?<!\S)(?:(?:has|is|no|with|without)[-_]\S+|\S+[-_](?:acti
 # Elements that hold the article and are no furniture, whatever their classes.
 _WHOLE = frozenset("html body main article".split())
 
+# Headings are named after their text and code is coloured by classes, so their names say nothing of furniture.
+_NAMED_FREELY = frozenset("h1 h2 h3 h4 h5 h6 pre code".split())
+
 # Start tags that end an open element of the same kind.
 _REPEATING = frozenset("p li td th tr dt dd option".split())
 
 
+class _Open(NamedTuple):
+    """An open element: its tag, its number, and whether it is or lies in a link, a form or code."""
+
+    name: str
+    node: int
+    link: bool = False
+    form: bool = False
+    code: bool = False
+
+
 class Page:
     """A page's blocks of text and the containers they stand in.
 
-    Elements are numbered in page order: ``parents``, ``paths`` (tags and classes of the
-    containers down to them, digits replaced) and ``hidden`` (furniture, or inside it) describe
+    Elements are numbered in page order: ``parents``, ``paths`` (numbers that stand for the tags and
+    classes of the containers down to them, digits replaced) and ``hidden`` (furniture, or inside it) describe
     them; ``own`` counts their characters outside links, without those of elements inside.
     Forms and elements with a furniture word are judged once the page is read, as one around the
     article is no furniture.
     """
 
     def __init__(self, source: str | None) -> None:
-        self.parents, self.paths, self.hidden, self.own = [-1], [""], [False], [0]
+        self.parents, self.paths, self.hidden, self.own = [-1], [0], [False], [0]
+        self._steps: dict[tuple[int, str], int] = {}  # numbers of the paths, by the path above and the last label
         self.containers = [True]
         self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
         self._marks: dict[int, bool] = {}  # elements that may be furniture, and whether they may be comments
         self._heads: list[tuple[int, bool]] = []  # main elements (true) and first-level headings
         self._text: list[tuple[int, str]] = []
-        self._open: list[tuple[str, int]] = [("", 0)]
+        self._open = [_Open("", 0)]
+        self._names: Counter[str] = Counter()  # tags of the open elements
         self._read(source or "")
         if self._marks:
             self._hide_furniture()
 
     def _read(self, source: str) -> None:
-        at = 0
-        while found := _TAG.search(source, at):
+        at, last = 0, source.rfind(">") + 1  # no tag ends after it
+        while found := _TAG.search(source, at, last):
             self._add_text(source[at : found.start()])
             at = found.end()
             name = (found[2] or "").lower()
@@ -86,10 +103,10 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        node = self._open[-1][1]
+        node = self._open[-1].node
         if text and not self.hidden[node]:
             self._text.append((node, text))
-            if all(name != "a" for name, _ in self._open):
+            if not self._open[-1].link:
                 text = text.strip()
                 # Spaces and the signs between links are no text.
                 if len(text) > 20 or text and any(map(str.isalnum, html.unescape(text))):
@@ -97,7 +114,7 @@ class Page:
 
     def _end_block(self) -> None:
         if self._text:
-            self.blocks.append((self._open[-1][1], self._text))
+            self.blocks.append((self._open[-1].node, self._text))
             self._text = []
 
     def _within(self) -> list[int]:
@@ -130,47 +147,60 @@ class Page:
     def _close(self, name: str) -> None:
         if name not in _INLINE:
             self._end_block()
-        for k in range(len(self._open) - 1, 0, -1):
-            if self._open[k][0] == name:
-                del self._open[k:]
-                return
-            if name in _INLINE and self._open[k][0] not in _INLINE:
-                return
+        if self._names[name]:
+            for k in range(len(self._open) - 1, 0, -1):
+                if self._open[k].name == name:
+                    return self._leave(k)
+                if name in _INLINE and self._open[k].name not in _INLINE:
+                    return None
+        return None
+
+    def _leave(self, k: int) -> None:
+        """Close the k-th open element and all inside it."""
+        self._names.subtract(x.name for x in self._open[k:])
+        del self._open[k:]
 
     def _start(self, name: str, attributes: str) -> None:
         if name not in _INLINE:
             self._end_block()
         if name in _VOID:
             return
-        if name in _REPEATING:
+        if name in _REPEATING and self._names[name]:
             for k in range(len(self._open) - 1, 0, -1):
-                if self._open[k][0] == name:
-                    del self._open[k:]
+                if self._open[k].name == name:
+                    self._leave(k)
                     break
-                if self._open[k][0] not in _INLINE:
+                if self._open[k].name not in _INLINE:
                     break
-        parent = self._open[-1][1]
+        above = self._open[-1]
+        parent = above.node
         marks = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)} if attributes.strip() else {}
-        furniture = name in _ASIDE or name in ("label", "legend") and any(x == "form" for x, _ in self._open)
+        furniture = name in _ASIDE or name in ("label", "legend") and above.form
         words = set()
-        if marks and not furniture and name not in _WHOLE:
-            words = _FURNITURE.intersection(re.findall("[a-z]+", " ".join(marks.values())))
+        code = above.code or name in ("pre", "code")
+        if marks and not furniture and not code and name not in _WHOLE and name not in _NAMED_FREELY:
+            # Sites make ids from titles, so only an id that is such a word as a whole marks furniture.
+            named = " ".join(v for k, v in marks.items() if k != "id" or v.strip() in _FURNITURE)
+            words = _FURNITURE.intersection(re.findall("[a-z]+", named))
             if words:
-                words = _FURNITURE.intersection(re.findall("[a-z]+", _STATE.sub("", " ".join(marks.values()))))
+                words = _FURNITURE.intersection(re.findall("[a-z]+", _STATE.sub("", named)))
+        self._names[name] += 1
+        link, form = above.link or name == "a", above.form or name == "form"
         if name in _INLINE and not furniture and not words:
-            self._open.append((name, parent))
+            self._open.append(_Open(name, parent, link, form, code))
             return
         container = name in _CONTAINERS
-        label = re.sub(r"\d+", "#", ".".join([name, *sorted(marks.get("class", "").split())]))
+        label = re.sub(r"\d+", "#", ".".join([name, *sorted(marks.get("class", "").split())])).replace("/", "|")
         node = len(self.parents)
-        self._open.append((name, node))
+        self._open.append(_Open(name, node, link, form, code))
         if words or name == "form":
             self._marks[node] = not _COMMENTS.isdisjoint(words)
         if name in ("main", "h1") and not self.hidden[parent]:
             self._heads.append((node, name == "main"))
         self.parents.append(parent)
         self.hidden.append(self.hidden[parent] or furniture)
-        self.paths.append(f"{self.paths[parent]}/{label}" if container else self.paths[parent])
+        path = self.paths[parent]
+        self.paths.append(self._steps.setdefault((path, label), len(self._steps) + 1) if container else path)
         self.containers.append(container)
         self.own.append(0)
 
@@ -182,7 +212,12 @@ class Page:
             for k, n in enumerate(within):
                 if n == within[0] and self.containers[k]:
                     best = k
-        return self.paths[best]
+        labels, at = [], self.paths[best]
+        steps = list(self._steps)
+        while at:
+            at, label = steps[at - 1]
+            labels.append(f"/{label}")
+        return "".join(reversed(labels))
 
     def text(self, agreed: list[str] | None) -> str:
         """The blocks inside the page's best container, or inside the one its host's pages agree on.
@@ -201,9 +236,12 @@ class Page:
         return " ".join(word for block in blocks for word in html.unescape(block).split())
 
     def _inside(self, path: str) -> list[bool]:
+        wanted: int | None = 0
+        for label in path.split("/")[1:]:
+            wanted = self._steps.get((wanted, label))
         inside = [False] * len(self.parents)
         for k, parent in enumerate(self.parents):
-            inside[k] = parent >= 0 and inside[parent] or self.containers[k] and self.paths[k] == path
+            inside[k] = parent >= 0 and inside[parent] or self.containers[k] and self.paths[k] == wanted
         return inside
 
 

@@ -21,7 +21,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[+(]?[0-9][0-9()\x20.-]++")
 _HANDLE = re.compile(r"(?<![\w.@])[A-Za-z]++(?:[._-][A-Za-z]++)*+[._-]?+[0-9]++(?![\w@])")
 # Words that may be the name in an address.
-_TOKEN = re.compile(r"(?<!\w)[A-Za-z0-9._%+-]++(?![\w@])")
+_TOKEN = re.compile(r"(?<![\w.%+-])[A-Za-z0-9._%+-]++(?![\w@])")
 # Names of addresses that belong to no person; alone they are ordinary words.
 _ROLES = frozenset(
     "abuse admin billing contact enquiries feedback hello help info jobs mail marketing news newsletter noreply office "
@@ -58,7 +58,7 @@ def pattern_spans(text: str) -> list[Span]:
     """E-mail and IP addresses, card and phone numbers, by their start and then their kind."""
     found = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) < 256 for p in re.split(r"\.0*+", f".{m[0]}")[1:]):
             found.append(Span(*m.span(), 1))
     for m in _DIGITS.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -97,7 +97,7 @@ def _repeats(text: str, keys: set[str]) -> Iterator[tuple[int, int]]:
         done = 0
         for k, (start, _) in enumerate(groups):
             digits = ""
-            for a, end in groups[k:] if k >= done else ():
+            for a, end in groups[k : k + 20] if k >= done else ():
                 digits += m[0][a:end]
                 if digits[-7:] in keys:
                     yield m.start() + start, m.start() + end
@@ -288,7 +288,8 @@ def find_personal_data(docs: DataFrame, model: SkipChainModel) -> DataFrame:
     E-mail addresses, IP addresses, card numbers and phone numbers are found by their patterns.
     Other numbers and names, among them all with the digits or name of one found, become mentions of
     a conditional random field, tied to their neighbours and to what has the same digits or name
-    anywhere in the document; those that repeat an entity take its kind.
+    anywhere in the document; those that repeat an entity take its kind. So a text in which no pattern
+    finds anything has no spans.
 
     Returns ``doc_id`` and ``spans``: an array of ``kind``, ``start``, ``end`` (code points, end
     exclusive) and ``by_pattern``, by start and then kind in the order above. One row comes back

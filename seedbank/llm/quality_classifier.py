@@ -100,16 +100,24 @@ class PositiveUnlabelledModel:
         return 1 / (1 + np.exp(-self._inputs(features) @ self.weights))
 
 
+class NoModel:
+    """Scores every text one half."""
+
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return np.full(len(features), 0.5)
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five, by the checksum of its id as text: never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> PositiveUnlabelledModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> PositiveUnlabelledModel | NoModel:
     """Fits a model on documents labelled good (``quality`` = 1) and on documents without a label.
 
     At most ``most_rows`` of each are used, those with the least hash of their ``doc_id``.
-    Held-out documents are not among them.
+    Held-out documents are not among them. Without documents of both kinds nothing can be learned, and
+    every text scores one half.
     """
     number = F.col("doc_id").cast("long").alias("id")
     known = labels.select(number, F.col("quality").cast("int").alias("good")).where("id is not null")
@@ -129,11 +137,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 10_00
     width = len(text_features(""))
     good_x, rest_x = (np.array([r.x for r in rows if r.good is g]).reshape(-1, width) for g in (True, False))
     if not len(good_x) or not len(rest_x):
-        raise ValueError("a quality model needs documents labelled good and documents without a label")
+        return NoModel()
     return PositiveUnlabelledModel(good_x, rest_x)
 
 
-def score_quality(docs: DataFrame, model: PositiveUnlabelledModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: PositiveUnlabelledModel | NoModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for better texts) of every row's whole text.
 
     Null and empty texts are scored as empty ones; other columns are ignored.

@@ -177,8 +177,11 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     All columns are returned as they are. Of repeated rows with one ``doc_id`` one stays; rows
     without a ``doc_id`` cannot be told apart by it and stay.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    groups = near_duplicates(docs, shingle, distance).where("doc_id is not null")
+    # Whole documents only meet the few ids that are dropped or stand in several rows.
+    ids = groups.groupBy(F.col("doc_id").alias("own_id")).agg(F.count("*").alias("n"), F.min(F.col("doc_id") == F.col("component_id")).alias("first"))
+    odd = materialize(ids.where("n > 1 or not first"), "dropped_ids")
     own = docs["doc_id"].cast("long")
-    named = docs.join(first, own == first.kept_id, "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(own.isNull()))
+    single = docs.join(odd, own == odd.own_id, "left_anti")
+    repeated = odd.where("first")
+    return single.unionByName(docs.join(repeated, own == repeated.own_id, "left_semi").dropDuplicates(["doc_id"]))
