@@ -99,7 +99,7 @@ class Page:
                 if name in _RAW:
                     end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(source, at)
                     at = end.start() if end else len(source)
-        self._add_text(source[at:])
+        self._add_text(source[at:].partition("<!--")[0])
         self._end_block()
 
     def _add_text(self, text: str) -> None:

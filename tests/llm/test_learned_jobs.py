@@ -3,7 +3,6 @@
 import random
 import re
 
-import pytest
 
 from seedbank.llm.licences import find_licences, fit_licence_model
 from seedbank.llm.page_text import Page, extract_page_text
@@ -28,8 +27,8 @@ def test_quality_scores_of_held_out_documents(spark):
     assert scores.count() == 1202 and scores.where("score between 0 and 1").count() == 1202
     tested = scores.where("doc_id < 1200").where(held_out(scores.doc_id)).collect()
     assert sum((r.score >= 0.3) == (r.doc_id % 4 > 0) for r in tested) >= 0.98 * len(tested) > 0
-    with pytest.raises(ValueError):
-        fit_quality_model(docs, labels.limit(0))
+    unlearned = score_quality(docs, fit_quality_model(docs, labels.limit(0)))
+    assert {r.score for r in unlearned.collect()} == {0.5}
 
 
 def plain_spans(text):
