@@ -27,7 +27,7 @@ def terminal_treatments(t: Trials) -> DataFrame:
     return targets.join(sources, "id", "left_anti").select("test_id", "id")
 
 
-def _round_loop(spark: SparkSession, first: DataFrame, step, purpose: str) -> DataFrame:
+def rounds(spark: SparkSession, first: DataFrame, step, purpose: str) -> DataFrame:
     """Run ``step`` from ``first`` until a round is empty; return all rounds.
 
     Each round is written under ``round=<n>`` of one scratch table, so the next
@@ -73,7 +73,7 @@ def _walk_back(t: Trials, transfer: DataFrame, smallest_only: bool) -> DataFrame
                     F.array_prepend("path", F.col("source_id")).alias("path"))
         )
 
-    return _round_loop(transfer.sparkSession, pruned(first), step, "lineage-paths")
+    return rounds(transfer.sparkSession, pruned(first), step, "lineage-paths")
 
 
 def lineage_paths(t: Trials) -> DataFrame:
@@ -146,7 +146,7 @@ def shortest_hops(spark: SparkSession, starts: DataFrame, edges: DataFrame, purp
             .agg(F.min("hops").alias("hops"))
         )
 
-    return _round_loop(spark, first, step, purpose).select("origin", "node", F.col("hops").cast("int").alias("hops"))
+    return rounds(spark, first, step, purpose).select("origin", "node", F.col("hops").cast("int").alias("hops"))
 
 
 def treatment_descendants(t: Trials) -> DataFrame:

@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 from seedbank import storage
 from seedbank.operators import changes, ledger, treatments
 from seedbank.operators.difference import diff_trials
+from seedbank.operators.imports import import_trials
 from seedbank.operators.replay import replay_changes
-from seedbank.plans.snapshot import highest_id, highest_treatment_id, publish_changes, snapshot_path, table_paths, trial_snapshot
+from seedbank.plans.snapshot import (
+    highest_delivered_id,
+    highest_id,
+    highest_treatment_id,
+    publish_changes,
+    snapshot_path,
+    table_paths,
+    trial_snapshot,
+)
 from seedbank.plans.trial_jobs import normalized_op, transfer_requests
 from seedbank.sources.trials import read_table
-from seedbank.trials import TRIAL_TABLES
+from seedbank.trials import TEST, TREATMENT, TRIAL_TABLES
 
 UPDATE_RUN = "update_run"
 
@@ -188,6 +197,19 @@ def treatment_change(spark: SparkSession, source_dir: str, base: str | None = No
     return _publish(spark, "treatment_change", source_dir, {"decisions": decisions, "germ_treatment": treatment}, base)["decisions"]
 
 
+def trial_import(spark: SparkSession, source_dir: str, delivery: str | None = None, base: str | None = None) -> DataFrame:
+    """Add the trials of the folder ``delivery`` to the existing ones, each whole or not at all.
+
+    By default the existing trials arrive once more, as if new. The delivered and new ids of imported
+    tests and treatments are written beside the snapshot, in ``ids``.
+    """
+    t = trial_snapshot(spark, base or source_dir)
+    delivered = trial_snapshot(spark, delivery or source_dir)
+    tops = [max(highest_delivered_id(spark, source_dir, name), highest_id([t.table(name)])) for name in (TEST, TREATMENT)]
+    decisions, ids, after = import_trials(t, delivered, *tops)
+    return _publish(spark, "trial_import", source_dir, {"decisions": decisions, "ids": ids, **after.tables()}, base)["decisions"]
+
+
 def trial_update_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the waiting seed-lot, transfer and count changes, each step on the snapshot the one before published."""
     t, base, steps = trial_snapshot(spark, source_dir), None, []

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from seedbank import storage
 from seedbank.operators import dataviews as dv
+from seedbank.operators.germination import viability_tests
+from seedbank.plans.snapshot import trial_snapshot
 from seedbank.sources import dataviews as src
 
 ACCESSION = "get_accession"
@@ -284,6 +286,28 @@ def accession_stock_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def trial_viability_save(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record what the trials found about the stored lots as new viability tests, with ids above the existing ones.
+
+    The records are also written as responses of the viability dataview, in a folder that every
+    dataview job takes as its source.
+    """
+    extracts = Extracts(spark, source_dir)
+    key = extracts.key(VIABILITY)
+    current = dv.current_rows(extracts.typed(VIABILITY, purged=True), extracts.last_fetched(), key)
+    top = max(current.agg(F.max(key)).first()[0] or 0, 0)
+    numbered = dv.number_rows(viability_tests(trial_snapshot(spark, source_dir)), ["test_id", "inventory_id"], "_seq")
+    version, path = storage.new_version_path(spark, "trial_viability", source_dir)
+    records = storage.write_table(numbered.withColumn(key, F.lit(top).cast("long") + F.col("_seq")), f"{path}/records")
+    last = extracts.last_fetched().agg(F.max("response_id")).first()[0] or 0
+    storage.write_table(
+        src.write_responses(records, "_seq", extracts.declared(VIABILITY), VIABILITY, last), f"{path}/dataview_response.parquet"
+    )
+    storage.write_table(extracts.fields, f"{path}/dataview_field.parquet")
+    storage.publish(spark, "trial_viability", source_dir, version, path)
+    return records.select(key, "test_id", "inventory_id", "tested_date", "seeds_tested", "percent_viable")
+
+
 STAGED_SQL = """
 SELECT a.accession_id, a.taxonomy_name, count(i.inventory_id) AS lots, sum(i.quantity_on_hand) AS quantity
 FROM get_accession a JOIN get_inventory i ON i.accession_id = a.accession_id

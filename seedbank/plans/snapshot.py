@@ -261,6 +261,12 @@ def highest_treatment_id(spark: SparkSession, source_dir: str) -> int:
     return highest_id([kept(spark.read.parquet(p), TREATMENT) for p in tables])
 
 
+def highest_delivered_id(spark: SparkSession, source_dir: str, table: str) -> int:
+    """The largest id that a delivery of ``source_dir`` ever used in this table, in rows set aside too."""
+    snapshot_path(spark, source_dir)
+    return highest_id([spark.read.parquet(f"{path}/{table}") for path in storage.versions(spark, DATASET, source_dir)])
+
+
 def highest_id(tables: list[DataFrame]) -> int:
     """The largest ``id`` in any of the tables; 0 if they are empty."""
     return reduce(DataFrame.unionByName, [t.select("id") for t in tables]).agg(F.max("id")).first()[0] or 0

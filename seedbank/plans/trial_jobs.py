@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seedbank import storage
 from seedbank.functions.sql import register_seed_status
-from seedbank.operators import analytics, audits, ledger, lineage
+from seedbank.operators import analytics, audits, germination, ledger, lineage
 from seedbank.plans.snapshot import quarantined, read_snapshot, snapshot_path, trial_snapshot
 from seedbank.plans.snapshot import load_trials as load_trials
 from seedbank.sources.trials import read_raw_trials, read_table
@@ -135,6 +135,14 @@ def method_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.method_sequences(t, outcomes, methods)
 
 
+def lot_germination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return germination.lot_germination(trial_snapshot(spark, source_dir))
+
+
+def germination_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return germination.germination_effects(trial_snapshot(spark, source_dir))
+
+
 def germination_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.germination_curve(trial_snapshot(spark, source_dir))
 

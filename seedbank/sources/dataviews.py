@@ -52,6 +52,22 @@ INTEGER_RANGES: dict[str, tuple[int, int]] = {
 # Numeric character references are decoded before them.
 XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
 
+# XML schema type of each declared dataview type.
+SCHEMA_TYPES = {
+    "Boolean": "boolean",
+    "DateTime": "dateTime",
+    "Decimal": "decimal",
+    "Double": "double",
+    "Int16": "short",
+    "Int32": "int",
+    "Int64": "long",
+    "String": "string",
+    "UInt16": "unsignedShort",
+    "UInt32": "unsignedInt",
+    "UInt64": "unsignedLong",
+}
+ROWS_PER_RESPONSE = 500
+
 
 class UnsupportedType(TypeError):
     """A declared column type that has no conversion."""
@@ -235,6 +251,40 @@ def typed_ingest(rows: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataF
     return typed, rejects
 
 
+def _xml_element(f: Field) -> Column:
+    """A column as a child element; nothing for NULL, so that it is read back as NULL."""
+    value = F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") if f.declared_type == "DateTime" else F.col(f.name).cast("string")
+    escaped = reduce(lambda c, pair: F.replace(c, F.lit(pair[1]), F.lit(pair[0])), reversed(XML_ENTITIES), value)
+    return F.coalesce(F.concat(F.lit(f"<{f.name}>"), escaped, F.lit(f"</{f.name}>")), F.lit(""))
+
+
+def write_responses(rows: DataFrame, position: str, fields: list[Field], dataview: str, after_response: int) -> DataFrame:
+    """Typed rows as responses that ``dataset_xml_scan`` reads, numbered from ``after_response`` + 1.
+
+    ``position`` names the column that numbers the rows 1, 2, ...; a declared column that ``rows``
+    lacks stays absent. Every response holds ``ROWS_PER_RESPONSE`` rows, the last one fewer.
+    """
+    check_supported(fields)
+    page = F.floor((F.col(position) - 1) / ROWS_PER_RESPONSE).cast("int")
+    order = (F.col(position) - 1) % ROWS_PER_RESPONSE
+    row = F.concat(F.lit(f"<{dataview}>"), *[_xml_element(f) for f in fields if f.name in rows.columns], F.lit(f"</{dataview}>"))
+    pages = rows.groupBy(page.alias("_page")).agg(F.array_sort(F.collect_list(F.struct(order.alias("n"), row.alias("xml")))).alias("_rows"))
+    declared = "".join(f'<xs:element name="{f.name}" type="xs:{SCHEMA_TYPES[f.declared_type]}" minOccurs="0" />' for f in fields)
+    head = (
+        '<?xml version="1.0" encoding="utf-8"?><DataSet><xs:schema id="NewDataSet" xmlns:xs="http://www.w3.org/2001/XMLSchema">'
+        f'<xs:element name="{dataview}"><xs:complexType><xs:sequence>{declared}</xs:sequence></xs:complexType></xs:element></xs:schema><NewDataSet>'
+    )
+    return pages.select(
+        (F.lit(after_response) + 1 + F.col("_page")).cast("long").alias("response_id"),
+        F.lit(dataview).alias("dataview"),
+        F.lit("").alias("parameters"),
+        (F.col("_page") * ROWS_PER_RESPONSE).alias("page_offset"),
+        F.lit(ROWS_PER_RESPONSE).alias("page_limit"),
+        F.current_timestamp().alias("fetched_at"),
+        F.concat(F.lit(head), F.array_join("_rows.xml", ""), F.lit("</NewDataSet></DataSet>")).alias("payload"),
+    )
+
+
 def read_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/dataview_response.parquet")
 
