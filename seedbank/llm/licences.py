@@ -124,9 +124,10 @@ def fit_licence_model(docs: DataFrame, most_lines: int = 2000, false_rate: float
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string")
-    few = docs.select(text.alias("text")).where("text <> ''").orderBy(F.xxhash64("text")).limit(most_lines)
-    first = few.select(F.substring_index("text", "\n", 1).alias("line"))
-    lines = [r.line for r in first.where(F.length("line") <= 300).collect()]
+    line = F.substring_index(text, "\n", 1)
+    # Only short lines and hashes are sorted, not whole texts.
+    first = docs.where(text != "").select(F.when(F.length(line) <= 300, line).alias("line"), F.xxhash64(text).alias("hash"))
+    lines = [r.line for r in first.orderBy("hash").limit(most_lines).collect() if r.line is not None]
     usual = [_word_set(n) for texts in NOTICES.values() for n in texts]
     lines = [x for x in lines if not _is_worded_like_a_notice(x, usual)]  # a corpus holds notices too
     families = [UNKNOWN, *sorted(NOTICES)]

@@ -204,24 +204,30 @@ def _weaker(mention: Mention) -> str:
 
 
 def fit_skip_chain(docs: DataFrame, most_docs: int = 2000, steps: int = 2000) -> SkipChainModel:
-    """Learns the potentials from the patterns' spans in at most ``most_docs`` documents.
+    """Learns the potentials from the patterns' spans in at most ``most_docs`` different texts.
 
-    Those with the least hashes of their text that hold a digit and an @ or + are used. Every span gets a
+    Those with the least hashes that hold a digit and an @ or + are used; only hashes are sorted, and
+    only spans leave the tasks, so long texts and copies are no load. Every span gets a
     repeat in a weaker form with the same label, and two mentions that mean nothing: a number, and
     one written like the repeat. So the model learns that it takes a repeat, not a shape. Names that belong
     to no person, and the digits of an IP address run together, repeat nothing. The potentials maximise the
     pseudo-likelihood: each label given its mention's shape and its neighbours' labels.
     """
     text = F.col("text").cast("string")
-    sample = docs.select(text.alias("text")).where(text.rlike("[@+]") & text.rlike("[0-9]")).orderBy(F.xxhash64("text"), "text").limit(most_docs)
+    usable = docs.select(text.alias("text"), F.xxhash64(text).alias("hash")).where(text.rlike("[@+]") & text.rlike("[0-9]"))
+    last = usable.select("hash").distinct().orderBy("hash").limit(most_docs).agg(F.max("hash")).first()[0]
+    sample = usable.where(F.col("hash") <= F.lit(last).cast("long"))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [[(s.kind + 1, t[s.start : s.end]) for s in pattern_spans(t)] for t in batch.column(0).to_pylist()]
             labels, texts = [[x[0] for x in r] for r in rows], [[x[1] for x in r] for r in rows]
-            yield pa.record_batch([pa.array(labels, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string()))], ["labels", "texts"])
+            yield pa.record_batch(
+                [batch.column(1), pa.array(labels, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string()))], ["hash", "labels", "texts"]
+            )
 
-    found = sample.mapInArrow(spans, "labels array<int>, texts array<string>").collect()
+    found = sample.mapInArrow(spans, "hash long, labels array<int>, texts array<string>").dropDuplicates(["hash"]).collect()
+    found.sort(key=lambda r: r.hash)
     # Shapes to start from when the documents hold few or none.
     usual = [(1, "a.name@mail.example.com"), (2, "192.0.2.17"), (3, "4111111111111111"), (4, "+1 (212) 555-0142")]
     usual += [(1, "info@mail.example.com"), (1, "jane@mail.example.com"), (2, "10.0.0.1")]
