@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedbank.operators import ledger
@@ -188,43 +188,36 @@ def negative_periods(timeline: DataFrame) -> DataFrame:
     return timeline.where(F.col("available") < 0).select("test_id", "id", "day", "next_day", "available")
 
 
-def overdrawn_runs(timeline: DataFrame) -> DataFrame:
-    """Day ranges [from_day, to_day) in which some treatment of a test is overdrawn.
+def _overdrawn_blocks(timeline: DataFrame) -> DataFrame:
+    """The days on which some treatment of a test is overdrawn, as blocks of 2 ** level days: test_id, level, block.
 
-    A negative timeline row holds from its day until its next_day (open-ended
-    when next_day is NULL). Overlapping ranges of one test are merged, so each
-    count later meets only a few ranges of its test.
+    A negative timeline row holds from its day until its next_day (open-ended when next_day is
+    NULL). Any range of days is made of at most two blocks of each size, however long it is, and
+    equal blocks of a test's treatments become one before the shuffle.
     """
-    open_end = F.lit(2**31 - 1)
     periods = negative_periods(timeline).select(
-        "test_id", "day", F.coalesce(F.col("next_day"), open_end).alias("end")
-    )
-    order = Window.partitionBy("test_id").orderBy("day", "end")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts_run = F.col("prev_end").isNull() | (F.col("day") > F.col("prev_end"))
-    return (
-        periods.withColumn("prev_end", F.max("end").over(earlier))
-        .withColumn("run", F.sum(F.when(starts_run, 1).otherwise(0)).over(so_far))
-        .groupBy("test_id", "run")
-        .agg(F.min("day").alias("from_day"), F.max("end").alias("to_day"))
-        .drop("run")
+        "test_id", F.col("day").cast("long").alias("day"), F.coalesce(F.col("next_day"), F.lit(2**31)).cast("long").alias("end")
     )
+    levels = periods.distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(31))))
+    # The first whole block from ``day`` on and the first one that ``end`` cuts.
+    cut = levels.withColumn("first", F.expr("-shiftright(-day, level)")).withColumn("last", F.expr("shiftright(end, level)"))
+    ends = F.array(F.when(F.col("first") % 2 != 0, F.col("first")), F.when(F.col("last") % 2 != 0, F.col("last") - 1))
+    blocks = cut.where("first < last").select("test_id", "level", F.explode(ends).alias("block"))
+    return blocks.where("block is not null").distinct()
 
 
 def counts_on_overdrawn_days(counts: DataFrame, treatment: DataFrame, timeline: DataFrame) -> DataFrame:
     """Counts whose count_day falls in a range when some treatment of the same test is overdrawn.
 
-    The interval join is an equi-join on test_id with a range condition.
+    Ranges and days meet in blocks of days, by equal keys alone, so that the days of one large test
+    spread over many tasks.
     """
-    runs = overdrawn_runs(timeline)
     tests = treatment.select(F.col("id").alias("treatment_id"), "test_id")
     dated = counts.join(tests, "treatment_id")
-    return dated.join(
-        runs,
-        (dated.test_id == runs.test_id) & (dated.count_day >= runs.from_day) & (dated.count_day < runs.to_day),
-        "left_semi",
-    )
+    days = dated.select("test_id", "count_day").distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(31))))
+    days = days.withColumn("block", F.expr("shiftright(cast(count_day as bigint), level)"))
+    overdrawn = days.join(_overdrawn_blocks(timeline), ["test_id", "level", "block"], "left_semi").select("test_id", "count_day")
+    return dated.join(overdrawn, ["test_id", "count_day"], "left_semi")
 
 
 def audit_overcount(t: Trials) -> DataFrame:

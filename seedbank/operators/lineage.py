@@ -46,12 +46,13 @@ def rounds(spark: SparkSession, first: DataFrame, step, purpose: str) -> DataFra
     return spark.read.parquet(path).drop("round")
 
 
-def _walk_back(t: Trials, transfer: DataFrame, smallest_only: bool) -> DataFrame:
-    """Paths along ``transfer`` that end at a terminal treatment of ``t``, one transfer longer each round.
+def lineage_paths(t: Trials) -> DataFrame:
+    """Every path of two or more treatments that ends at a terminal treatment.
 
-    With ``smallest_only``, only the smallest path of each length between two treatments goes on.
+    Columns: test_id, terminal_id, head_id, path (origin first). Paths never
+    repeat a treatment, so every suffix of a listed path is listed too.
     """
-    edges = transfer.select("source_id", "target_id")
+    edges = t.transfer.select("source_id", "target_id")
     terminals = terminal_treatments(t)
     first = terminals.join(edges, terminals.id == edges.target_id).select(
         "test_id",
@@ -60,29 +61,15 @@ def _walk_back(t: Trials, transfer: DataFrame, smallest_only: bool) -> DataFrame
         F.array("source_id", "target_id").alias("path"),
     )
 
-    def pruned(paths: DataFrame) -> DataFrame:
-        if not smallest_only:
-            return paths
-        return paths.groupBy("test_id", "terminal_id", "head_id").agg(F.min("path").alias("path"))
-
     def step(frontier: DataFrame, _all: DataFrame, _n: int) -> DataFrame:
-        return pruned(
+        return (
             frontier.join(edges, frontier.head_id == edges.target_id)
             .where(~F.array_contains("path", F.col("source_id")))
             .select("test_id", "terminal_id", F.col("source_id").alias("head_id"),
                     F.array_prepend("path", F.col("source_id")).alias("path"))
         )
 
-    return rounds(transfer.sparkSession, pruned(first), step, "lineage-paths")
-
-
-def lineage_paths(t: Trials) -> DataFrame:
-    """Every path of two or more treatments that ends at a terminal treatment.
-
-    Columns: test_id, terminal_id, head_id, path (origin first). Paths never
-    repeat a treatment, so every suffix of a listed path is listed too.
-    """
-    return _walk_back(t, t.transfer, smallest_only=False)
+    return rounds(t.transfer.sparkSession, first, step, "lineage-paths")
 
 
 def _cyclic_tests(t: Trials) -> DataFrame:
@@ -105,24 +92,72 @@ def _cyclic_tests(t: Trials) -> DataFrame:
     return t.transfer.join(core.select(F.col("src").alias("source_id")), "source_id", "left_semi").select("test_id").distinct()
 
 
+def _ranked_steps(transfer: DataFrame) -> DataFrame:
+    """Each treatment by its number of transfers from an origin: step, node, before, rank.
+
+    Of the paths with as many transfers, ``before`` is the last but one treatment on the smallest,
+    and ``rank`` orders the smallest paths of one step. A path is smaller if the path without its
+    last treatment is, so ranks settle all ties and no path is carried along. Ranks come from the
+    row order of sorted ranges, which needs no window over a trial. Transfers must have no cycle.
+    """
+    edges = transfer.select("source_id", "target_id")
+    sources, targets = edges.select(F.col("source_id").alias("node")), edges.select(F.col("target_id").alias("node"))
+    origins = sources.distinct().join(targets, "node", "left_anti").select(
+        F.lit(0).alias("step"), "node", F.lit(None).cast("long").alias("before"), F.col("node").alias("rank")
+    )
+
+    def step(frontier: DataFrame, _all: DataFrame, n: int) -> DataFrame:
+        reached = frontier.join(edges, frontier.node == edges.source_id).groupBy(F.col("target_id").alias("node")).agg(
+            F.min(F.struct("rank", F.col("source_id").alias("before"))).alias("best")
+        )
+        return (
+            reached.select("node", "best.*")
+            .repartitionByRange("rank", "node")
+            .sortWithinPartitions("rank", "node")
+            .select(F.lit(n).alias("step"), "node", "before", F.monotonically_increasing_id().alias("rank"))
+        )
+
+    return rounds(transfer.sparkSession, origins, step, "ranked-steps")
+
+
+# Steps that are traced back in one plan before the paths are written out.
+_STEPS_PER_PLAN = 12
+
+
+def _longest_without_cycles(t: Trials, transfer: DataFrame) -> DataFrame:
+    """The longest path to each terminal treatment along ``transfer``, traced back from its end."""
+    steps = _ranked_steps(transfer)
+    terminals = terminal_treatments(t).withColumnRenamed("id", "node")
+    ends = storage.materialize(steps.join(terminals, "node").groupBy("test_id", "node").agg(F.max("step").alias("step")), "method-ends")
+    begun = ends.select("test_id", F.col("node").alias("terminal_id"), "node", F.array().cast("array<bigint>").alias("path"), "step")
+    paths = begun.where("false").drop("step")
+    deepest = ends.agg(F.max("step")).first()[0] or 0
+    for n in range(deepest, -1, -1):
+        here = steps.where(F.col("step") == n).select("node", "before")
+        paths = paths.unionByName(begun.where(F.col("step") == n).drop("step")).join(here, "node").select(
+            "test_id", "terminal_id", F.col("before").alias("node"), F.array_prepend("path", F.col("node")).alias("path")
+        )
+        if n and n % _STEPS_PER_PLAN == 0:
+            paths = storage.materialize(paths, "methods")
+    return paths.select("test_id", "terminal_id", "path")
+
+
 def longest_method(t: Trials, test_id: int | None = None) -> DataFrame:
     """Per terminal treatment, its longest path; ties go to the smallest path.
 
-    Without cycles, the end of a longest path from any of its treatments on is the smallest path
-    of its length, so the walk keeps one path per length and pair of treatments, however many
-    ways lead from one to the other. Tests with a cycle, where paths can block each other,
-    have all their paths walked.
+    Treatments are ranked step by step from the origins, and only the chosen paths are built. In
+    tests with a cycle, where paths can block each other, all paths are walked and compared.
     """
     t = t.for_test(test_id)
     cyclic = storage.materialize(_cyclic_tests(t), "cyclic-tests")
-    paths = _walk_back(t, t.transfer.join(cyclic, "test_id", "left_anti"), smallest_only=True)
-    if not cyclic.isEmpty():
-        every = _walk_back(t, t.transfer.join(cyclic, "test_id", "left_semi"), smallest_only=False)
-        paths = paths.unionByName(every)
-    best = paths.groupBy("test_id", "terminal_id").agg(
+    if cyclic.isEmpty():
+        return _longest_without_cycles(t, t.transfer)
+    every = lineage_paths(t.with_tables(transfer=t.transfer.join(cyclic, "test_id", "left_semi")))
+    best = every.groupBy("test_id", "terminal_id").agg(
         F.min(F.struct((-F.size("path")).alias("neg_len"), F.col("path").alias("path"))).alias("best")
     )
-    return best.select("test_id", "terminal_id", F.col("best.path").alias("path"))
+    rest = _longest_without_cycles(t, t.transfer.join(cyclic, "test_id", "left_anti"))
+    return rest.unionByName(best.select("test_id", "terminal_id", F.col("best.path").alias("path")))
 
 
 def shortest_hops(spark: SparkSession, starts: DataFrame, edges: DataFrame, purpose: str) -> DataFrame:
@@ -186,12 +221,50 @@ def _cyclic_core(spark: SparkSession, edges: DataFrame) -> DataFrame:
         current, count, n = trimmed, size, n + 1
 
 
+def _largest_upstream(edges: DataFrame) -> DataFrame:
+    """Each node with the largest id among itself and the nodes that lead to it: node, colour."""
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    colours, total = nodes.withColumn("colour", F.col("node")), None
+    while True:
+        colours = storage.materialize(colours, "colours")
+        # Colours only grow, so an unchanged sum means that none changed.
+        reached = colours.agg(F.sum(F.col("colour").cast("decimal(38,0)"))).first()[0]
+        if reached == total:
+            return colours
+        total = reached
+        passed_on = edges.join(colours, edges.src == colours.node).select(F.col("dst").alias("node"), "colour")
+        colours = colours.unionByName(passed_on).groupBy("node").agg(F.max("colour").alias("colour"))
+
+
+def _edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """The edges inside strongly connected parts, given a graph's cyclic core.
+
+    Nodes of one part have the same largest id upstream of them, and downstream. Edges between
+    nodes that differ in either are dropped until both colourings drop none. Then one node leads to all others
+    of its part and back, so that every edge left lies on a cycle.
+    """
+    size, unchanged = edges.count(), 0
+    while size and unchanged < 2:
+        colours = _largest_upstream(edges)
+        same = (
+            edges.join(colours.toDF("src", "src_colour"), "src")
+            .join(colours.toDF("dst", "dst_colour"), "dst")
+            .where("src_colour = dst_colour")
+        )
+        # The next colouring runs against the edges.
+        edges = storage.materialize(same.select(F.col("dst").alias("src"), F.col("src").alias("dst")), "cycle-edges")
+        left = edges.count()
+        unchanged = unchanged + 1 if left == size else 0
+        size = left
+    return edges
+
+
 def transfer_cycles(transfer: DataFrame) -> DataFrame:
     """Treatments on a directed cycle of transfers, with the length of the shortest one.
 
     Uses every edge with both ends present, whatever its test or seeds. The
-    walk runs only over the cyclic core of the graph, which is empty for valid
-    trials, so its cost follows the faulty part of the data rather than all of it.
+    walk runs only within the strongly connected parts of the graph, of which valid
+    trials have none, so its cost follows the faulty part of the data rather than all of it.
     """
     spark = transfer.sparkSession
     edges = (
@@ -199,9 +272,10 @@ def transfer_cycles(transfer: DataFrame) -> DataFrame:
         .select(F.col("source_id").alias("src"), F.col("target_id").alias("dst"))
         .distinct()
     )
-    core = _cyclic_core(spark, edges)
-    starts = core.select(F.col("src").alias("origin"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
-    reach = shortest_hops(spark, starts, core, "cycles")
+    # Reversed edges have the same cycles, so their direction does not matter here.
+    parts = _edges_on_cycles(_cyclic_core(spark, edges))
+    starts = parts.select(F.col("src").alias("origin"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
+    reach = shortest_hops(spark, starts, parts, "cycles")
     return reach.where(F.col("origin") == F.col("node")).select(
         F.col("origin").alias("id"), F.col("hops").alias("cycle_length")
     )

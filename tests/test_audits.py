@@ -1,5 +1,7 @@
 """Audits find planted faults, pass edge cases the rules allow, and report clean data as clean."""
 
+import random
+
 from seedbank.operators import audits, ledger
 from trialdata import branching, make_trials, treatment
 
@@ -70,3 +72,22 @@ def test_transfer_removal(spark):
     req = spark.createDataFrame([(1, 1, 1, 2), (2, 1, 3, 5), (3, 1, 9, 9), (4, 2, 1, 2)],
                                 "request_id long, test_id long, source_id long, target_id long")
     assert [r.row_key for r in audits.audit_transfer_removal(t, req).collect()] == ["1"]
+
+
+def test_counts_on_overdrawn_days_match_python(spark):
+    """Ranges of all lengths, some without an end and some before day 0, against counts on every day around them."""
+    rng = random.Random(3)
+    ranges = []
+    for test in range(1, 9):
+        for _ in range(3):
+            day = rng.randrange(-40, 300)
+            ranges.append((test, 10 * test, day, rng.choice([None, day + 1, day + rng.randrange(1, 200)]), rng.choice([-1, -1, 2])))
+    timeline = spark.createDataFrame(ranges, "test_id long, id long, day int, next_day int, available long")
+    counts = [(10 * test, day) for test in range(1, 9) for day in range(-50, 520, 3)]
+    treatments = spark.createDataFrame([(10 * test, test) for test in range(1, 9)], "id long, test_id long")
+    found = audits.counts_on_overdrawn_days(spark.createDataFrame(counts, "treatment_id long, count_day int"), treatments, timeline)
+    want = [
+        (tid, day) for tid, day in counts
+        if any(tid == i and a < 0 and start <= day and (end is None or day < end) for _, i, start, end, a in ranges)
+    ]
+    assert sorted((r.treatment_id, r.count_day) for r in found.collect()) == sorted(want)
