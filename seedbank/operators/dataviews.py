@@ -177,6 +177,39 @@ def keyword_search(
     return found
 
 
+_ROW = ["response_id", "fetched_at", "row_order"]
+
+
+def keyword_lists(df: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """The rows that hold each token of ``columns``, case ignored: term, the row's place and its non-null ``key``.
+
+    Rows are sorted by term over all files, so that a search reads only the parts of files
+    that hold its terms. The list of a frequent term spreads over several files.
+    """
+    tokens = F.array_distinct(F.flatten(F.array(*[_tokens(F.col(c), True) for c in columns])))
+    lists = df.where(F.col(key).isNotNull()).select(F.explode(tokens).alias("term"), *_ROW, key)
+    return lists.repartitionByRange("term", *_ROW).sortWithinPartitions("term", *_ROW)
+
+
+def search_lists(lists: DataFrame, query: str, all_terms: bool = True) -> DataFrame:
+    """Rows of ``keyword_lists`` that hold every (or any) term of ``query``; a row can come once for each term.
+
+    The rarest term's list is taken first and narrowed by the others.
+    """
+    terms = sorted(set(query.lower().split()))
+    if not terms:
+        raise ValueError("the query has no terms")
+    wanted = lists.where(F.col("term").isin(terms))
+    if not all_terms:
+        return wanted
+    sizes = {r.term: r["count"] for r in wanted.groupBy("term").count().collect()}
+    rarest, *others = sorted(terms, key=lambda term: sizes.get(term, 0))
+    found = lists.where(F.col("term") == rarest)
+    for term in others:
+        found = found.join(lists.where(F.col("term") == term), _ROW, "left_semi")
+    return found
+
+
 def resolve_unique_keys(df: DataFrame, natural: Column, key: str) -> DataFrame:
     """Resolve natural keys to surrogate ids: matched (one id) or ambiguous (several; smallest given)."""
     rows = df.where(F.col(key).isNotNull() & natural.isNotNull()).select(natural.alias("natural_key"), key)

@@ -6,6 +6,7 @@ and ``dataview_field``.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 from functools import reduce
 
@@ -96,6 +97,12 @@ class Extracts:
         self.responses, self.fields = _inputs(spark, source_dir)
         self.paths = extract_dataviews(spark, source_dir)
 
+    def only(self, path: str) -> Extracts:
+        """One extract alone, with all the responses that were parsed for it."""
+        one = copy.copy(self)
+        one.paths, one.responses = [path], self.spark.read.parquet(f"{path}/responses")
+        return one
+
     def declared(self, dataview: str) -> list[src.Field]:
         return src.declared_fields(self.fields, dataview)
 
@@ -195,9 +202,30 @@ def lookup_table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return dv.lookup_table_stats({name: (extracts.typed(name), extracts.key(name)) for name in STAGED_DATAVIEWS})
 
 
-def keyword_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    staged = stage_append(spark, source_dir)
-    return dv.keyword_search(staged, SEARCH_QUERY, ["taxonomy_name", "accession_number", "note"], "accession_id")
+# Name under which keyword lists are published; the suffix changes with the rules for tokens and keys.
+KEYWORDS = "accession_keywords-v1"
+
+
+def accession_keywords(extracts: Extracts) -> DataFrame:
+    """The keyword lists of all accessions ever parsed; only extracts without lists are read for them."""
+    spark, lists = extracts.spark, []
+    for path in extracts.paths:
+        published = storage.latest(spark, KEYWORDS, path)
+        if published is None:
+            one = extracts.only(path)
+            rows = one.typed_keyed(ACCESSION).join(one.responses, "response_id")
+            version, published = storage.new_version_path(spark, KEYWORDS, path)
+            storage.write_table(dv.keyword_lists(rows, ["taxonomy_name", "accession_number", "note"], "accession_id"), published)
+            storage.publish(spark, KEYWORDS, path, version, published)
+        lists.append(published)
+    return spark.read.parquet(*lists)
+
+
+def keyword_search(spark: SparkSession, source_dir: str, query: str = SEARCH_QUERY) -> DataFrame:
+    """Accessions whose name, number or note holds every term of ``query``, from stored keyword lists."""
+    extracts = Extracts(spark, source_dir)
+    found = dv.search_lists(accession_keywords(extracts), query)
+    return found.join(extracts.responses, ["response_id", "fetched_at"], "left_semi").select("accession_id").distinct()
 
 
 def resolve_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
