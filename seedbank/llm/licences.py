@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 
 # How notices of each licence family are usually worded.
 NOTICES = {
+    "AGPL": (
+        "Released under the GNU AGPL.",
+        "Licensed under the AGPL, version 3 or later.",
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+    ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -29,22 +36,50 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Text is available under the Creative Commons Attribution License.",
     ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Available for non-commercial use under the CC BY-NC license.",
     ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
     ),
+    "CC0": (
+        "Released under CC0 1.0.",
+        "This work is dedicated to the public domain under the Creative Commons Zero license (CC0).",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work under CC0.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Licensed under the GPL, version 2 or later.",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Licensed under the ISC license.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL": (
+        "Released under the GNU LGPL.",
+        "Licensed under the LGPL, version 2.1 or later.",
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
@@ -78,7 +113,16 @@ ORDINARY = (
 
 UNKNOWN = "unknown"
 # What the licences in a choice of several are called.
-_NAMED = r"(?i)\b(?:apache|bsd|cc|creative|gnu|gpl|mit|mozilla|mpl)\b"
+_NAMED = r"(?i)\b(?:agpl|apache|bsd|cc|cc0|creative|gnu|gpl|isc|lgpl|mit|mozilla|mpl)\b"
+
+# Terms that tell the licences of one publisher apart, in lower-case words with one space between them.
+_TERMS = {
+    "CC": (r"\bnc\b|\bnon ?commercial\b", r"\b(?:by|nc) sa\b|\bshare ?alike\b", r"\b(?:by|nc) nd\b|\bno ?deriv", r"\bcc ?0\b|\bcommons zero\b"),
+    "GPL": (r"\blgpl\b|\blesser general\b", r"\bagpl\b|\baffero\b"),
+}
+_DENIED = r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+){0,2}(?:available|covered|distributed|governed|licen[cs]ed|released|under)\b"
+# The ends of lines at which a paragraph or a sentence ends; other lines are wrapped.
+_BREAK = r"(?<=[.;:!?][ \t\r]{0,8})\n|\n(?=[ \t\r]*(?:\n|$))|(?<=\n[ \t\r]{0,80})\n"
 
 
 class LicenceModel(NamedTuple):
@@ -117,17 +161,19 @@ def _grams(words: Column, key_words: list[str]) -> Column:
 def fit_licence_model(docs: DataFrame, most_lines: int = 2000, false_rate: float = 0.001) -> LicenceModel:
     """Fits the classifier on the notices above and on ordinary lines of ``docs``.
 
-    At most ``most_lines`` lines are used, the first of the documents with the least hashes where
-    they have up to 300 characters; half of them to fit and half to calibrate. Key words are those of the notices that hardly any of
-    these lines uses; a paragraph without one has no features and is unknown. The intercept of
+    At most ``most_lines`` lines are used, one from anywhere in each of the documents with the least
+    hashes, and of a long line up to 300 characters; half of them to fit and half to calibrate. Without
+    documents, the notices and a few made-up sentences have to do. Key words are those of the notices that hardly any of these lines uses; a paragraph without one has no features and is unknown. The intercept of
     the unknown class is raised until at most ``false_rate`` of the calibration lines gets a family.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string")
-    line = F.substring_index(text, "\n", 1)
+    hashed = docs.where(text != "").select(F.split(text, "\n").alias("lines"), F.xxhash64(text).alias("hash"))
+    one = hashed.select("hash", F.get("lines", F.pmod("hash", F.size("lines")).cast("int")).alias("line"))
+    start = F.pmod("hash", F.greatest(F.length("line") - 299, F.lit(1))).cast("int") + 1
     # Only short lines and hashes are sorted, not whole texts.
-    first = docs.where(text != "").select(F.when(F.length(line) <= 300, line).alias("line"), F.xxhash64(text).alias("hash"))
-    lines = [r.line for r in first.orderBy("hash").limit(most_lines).collect() if r.line is not None]
+    sample = one.select("hash", F.substring("line", start, F.lit(300)).alias("line")).orderBy("hash", "line").limit(most_lines)
+    lines = [r.line for r in sample.collect() if r.line.strip()]
     usual = [_word_set(n) for texts in NOTICES.values() for n in texts]
     lines = [x for x in lines if not _is_worded_like_a_notice(x, usual)]  # a corpus holds notices too
     families = [UNKNOWN, *sorted(NOTICES)]
@@ -198,29 +244,51 @@ def _logits(text: Column, model: LicenceModel) -> Column:
     return F.aggregate(known, start, lambda total, w: F.zip_with(total, w, lambda a, b: a + b))
 
 
-def _pieces(line: Column) -> Column:
-    """A line, its sentences, and a notice for each licence that a sentence lets the reader choose from."""
-    sentences = F.filter(F.split(line, r"(?<=[.;!?])\s+"), lambda s: F.size(F.split(F.trim(s), r"\s+")) > 2)
+def _pieces(paragraph: Column) -> Column:
+    """A paragraph, its sentences, and a notice for each licence that a sentence lets the reader choose from.
+
+    What says that a licence does not apply is left out.
+    """
+    sentences = F.filter(F.split(paragraph, r"(?<=[.;!?])\s+"), lambda s: (F.size(F.split(F.trim(s), r"\s+")) > 2) & ~s.rlike(_DENIED))
 
     def choices(sentence: Column) -> Column:
         named = F.filter(F.split(sentence, r"(?i)\s*(?:[/,]|\bor\b|\band\b)\s*"), lambda p: p.rlike(_NAMED))
         several = sentence.rlike(r"(?i)\b(?:under|licen[cs]ed|governed)\b") & (F.size(named) > 1)
         return F.when(several, F.transform(named, lambda p: F.concat(F.lit("Licensed under "), p))).otherwise(F.array().cast("array<string>"))
 
-    return F.array_distinct(F.concat(F.array(line), sentences, F.flatten(F.transform(sentences, choices))))
+    whole = F.filter(F.array(paragraph), lambda p: ~p.rlike(_DENIED))
+    return F.array_distinct(F.concat(whole, sentences, F.flatten(F.transform(sentences, choices))))
+
+
+def _without_contradicted(z: Column, text: Column, families: list[str]) -> Column:
+    """Logits without those of families whose terms are not the ones that the text names."""
+    words = F.array_join(_words(text), " ")
+
+    def fits(family: str) -> Column:
+        own = [" ".join("".join(c if c.isalnum() else " " for c in n.lower()).split()) for n in NOTICES.get(family, ())]
+        publisher = "CC" if family.startswith("CC") else "GPL" if family.endswith("GPL") else None
+        fitting = F.lit(True)
+        for term in _TERMS.get(publisher, ()):
+            fitting &= words.rlike(term) == F.lit(any(re.search(term, n) for n in own))
+        return fitting
+
+    return F.zip_with(z, F.array(*map(fits, families)), lambda x, fit: F.when(fit, x).otherwise(F.lit(-1e9)))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, least_alike: float = 0.7) -> DataFrame:
     """The licence notices in every document.
 
-    Each line is classified by its word n-grams, and so are its sentences and the licences that one
-    sentence offers together, as a line can hold several notices. A family other than unknown counts when the
+    Each paragraph is classified by its word n-grams, and so are its sentences and the licences that one
+    sentence offers together, as a paragraph can hold several notices. Wrapped lines are joined; a blank
+    line or a line that ends a sentence ends the paragraph. A family whose terms the text contradicts, such as
+    plain GPL where it says Lesser, is ruled out. A family other than unknown counts when the
     notice is also worded like that family's: the words it shares with one of its usual notices
     are at least ``least_alike`` of the shorter of the two.
 
-    Returns ``doc_id``, ``families`` (sorted names) and ``notices``, an array of ``line`` (number
-    from 0), ``family``, ``probability`` and ``alike``, one for each family in a line. One row comes back for each row; null and
-    empty texts have no notices. Other columns are ignored.
+    Returns ``doc_id``, ``families`` (sorted names) and ``notices``, an array of ``line`` (where the
+    paragraph starts, from 0), ``family``, ``probability`` and ``alike``, one for each family in a paragraph. One row
+    comes back for each row, repeated rows included; null and empty texts have no notices, and an
+    empty table gives no rows. Other columns are ignored.
     """
     templates = {f: [sorted(_word_set(n)) for n in texts] for f, texts in NOTICES.items()}
     known = F.from_json(F.lit(json.dumps(templates)), "map<string,array<array<string>>>")
@@ -232,7 +300,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_alike: float = 0.7
     def judged(line: Column) -> Column:
         """Logits first, as they are used several times."""
         return F.transform(
-            F.array(_logits(line.text, model)),
+            F.array(_without_contradicted(_logits(line.text, model), line.text, model.families)),
             lambda z: F.struct(
                 line.at.alias("line"),
                 F.array(*map(F.lit, model.families))[(F.array_position(z, F.array_max(z)) - 1).cast("int")].alias("family"),
@@ -242,18 +310,21 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_alike: float = 0.7
         )[0]
 
     text = F.col("text").cast("string")
-    numbered = F.transform(F.split(text, "\n"), lambda x, k: F.struct(k.alias("at"), x.alias("text")))
-    lines = F.filter(numbered, lambda x: _names_a_licence(x.text, model.key_words))
-    pieces = F.flatten(F.transform(lines, lambda x: F.transform(_pieces(x.text), lambda p: F.struct(x.at.alias("at"), p.alias("text")))))
+    paragraphs = F.split(text, _BREAK)
+    numbered = F.transform(paragraphs, lambda x, k: F.struct(k.alias("at"), F.regexp_replace(x, r"\s+", " ").alias("text")))
+    named = F.filter(numbered, lambda x: _names_a_licence(x.text, model.key_words))
+    pieces = F.flatten(F.transform(named, lambda x: F.transform(_pieces(x.text), lambda p: F.struct(x.at.alias("at"), p.alias("text")))))
     candidates = F.filter(pieces, lambda x: _names_a_licence(x.text, model.key_words))
     found = F.filter(F.transform(candidates, judged), lambda x: x.family != UNKNOWN)
-    compared = F.transform(found, lambda x: F.struct(x.line.alias("line"), x.family.alias("family"), x.probability.alias("probability"), alike(x.words, x.family).alias("alike")))
+    # A paragraph starts as many lines down as the text before it has.
+    line = lambda at: F.when(at == 0, 0).otherwise(F.size(F.split(F.array_join(F.slice(paragraphs, 1, at), "\n"), "\n")))
+    compared = F.transform(found, lambda x: F.struct(line(x.line).alias("line"), x.family.alias("family"), x.probability.alias("probability"), alike(x.words, x.family).alias("alike")))
     notices = F.filter(compared, lambda x: x.alike >= least_alike)
     none = F.array().cast("array<struct<line:int,family:string,probability:double,alike:double>>")
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.when(_names_a_licence(text, model.key_words), notices).otherwise(none).alias("notices")
     )
-    # The likeliest piece of each line and family.
+    # The likeliest piece of each paragraph and family.
     rows = rows.withColumn("notices", F.sort_array("notices", asc=False))
     first = F.filter(
         "notices",

@@ -149,6 +149,16 @@ def test_licences(spark):
         "Released under MIT, BSD or GPL.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Licensed under the GPL, version 2 or later.",
+        "Title\n\n\nThis work is licensed under a Creative Commons Attribution-\nShareAlike 4.0 International License.\n\n" + prose(rng),
+        "This library is free software; you can redistribute it under the terms of the GNU Lesser\nGeneral Public License as published by the Free Software Foundation.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "The photos are available under CC BY-ND 4.0.",
+        "This code is not licensed under the MIT License.",
+        "This code is no longer released under the GNU GPL. It is released under the ISC License.",
+        "Released under CC0 1.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Text: CC BY-SA 4.0. Software: licensed under the LGPL or the MPL 2.0.",
     ]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = find_licences(docs, fit_licence_model(docs))
@@ -163,7 +173,17 @@ def test_licences(spark):
         209: ["BSD", "GPL", "MIT"],
         210: ["BSD"],
         211: ["GPL"],
+        212: ["CC-BY-SA"],
+        213: ["LGPL"],
+        214: ["AGPL"],
+        215: ["CC-BY-NC-SA"],
+        216: ["CC-BY-ND"],
+        218: ["ISC"],
+        219: ["CC0"],
+        220: ["CC-BY-NC-ND"],
+        221: ["CC-BY-SA", "LGPL", "MPL"],
     }
     assert [n.line for n in found.where("doc_id = 200").first().notices] == [1]
+    assert [n.line for n in found.where("doc_id = 212").first().notices] == [3]
     plan = found._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow", plan)
