@@ -13,6 +13,8 @@ the current round.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,11 +154,14 @@ def longest_method(t: Trials, test_id: int | None = None) -> DataFrame:
     cyclic = storage.materialize(_cyclic_tests(t), "cyclic-tests")
     if cyclic.isEmpty():
         return _longest_without_cycles(t, t.transfer)
-    every = lineage_paths(t.with_tables(transfer=t.transfer.join(cyclic, "test_id", "left_semi")))
+    # The two walks are many small jobs each and do not depend on each other.
+    with ThreadPoolExecutor(1) as pool:
+        walk = pool.submit(lineage_paths, t.with_tables(transfer=t.transfer.join(cyclic, "test_id", "left_semi")))
+        rest = _longest_without_cycles(t, t.transfer.join(cyclic, "test_id", "left_anti"))
+        every = walk.result()
     best = every.groupBy("test_id", "terminal_id").agg(
         F.min(F.struct((-F.size("path")).alias("neg_len"), F.col("path").alias("path"))).alias("best")
     )
-    rest = _longest_without_cycles(t, t.transfer.join(cyclic, "test_id", "left_anti"))
     return rest.unionByName(best.select("test_id", "terminal_id", F.col("best.path").alias("path")))
 
 
