@@ -336,8 +336,9 @@ def trial_viability_save(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.select(key, "test_id", "inventory_id", "tested_date", "seeds_tested", "percent_viable")
 
 
+# A quantity beyond the 29 integer digits of the column is NULL, as in the stock report.
 STAGED_SQL = """
-SELECT a.accession_id, a.taxonomy_name, count(i.inventory_id) AS lots, sum(i.quantity_on_hand) AS quantity
+SELECT a.accession_id, a.taxonomy_name, count(i.inventory_id) AS lots, try_sum(i.quantity_on_hand) AS quantity
 FROM get_accession a JOIN get_inventory i ON i.accession_id = a.accession_id
 WHERE i.site_id = :site AND i.is_available = :available
 GROUP BY a.accession_id, a.taxonomy_name

@@ -69,3 +69,14 @@ def test_staged_sql(spark, source, typed, staged):
                 more = r["quantity_on_hand"]
                 expected[a["accession_id"], a["taxonomy_name"]] = (n + 1, total if more is None else (total or 0) + more)
     assert found == {(*k, *v) for k, v in expected.items()}
+
+
+def test_staged_sql_with_quantities_beyond_the_decimal_range(spark):
+    accessions = [(1, "Carex alpina"), (2, "Carex rubra")]
+    lots = [(1, 1, "9" * 29), (2, 1, "9" * 29), (3, 2, "9" * 28), (4, 2, "1")]
+    spark.createDataFrame(accessions, "accession_id int, taxonomy_name string").createOrReplaceTempView(ACCESSION)
+    spark.createDataFrame(lots, "inventory_id int, accession_id int, quantity string").selectExpr(
+        "*", "cast(quantity as decimal(38,9)) AS quantity_on_hand", "2 AS site_id", "true AS is_available"
+    ).createOrReplaceTempView(INVENTORY)
+    found = {r.accession_id: (r.lots, r.quantity) for r in spark.sql(jobs.STAGED_SQL, args={"site": 2, "available": True}).collect()}
+    assert found == {1: (2, None), 2: (2, 10**28)}
