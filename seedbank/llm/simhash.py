@@ -132,6 +132,8 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
 
     Every fingerprint is filed under the value of each part of its bits and looked up under all
     values within that part's distance; the join keeps only pairs whose whole distance holds.
+    Both sides hold many rows for each fingerprint, more than their files let Spark expect, so they
+    are merged rather than sent through the driver.
     """
     plan = _plan(prints, distance)
     if not plan:
@@ -148,7 +150,7 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
     ).select("a", "part", F.col("own").bitwiseXOR(F.col("flip")).alias("key"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
     same = (probes.part == index.part) & (probes.key == index.key)
-    return probes.join(index, same & near).select("a", "b").distinct()
+    return probes.join(index.hint("merge"), same & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -163,11 +165,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"), "fingerprint_nodes")
     pairs = close_pairs(nodes.select("fingerprint"), distance)
-    links = pairs.join(nodes.select(F.col("fingerprint").alias("a"), F.col("node").alias("node_a")), "a").join(
-        nodes.select(F.col("fingerprint").alias("b"), F.col("node").alias("node_b")), "b"
+    links = pairs.join(nodes.select(F.col("fingerprint").alias("a"), F.col("node").alias("node_a")).hint("merge"), "a").join(
+        nodes.select(F.col("fingerprint").alias("b"), F.col("node").alias("node_b")).hint("merge"), "b"
     )
     groups = connected_components(links.select("node_a", "node_b"))
-    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    named = nodes.join(groups.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 

@@ -194,6 +194,13 @@ def test_close_pairs_are_complete(spark):
     assert {(r.a, r.b) for r in got} == expected and len(got) == len(expected)
 
 
+def test_close_pairs_keep_fingerprints_out_of_the_driver(spark, tmp_path):
+    values = np.random.default_rng(4).integers(0, 1 << 63, 500, dtype=np.int64).tolist()
+    spark.createDataFrame([(v,) for v in values], "fingerprint long").write.parquet(f"{tmp_path}/prints")
+    pairs = close_pairs(spark.read.parquet(f"{tmp_path}/prints"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_thresholds_fit_the_pigeonhole_principle():
     together = np.full((64, 64), 0.25) + np.eye(64) * 0.25
     for parts in (1, 2, 3, 5):
