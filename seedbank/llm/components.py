@@ -12,14 +12,15 @@ def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
     """Links every node's neighbours to the smallest among them and itself.
 
     ``links`` hold (``a``, ``b``) with a > b. With ``larger_only`` only neighbours larger than
-    the node are linked anew, else only smaller ones and the node.
+    the node are linked anew, else only smaller ones and the node. Links are merged, so that no
+    round gathers them in the driver.
     """
     if larger_only:
         near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         near = links
     least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = near.join(least, "a").where("b > a" if larger_only else "b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = near.join(least.hint("merge"), "a").where("b > a" if larger_only else "b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not larger_only:
         moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
     return moved.where("a > b").distinct()
