@@ -78,7 +78,8 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
         declared = src.declared_fields(fields, name)
         text = storage.write_table(src.dataset_xml_scan(responses, declared, name).join(fetched, "response_id"), f"{path}/text/{name}")
         if src.first_unsupported(declared) is None:
-            typed, rejects = src.typed_ingest(text, declared)
+            # Converting costs more than writing, so both kinds of rows come from one conversion.
+            typed, rejects = src.set_aside(storage.materialize(src.convert_rows(text, declared), "converted"))
             storage.write_table(typed.join(fetched, "response_id"), f"{path}/typed/{name}")
             storage.write_table(rejects.join(fetched, "response_id"), f"{path}/rejects/{name}")
 

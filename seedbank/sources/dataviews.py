@@ -133,26 +133,25 @@ _CHILD = r"(?s)<([A-Za-z_][\w.-]*)(?:\s[^>]*?)?(?:/>|>(.*?)</\1>)"
 def dataset_xml_scan(responses: DataFrame, fields: list[Field], dataview: str) -> DataFrame:
     """Rows of ``dataview`` in every response: response_id, row_order, then one text column per field.
 
-    Each row element becomes a list of (child name, text) pairs (two regular
+    Each row element becomes a list of child names and one of their texts (two regular
     expressions per row, whatever the number of columns); a declared column is
-    the first pair of its name, NULL when the child is absent.
+    the text at the first place of its name, NULL when the child is absent.
     """
     row_pattern = rf"(?s)<{dataview}(?:\s[^>]*?)?(?:/>|>(.*?)</{dataview}>)"
     rows = responses.where(F.col("dataview") == dataview).select(
         "response_id",
         F.posexplode(F.regexp_extract_all(F.col("payload"), F.lit(row_pattern), 1)).alias("row_order", "_row"),
     )
-    names = F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 1)
-    texts = F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 2)
     children = rows.select(
         "response_id",
         "row_order",
-        F.zip_with(names, texts, lambda n, v: F.struct(n.alias("n"), v.alias("v"))).alias("_children"),
+        F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 1).alias("_names"),
+        F.regexp_extract_all(F.col("_row"), F.lit(_CHILD), 2).alias("_texts"),
     )
 
     def child(name: str) -> Column:
         # The first child of that name; NULL when there is none.
-        return F.try_element_at(F.filter("_children", lambda c: c["n"] == F.lit(name)), F.lit(1))["v"]
+        return F.try_element_at("_texts", F.nullif(F.array_position("_names", name), F.lit(0)).cast("int"))
 
     return children.select(
         "response_id",
@@ -162,7 +161,7 @@ def dataset_xml_scan(responses: DataFrame, fields: list[Field], dataview: str) -
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def _integer(text: Column, declared: str) -> Column:
@@ -214,12 +213,8 @@ def first_unsupported(fields: list[Field]) -> Field | None:
     return next((f for f in fields if f.declared_type not in DECLARED_TYPES), None)
 
 
-def typed_ingest(rows: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
-    """Convert text rows to their declared types.
-
-    Returns (typed rows, set-aside rows). A set-aside row names the first column,
-    by ordinal, whose text does not convert, and that text as given.
-    """
+def convert_rows(rows: DataFrame, fields: list[Field]) -> DataFrame:
+    """Text rows in their declared types, with the first column that does not convert (``_bad``) and its text (``_text``)."""
     check_supported(fields)
     # Each value is converted once, in its own column; the checks then only
     # compare the text with its converted value, which keeps generated code small.
@@ -240,17 +235,30 @@ def typed_ingest(rows: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataF
         *[F.when(F.col(f.name).isNotNull() & F.col(f"_v_{f.name}").isNull(), F.lit(f.name)) for f in fields],
         F.lit(None).cast("string"),
     )
-    checked = converted.withColumn("_bad", first_bad)
-    typed = checked.where(F.col("_bad").isNull()).select(
-        "response_id", "row_order", *[F.col(f"_v_{f.name}").alias(f.name) for f in fields]
-    )
     bad_value = F.coalesce(*[F.when(F.col("_bad") == f.name, F.col(f.name)) for f in fields])
-    rejects = checked.where(F.col("_bad").isNotNull()).select(
-        "response_id", "row_order", F.col("_bad").alias("column_name"), bad_value.alias("value")
+    return converted.withColumn("_bad", first_bad).select(
+        "response_id", "row_order", *[F.col(f"_v_{f.name}").alias(f.name) for f in fields], "_bad", bad_value.alias("_text")
+    )
+
+
+def set_aside(converted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``convert_rows`` that fit their types, and those that do not, as ``typed_ingest`` returns them."""
+    typed = converted.where(F.col("_bad").isNull()).drop("_bad", "_text")
+    rejects = converted.where(F.col("_bad").isNotNull()).select(
+        "response_id", "row_order", F.col("_bad").alias("column_name"), F.col("_text").alias("value")
     )
     return typed, rejects
 
 
+def typed_ingest(rows: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
+    """Convert text rows to their declared types.
+
+    Returns (typed rows, set-aside rows). A set-aside row names the first column,
+    by ordinal, whose text does not convert, and that text as given.
+    """
+    return set_aside(convert_rows(rows, fields))
+
+
 def _xml_element(f: Field) -> Column:
     """A column as a child element; nothing for NULL, so that it is read back as NULL."""
     value = F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") if f.declared_type == "DateTime" else F.col(f.name).cast("string")
