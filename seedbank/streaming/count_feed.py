@@ -184,15 +184,16 @@ def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED)
     (admitted, ignored or a rejection reason) and the other columns of ``order``.
     """
     order = list(order)
-    staged = settle(t, submissions)
-    candidates = first_chances(staged.where(F.col("decision").isNull()), order)
+    values = ["feed_id", "treatment_id", "count_day", "germinated", "discarded"]
+    # Several steps read these rows, so they are joined once; texts such as the observer's name stay behind.
+    staged = storage.materialize(settle(t, submissions.select(*values, *(c for c in order if c not in values))), "settled-counts")
+    # Whole tests are bucketed so that one grouped-map call handles many tests.
+    candidates, buckets = trial_buckets(first_chances(staged.where(F.col("decision").isNull()), order), "test_id")
     base = (
         _balance_events(t)
         .join(candidates.select("test_id").distinct(), "test_id", "left_semi")
         .withColumnRenamed("test_id", "base_test")
     )
-    # Whole tests are bucketed so that one grouped-map call handles many tests.
-    candidates, buckets = trial_buckets(candidates, "test_id")
     base = base.withColumn("_bucket", F.pmod(F.xxhash64(F.col("base_test")), F.lit(buckets)))
     decided = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInPandas(
         _replayer(order), _DECISION_SCHEMA
@@ -247,6 +248,10 @@ class CountStream:
         if admitted is not None:
             counts = counts.unionByName(admitted.select(*counts.columns))
         state = self.snapshot.with_tables(counts=counts).for_tests(touched)
+        # Balances read these tables many times, so they are narrowed to the touched tests once.
+        state = state.with_tables(**{
+            name: storage.materialize(getattr(state, name), f"touched-{name}") for name in ("treatment", "inventory", "transfer", "counts")
+        })
         decided = storage.materialize(judge(state, batch, self.order), "decisions")
         extra = [c for c in self.order if c not in RECEIVED]
         key = ["feed_id", "treatment_id", "count_day"]
