@@ -231,21 +231,22 @@ def transfer_ownership(
 
     ``chosen`` has accession_id. With descendants, inventory rows of those
     accessions and viability rows of those inventory rows follow, through
-    semi joins down the keys.
+    semi joins down the keys. Each step's keys are found once and read again by the next.
     """
+    chosen = storage.materialize(chosen.select("accession_id").distinct(), "chosen-accessions")
     acc_keys = chosen.select(F.col("accession_id").cast("bigint").alias("key_value")).distinct()
     parts = [("get_accession", accession.select(F.col("accession_id").cast("bigint").alias("key_value"), "owned_by"),
               acc_keys)]
     if include_descendants:
         inv_rows = inventory.join(chosen.select("accession_id"), "accession_id", "left_semi")
-        inv_keys = inv_rows.where(F.col("inventory_id").isNotNull()).select(
+        inv_keys = storage.materialize(inv_rows.where(F.col("inventory_id").isNotNull()).select(
             F.col("inventory_id").cast("bigint").alias("key_value")
-        ).distinct()
+        ).distinct(), "chosen-lots")
         via_rows = viability.join(inv_keys.select(F.col("key_value").cast("int").alias("inventory_id")),
                                   "inventory_id", "left_semi")
-        via_keys = via_rows.where(F.col("inventory_viability_id").isNotNull()).select(
+        via_keys = storage.materialize(via_rows.where(F.col("inventory_viability_id").isNotNull()).select(
             F.col("inventory_viability_id").cast("bigint").alias("key_value")
-        ).distinct()
+        ).distinct(), "chosen-tests")
         parts.append(("get_inventory",
                       inventory.select(F.col("inventory_id").cast("bigint").alias("key_value"), "owned_by"), inv_keys))
         parts.append(("get_viability_test",
