@@ -15,12 +15,12 @@ from __future__ import annotations
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedbank import storage
+from seedbank.operators.balances import Balances
 from seedbank.operators.changes import trial_buckets
 from seedbank.streaming import count_feed
 from seedbank.trials import Trials
@@ -33,28 +33,6 @@ _STEPS = "test_id long, at long, log int, change_id long, op string, x long, y l
 _RESULT = "test_id long, log int, change_id long, rule string, x long, y long, seeds long"
 
 
-class Balances:
-    """Available seeds of a trial's treatments on every day that something can happen."""
-
-    def __init__(self, treatments: list[int], days: list[int]) -> None:
-        self.row = {t: k for k, t in enumerate(treatments)}
-        self.days = np.unique(np.array(days, np.int64))
-        self.available = np.zeros((len(treatments), len(self.days)), np.int64)
-        self.bookings = np.zeros_like(self.available)  # lots and transfers: without any, a treatment has no balance
-        self.overdrawn = np.zeros(len(self.days), np.int64)  # treatments with a negative balance
-
-    def on(self, day: int) -> int:
-        return int(np.searchsorted(self.days, day))
-
-    def book(self, treatment: int, day: int, amount: int, bookings: int = 1) -> None:
-        """Add ``amount`` from ``day`` on."""
-        k = self.row[treatment], slice(self.on(day), None)
-        before = (self.available[k] < 0) & (self.bookings[k] > 0)
-        self.available[k] += amount
-        self.bookings[k] += bookings
-        self.overdrawn[k[1]] += ((self.available[k] < 0) & (self.bookings[k] > 0)).astype(np.int64) - before
-
-
 class TrialState:
     """One trial's treatments, seed lots and transfers, and the balances that follow from them.
 
@@ -66,16 +44,15 @@ class TrialState:
         of_kind = {kind: [r[5:8] for r in rows if r[4] == kind] for kind in ("treatment", "control", "lot", "edge", "count")}
         self.controls = {t for t, _, _ in of_kind["control"]}
         self.start = {t: day for kind in ("treatment", "control") for t, day, _ in of_kind[kind]}
-        self.balances = Balances(list(self.start), [*self.start.values(), *(day for _, day, _ in of_kind["count"]), *days])
-        self.lots: dict[tuple[int, int], int] = {}
-        self.edges: dict[tuple[int, int], int] = {}
+        self.lots = {(lot, treatment): seeds for lot, treatment, seeds in of_kind["lot"]}
+        self.edges = {(source, target): seeds for source, target, seeds in of_kind["edge"]}
         self.counted: set[tuple[int, int]] = set()
-        for lot, treatment, seeds in of_kind["lot"]:
-            self._set_lot((lot, treatment), seeds)
-        for source, target, seeds in of_kind["edge"]:
-            self._set_edge((source, target), seeds)
-        for treatment, day, germinated in of_kind["count"]:
-            self.balances.book(treatment, day, -germinated, 0)
+        booked = [(treatment, self.start[treatment], seeds, 1) for (_, treatment), seeds in self.lots.items()]
+        for (source, target), seeds in self.edges.items():
+            booked.append((target, self.start[target], seeds, 1))
+            booked.append((source, max(self.start[source], self.start[target]), -seeds, 1))
+        booked += [(treatment, day, -germinated, 0) for treatment, day, germinated in of_kind["count"]]
+        self.balances = Balances(self.start, [*self.start.values(), *(day for _, day, _ in of_kind["count"]), *days], booked)
 
     def _set_lot(self, key: tuple[int, int], seeds: int | None) -> int | None:
         """Put so many seeds, or with None no row, at ``key``; returns what was there."""
@@ -149,12 +126,8 @@ class TrialState:
     def count(self, treatment: int, day: int, germinated: int) -> str | None:
         if (treatment, day) in self.counted:
             return "duplicate_key"
-        b, row, k = self.balances, self.balances.row[treatment], self.balances.on(day)
-        now = b.available[row, k] - (germinated if self.start[treatment] <= day else 0)
-        before = b.available[row, k] < 0 and b.bookings[row, k] > 0
-        if b.overdrawn[k] - before + (now < 0 and b.bookings[row, k] > 0) > 0:
+        if not self.balances.count(treatment, self.start[treatment], day, germinated):
             return "overcount"
-        b.book(treatment, max(day, self.start[treatment]), -germinated, 0)
         self.counted.add((treatment, day))
         return None
 
@@ -231,7 +204,8 @@ def replay_changes(t: Trials, inventory_requests: DataFrame, transfer_requests:
     # Requests can raise balances, so a submission is compared with those since the last request only.
     times = requests.groupBy("test_id").agg(F.collect_list("at").alias("times"))
     since = F.coalesce(F.size(F.filter("times", lambda x: x <= F.col("received_at"))), F.lit(0)).alias("since")
-    chances = count_feed.first_chances(open_.join(times, "test_id", "left").select(*open_.columns, since), ["received_at", "feed_id"], ["since"])
+    runs = open_.join(times, "test_id", "left").select(*open_.columns, since)
+    chances = runs.withColumn("_chance", count_feed.first_chance(["received_at", "feed_id"], ("since",))).where("_chance")
     counts = _step(chances, test_id="test_id", at="received_at", log=2, change_id="feed_id", op="'count'", x="treatment_id", y="count_day", seeds="germinated")
 
     changes = storage.materialize(requests.unionByName(counts), "changes")
@@ -239,7 +213,9 @@ def replay_changes(t: Trials, inventory_requests: DataFrame, transfer_requests:
     steps, _ = trial_buckets(state.unionByName(changes), "test_id")
     replayed = storage.materialize(steps.groupBy("_bucket").applyInArrow(_replay, _RESULT), "replayed")
 
-    admitted = replayed.where("log = 2 and rule is null").select(F.col("change_id").alias("feed_id"))
+    admitted = replayed.where("log = 2 and rule is null").select(
+        F.col("change_id").alias("feed_id"), F.col("x").alias("treatment_id"), F.col("y").cast("int").alias("count_day")
+    )
     resolved = storage.materialize(count_feed.resolve(staged, admitted, ["received_at", "feed_id"]), "judged_counts")
     name = F.element_at(F.array(*map(F.lit, _LOGS)), F.col("log") + 1)
     outcomes = replayed.where("log < 2 and change_id is not null").select(

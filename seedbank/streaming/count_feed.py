@@ -20,7 +20,7 @@ least as many seeds is refused too; per key, only submissions that lower the
 smallest seed count seen so far can be the first admitted (the candidates).
 And the first admitted submission of a key settles every later one. So the
 in-order replay runs per test over candidates only: at most one per key and
-distinct value, however often a count is re-sent. The replay is a pandas
+distinct value, however often a count is re-sent. The replay is a Python
 function over the test's balance per treatment and day; everything else stays
 in Spark.
 
@@ -34,13 +34,18 @@ in an earlier batch is skipped.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedbank import storage
 from seedbank.operators import ledger
+from seedbank.operators.balances import Balances
 from seedbank.operators.changes import trial_buckets
 from seedbank.trials import Trials
 
@@ -54,83 +59,57 @@ DELIVERY_SCHEMA = "file_id long, feed_id long, arrived_at timestamp"
 ADMITTED = "admitted"
 IGNORED = "ignored"
 
-_DECISION_SCHEMA = "feed_id long, admitted boolean"
+_ADMITTED_SCHEMA = "feed_id long, treatment_id long, count_day int"
+
+
+def _rows(table: pa.Table, columns: list[str]) -> Iterable[tuple]:
+    return zip(*(table.column(c).to_pylist() for c in columns), strict=True)
 
 
 def _replayer(order: list[str]):
-    """The per-test replay in this ``order``, built here so that it is shipped to workers by value."""
-
-    def replay(candidates, base):
-        import numpy as np
-        import pandas as pd
-
-        if candidates.empty:
-            return pd.DataFrame({"feed_id": pd.Series([], dtype="int64"), "admitted": pd.Series([], dtype="bool")})
-        cand = candidates.sort_values(order)
-        tids = pd.unique(pd.concat([base["tid"], cand["treatment_id"]]).astype("int64"))
-        row = {t: i for i, t in enumerate(tids)}
-        eff = np.maximum(cand["start_day"].to_numpy(), cand["count_day"].to_numpy())
-        days = np.unique(np.concatenate([base["day"].to_numpy(), cand["count_day"].to_numpy(), eff]).astype("int64"))
-        col = {d: i for i, d in enumerate(days)}
-        avail = np.zeros((len(tids), len(days)), dtype="int64")
-        rows = np.zeros((len(tids), len(days)), dtype="int64")
-        for b in base.itertuples():
-            i, k = row[int(b.tid)], col[int(b.day)]
-            avail[i, k] += int(b.flow) - int(b.germ)
-            rows[i, k] += int(b.flow_rows)
-        avail = np.cumsum(avail, axis=1)
-        started = np.cumsum(rows, axis=1) > 0
-        held: set[tuple[int, int]] = set()
+    """Admits the candidates of a bucket of tests one after the other in this ``order``; returns those admitted."""
+
+    def replay(candidates: pa.Table, base: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by([(c, "ascending") for c in ("test_id", *order)])
+        booked = _rows(base.sort_by("base_test"), ["base_test", "tid", "day", "amount", "flow_rows"])
+        booked = {test: [r[1:] for r in own] for test, own in groupby(booked, itemgetter(0))}
+        columns = ["test_id", "feed_id", "treatment_id", "start_day", "count_day", "germinated"]
         out = []
-        for c, e in zip(cand.itertuples(), eff):
-            key = (int(c.treatment_id), int(c.count_day))
-            if key in held:
-                out.append((int(c.feed_id), False))
-                continue
-            i, k, g = row[key[0]], col[key[1]], int(c.germinated)
-            on_day = avail[:, k].copy()
-            if int(c.start_day) <= key[1]:
-                on_day[i] -= g
-            if np.any(started[:, k] & (on_day < 0)):
-                out.append((int(c.feed_id), False))
-                continue
-            avail[i, col[int(e)]:] -= g
-            held.add(key)
-            out.append((int(c.feed_id), True))
-        return pd.DataFrame(out, columns=["feed_id", "admitted"])
-
-    def replay_bucket(candidates, base):
-        import pandas as pd
-
-        by_test = {test: group for test, group in base.groupby("base_test", sort=False)}
-        parts = [
-            replay(group, by_test.get(test, base.iloc[0:0]))
-            for test, group in candidates.groupby("test_id", sort=False)
-        ]
-        if not parts:
-            return pd.DataFrame({"feed_id": pd.Series([], dtype="int64"), "admitted": pd.Series([], dtype="bool")})
-        return pd.concat(parts, ignore_index=True)
-
-    return replay_bucket
+        for test, own in groupby(_rows(candidates, columns), itemgetter(0)):
+            own, before = list(own), booked.get(test, [])
+            days = {r[1] for r in before} | {d for r in own for d in (r[4], max(r[3], r[4]))}
+            balances = Balances({r[0] for r in before} | {r[2] for r in own}, days, before)
+            held = set()
+            for _, feed_id, treatment, start, day, germinated in own:
+                if (treatment, day) not in held and balances.count(treatment, start, day, germinated):
+                    held.add((treatment, day))
+                    out.append((feed_id, treatment, day))
+        feed_ids, treatments, days = zip(*out, strict=True) if out else ([], [], [])
+        return pa.table({
+            "feed_id": pa.array(feed_ids, pa.int64()), "treatment_id": pa.array(treatments, pa.int64()), "count_day": pa.array(days, pa.int32())
+        })
+
+    return replay
 
 
 def _balance_events(t: Trials) -> DataFrame:
-    """Per treatment and effective day: net flow, flow bookings and germinated, with the test."""
+    """Per treatment and effective day: seeds gained less those lost or germinated, and flow bookings, with the test."""
     return ledger.ledger(t).groupBy("test_id", F.col("id").alias("tid"), F.col("effective_day").alias("day")).agg(
-        F.coalesce(F.sum(F.when(F.col("kind").isin(ledger.STOCKED, ledger.MOVED_IN), F.col("amount"))
-                         .when(F.col("kind") == ledger.MOVED_OUT, -F.col("amount"))), F.lit(0)).alias("flow"),
+        F.coalesce(F.sum(F.when(F.col("kind").isin(ledger.STOCKED, ledger.MOVED_IN), F.col("amount")).otherwise(-F.col("amount"))), F.lit(0)).alias("amount"),
         F.count(F.when(F.col("kind").isin(*ledger.FLOW_KINDS), 1)).alias("flow_rows"),
-        F.coalesce(F.sum(F.when(F.col("kind") == ledger.GERMINATED, F.col("amount"))), F.lit(0)).alias("germ"),
     )
 
 
 def settle(t: Trials, submissions: DataFrame) -> DataFrame:
-    """Each submission once, with its ``test_id``, ``start_day`` and ``decision``; NULL where only a replay can tell."""
-    treatments = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day")
-    known = submissions.dropDuplicates(["feed_id"]).join(treatments, "treatment_id", "left")
+    """Each submission once, with its ``test_id``, ``start_day`` and ``decision``; NULL where only a replay can tell.
+
+    Copies of a submission are equal, so they are found among those of their treatment, where the join has put them.
+    """
+    treatments = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day").hint("merge")
+    known = submissions.join(treatments, "treatment_id", "left").dropDuplicates(["treatment_id", "feed_id"])
     valid_value = F.col("germinated").isNotNull() & (F.col("germinated") >= 0) & F.col("discarded").isNotNull()
     stored = t.counts.select("treatment_id", "count_day", F.col("germinated").alias("_g"), F.col("discarded").alias("_d"))
-    return known.join(stored, ["treatment_id", "count_day"], "left").withColumn(
+    return known.join(stored.hint("merge"), ["treatment_id", "count_day"], "left").withColumn(
         "decision",
         F.when(F.col("test_id").isNull(), F.lit("unknown_treatment"))
         .when(~valid_value, F.lit("invalid_value"))
@@ -140,32 +119,30 @@ def settle(t: Trials, submissions: DataFrame) -> DataFrame:
     ).drop("_g", "_d")
 
 
-def first_chances(open_: DataFrame, order: list[str], within: list[str] | None = None) -> DataFrame:
-    """The submissions that can be the first admitted of their key: those with fewer seeds than all before them.
+def first_chance(order: list[str], within: tuple[str, ...] = ()) -> Column:
+    """Whether a submission left open can be the first admitted of its key: it has fewer seeds than all before it.
 
     ``within`` names columns whose values part the submissions of a key into runs compared on their own.
     """
-    key = ["treatment_id", "count_day", *(within or [])]
-    firsts = open_.groupBy("test_id", "start_day", *key, "germinated").agg(F.min(F.struct(*order)).alias("first"))
-    earlier = Window.partitionBy(*key).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    return firsts.withColumn("_lowest_before", F.min("germinated").over(earlier)).where(
-        F.col("_lowest_before").isNull() | (F.col("germinated") < F.col("_lowest_before"))
-    ).select("test_id", "treatment_id", "start_day", "count_day", "germinated", *(F.col(f"first.{c}").alias(c) for c in order))
+    seeds = F.when(F.col("decision").isNull(), F.col("germinated"))
+    earlier = Window.partitionBy("treatment_id", "count_day", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = F.min(seeds).over(earlier)
+    return F.col("decision").isNull() & (lowest.isNull() | (seeds < lowest))
 
 
 def resolve(staged: DataFrame, admitted: DataFrame, order: list[str]) -> DataFrame:
-    """Decide the submissions that ``settle`` left open from the ``feed_id`` of those admitted in the replay."""
+    """Decide the submissions that ``settle`` left open from those admitted in the replay (feed_id and count key)."""
     open_ = staged.where(F.col("decision").isNull())
+    key = ["treatment_id", "count_day"]
     arrived = F.struct(*order)
-    first = open_.join(admitted, "feed_id", "left_semi").select(
-        "treatment_id", "count_day", F.col("germinated").alias("_ga"), F.col("discarded").alias("_da"),
-        arrived.alias("_ta"), F.col("feed_id").alias("_fa"),
-    )
-    resolved = open_.join(first, ["treatment_id", "count_day"], "left").withColumn(
+    # The submissions of a key meet in the join, so the admitted one's values are read from its own row there.
+    met = open_.join(admitted.select(*key, F.col("feed_id").alias("_fa")).hint("merge"), key, "left")
+    own = F.when(F.col("feed_id") == F.col("_fa"), F.struct("germinated", "discarded", arrived.alias("arrived")))
+    resolved = met.withColumn("_own", F.max(own).over(Window.partitionBy(*key))).withColumn(
         "decision",
         F.when(F.col("feed_id") == F.col("_fa"), F.lit(ADMITTED))
-        .when(F.col("_fa").isNotNull() & (arrived > F.col("_ta")),
-              F.when((F.col("germinated") == F.col("_ga")) & (F.col("discarded") == F.col("_da")), F.lit(IGNORED))
+        .when(F.col("_fa").isNotNull() & (arrived > F.col("_own.arrived")),
+              F.when((F.col("germinated") == F.col("_own.germinated")) & (F.col("discarded") == F.col("_own.discarded")), F.lit(IGNORED))
               .otherwise(F.lit("duplicate_key")))
         .otherwise(F.lit("overcount")),
     )
@@ -186,19 +163,20 @@ def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED)
     order = list(order)
     values = ["feed_id", "treatment_id", "count_day", "germinated", "discarded"]
     # Several steps read these rows, so they are joined once; texts such as the observer's name stay behind.
-    staged = storage.materialize(settle(t, submissions.select(*values, *(c for c in order if c not in values))), "settled-counts")
+    # The join has sorted them by key, so the candidates for the replay are marked there too.
+    settled = settle(t, submissions.select(*values, *(c for c in order if c not in values)))
+    staged = storage.materialize(settled.withColumn("_chance", first_chance(order)), "settled-counts")
+    chances = staged.where("_chance").select("test_id", "treatment_id", "start_day", "count_day", "germinated", *order)
     # Whole tests are bucketed so that one grouped-map call handles many tests.
-    candidates, buckets = trial_buckets(first_chances(staged.where(F.col("decision").isNull()), order), "test_id")
+    candidates, buckets = trial_buckets(chances, "test_id")
     base = (
         _balance_events(t)
         .join(candidates.select("test_id").distinct(), "test_id", "left_semi")
         .withColumnRenamed("test_id", "base_test")
     )
     base = base.withColumn("_bucket", F.pmod(F.xxhash64(F.col("base_test")), F.lit(buckets)))
-    decided = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInPandas(
-        _replayer(order), _DECISION_SCHEMA
-    )
-    return resolve(staged, decided.where("admitted").select("feed_id"), order)
+    admitted = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInArrow(_replayer(order), _ADMITTED_SCHEMA)
+    return resolve(staged, admitted, order)
 
 
 class CountStream:
@@ -230,9 +208,9 @@ class CountStream:
     def _submissions(self, batch: DataFrame) -> DataFrame:
         """The messages of a batch; one that several files list comes with the first of them."""
         if self.feed is None:
-            return batch
+            return batch.drop("observer")
         first = batch.groupBy("feed_id").agg(F.min(F.struct("arrived_at", "file_id")).alias("file"))
-        return self.feed.dropDuplicates(["feed_id"]).join(first.select("feed_id", "file.*"), "feed_id")
+        return self.feed.drop("observer").join(first.select("feed_id", "file.*").hint("merge"), "feed_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         for name in ("counts", "quarantine", "ignored"):
@@ -242,7 +220,7 @@ class CountStream:
         batch = storage.materialize(self._submissions(batch), "count-batch")
         treatments = self.snapshot.treatment.select(F.col("id").alias("treatment_id"), "test_id")
         touched = storage.materialize(
-            treatments.join(batch.select("treatment_id"), "treatment_id", "left_semi").select("test_id").distinct(), "touched-tests"
+            treatments.join(batch.select("treatment_id").distinct(), "treatment_id", "left_semi").select("test_id").distinct(), "touched-tests"
         )
         counts, admitted = self.snapshot.counts, self._table("counts", batch_id)
         if admitted is not None:
@@ -307,4 +285,4 @@ class CountStream:
         return start.join(last, "test_id", "left_anti").unionByName(written.join(last, ["test_id", "batch_id"], "left_semi").select(*start.columns))
 
 
-__all__ = ["CountStream", "first_chances", "judge", "resolve", "settle"]
+__all__ = ["CountStream", "first_chance", "judge", "resolve", "settle"]
