@@ -48,9 +48,12 @@ def _extract_key(fields: DataFrame, source_dir: str) -> str:
     return f"{source_dir}#{hashlib.sha1(repr(declared).encode()).hexdigest()}"
 
 
-def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
+def extract_dataviews(spark: SparkSession, source_dir: str, dataview: str | None = None) -> list[str]:
     """Parse the saved responses that no earlier extract holds; returns the paths of all extracts.
 
+    With ``dataview``, a folder without extracts gets those of this dataview alone; they are kept
+    apart from extracts of all dataviews, which take their place once there are any.
+
     An extract has the text, typed and set-aside rows of each dataview, and the responses they
     came from. A folder that gets new responses gets one more extract; changed declarations of
     the columns start afresh. Dataviews are independent, so they are parsed concurrently; one
@@ -61,6 +64,11 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
     responses, fields = _inputs(spark, source_dir)
     key = _extract_key(fields, source_dir)
     earlier = storage.versions(spark, EXTRACT, key)
+    alone = dataview is not None and not earlier
+    if alone:
+        responses = responses.where(F.col("dataview") == dataview)
+        key = f"{key}#{dataview}"
+        earlier = storage.versions(spark, EXTRACT, key)
     if earlier:
         parsed = spark.read.parquet(*[f"{path}/responses" for path in earlier])
         responses = responses.join(parsed, ["response_id", "fetched_at"], "left_anti")
@@ -69,7 +77,7 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
     # A response is one large text value and parsing it is the costly step, so
     # responses are spread over tasks by id before they are parsed.
     responses = responses.repartition(2 * spark.sparkContext.defaultParallelism, "response_id")
-    names = [r.dataview for r in fields.select("dataview").distinct().collect()]
+    names = [dataview] if alone else [r.dataview for r in fields.select("dataview").distinct().collect()]
     version, path = storage.new_version_path(spark, EXTRACT, key)
     # A response can be replaced under its id, so rows keep the time it was fetched.
     fetched = responses.select("response_id", "fetched_at")
@@ -93,10 +101,11 @@ def extract_dataviews(spark: SparkSession, source_dir: str) -> list[str]:
 class Extracts:
     """The parsed responses of a folder, as one job sees them: it looks for new ones once."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, dataview: str | None = None):
+        """With ``dataview``, only its rows may be asked for."""
         self.spark = spark
         self.responses, self.fields = _inputs(spark, source_dir)
-        self.paths = extract_dataviews(spark, source_dir)
+        self.paths = extract_dataviews(spark, source_dir, dataview)
 
     def only(self, path: str) -> Extracts:
         """One extract alone, with all the responses that were parsed for it."""
@@ -156,7 +165,7 @@ def typed_ingest_rejects(spark: SparkSession, source_dir: str, dataview: str = I
 
 
 def apply_key_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Extracts(spark, source_dir).keyed_text(ACCESSION).select("response_id", "row_order", "accession_id", "provisional")
+    return Extracts(spark, source_dir, ACCESSION).keyed_text(ACCESSION).select("response_id", "row_order", "accession_id", "provisional")
 
 
 def _staging(spark: SparkSession) -> dv.StagingArea:

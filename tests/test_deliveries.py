@@ -48,6 +48,18 @@ def test_replaced_responses_count_once(spark, tmp_path):
     assert min(before) > 0 and [job(spark, folder).count() for job in jobs] == before
 
 
+def test_keys_are_given_without_parsing_other_dataviews(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path / "delivery")
+    for name in ("field", "response"):
+        spark.read.parquet(f"{source}/dataview_{name}.parquet").write.parquet(f"{folder}/dataview_{name}.parquet")
+    alone = {tuple(r) for r in dataview_jobs.apply_key_metadata(spark, folder).collect()}
+    (path,) = dataview_jobs.extract_dataviews(spark, folder, dataview_jobs.ACCESSION)
+    assert {r.dataview for r in spark.read.parquet(f"{folder}/dataview_response.parquet").join(
+        spark.read.parquet(f"{path}/responses"), "response_id").select("dataview").collect()} == {dataview_jobs.ACCESSION}
+    dataview_jobs.typed_ingest(spark, folder)
+    assert {tuple(r) for r in dataview_jobs.apply_key_metadata(spark, folder).collect()} == alone != set()
+
+
 def test_staging_twice_doubles_every_row(spark, tmp_path):
     area = str(tmp_path / "area")
     once = dataview_jobs.stage_append(spark, data_dir("sf0.001"), area).count()
