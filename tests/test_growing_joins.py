@@ -34,3 +34,8 @@ def test_counts_are_judged_on_balances_booked_at_once():
     assert not at_once.count(2, 5, 7, 4)
     assert at_once.count(2, 5, 7, 3)
     assert at_once.available.tolist() == [[10, 6, 6], [0, 4, 0]]
+
+
+def test_final_balances_need_no_join(spark):
+    for status in (ledger.seed_status(branching(spark)), ledger.seed_status_compat(branching(spark))):
+        assert "Join" not in plan(status)
