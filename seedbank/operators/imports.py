@@ -18,7 +18,7 @@ IMPORT_RULES = ("V8", "V10", "V9", "V11")
 
 def failing_tests(t: Trials) -> DataFrame:
     """The first import rule that each test breaks: test_id, first_rule; tests that break none are absent."""
-    start = t.treatment.select("id", "start_day", "control")
+    start = t.treatment.select("id", "start_day", "control").hint("merge")
     ends = t.transfer.join(start.toDF("source_id", "_source_day", "_source_control"), "source_id").join(
         start.toDF("target_id", "_target_day", "_target_control"), "target_id"
     )
@@ -44,16 +44,17 @@ def import_trials(t: Trials, delivered: Trials, top_test: int, top_treatment: in
     imported test and treatment (kind, delivered_id, new_id), and all trials after the import.
     """
     spark = t.test.sparkSession
-    failing = storage.materialize(failing_tests(delivered), "import-rules")
+    # New ids and failed rules grow with the delivery, so joins with them sort both sides and nothing is broadcast.
+    failing = storage.materialize(failing_tests(delivered), "import-rules").hint("merge")
     admitted = delivered.test.select(F.col("id").alias("delivered_id")).join(
         failing.select(F.col("test_id").alias("delivered_id")), "delivered_id", "left_anti"
     )
-    tests = storage.materialize(assign_identity(spark, top_test, admitted, ["delivered_id"], "new_id"), "import-tests")
+    tests = storage.materialize(assign_identity(spark, top_test, admitted, ["delivered_id"], "new_id"), "import-tests").hint("merge")
     known = tests.select(F.col("delivered_id").alias("test_id"))
     arriving = delivered.treatment.join(known, "test_id", "left_semi").select(F.col("id").alias("delivered_id"), "test_id")
     treatments = storage.materialize(
         assign_identity(spark, top_treatment, arriving, ["test_id", "delivered_id"], "new_id"), "import-treatments"
-    )
+    ).hint("merge")
 
     def renumbered(rows: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
         """The rows of imported trials, with new ids in these columns."""
@@ -62,7 +63,7 @@ def import_trials(t: Trials, delivered: Trials, top_test: int, top_treatment: in
         return rows
 
     def extended(names: DataFrame, arriving_names: DataFrame, column: str) -> DataFrame:
-        used = delivered.treatment.join(known, "test_id", "left_semi").select(F.col(column).alias("name"))
+        used = delivered.treatment.join(known, "test_id", "left_semi").select(F.col(column).alias("name")).distinct()
         return names.unionByName(arriving_names.join(used, "name", "left_semi").join(names, "name", "left_anti"))
 
     after = Trials(
@@ -78,11 +79,11 @@ def import_trials(t: Trials, delivered: Trials, top_test: int, top_treatment: in
     # Rows are counted per treatment first, so that the large tables meet one row each.
     sizes = delivered.treatment.select("test_id", F.col("id").alias("treatment_id"))
     for name, rows in (("inventory_rows", delivered.inventory), ("counts", delivered.counts)):
-        sizes = sizes.join(rows.groupBy("treatment_id").agg(F.count(F.lit(1)).alias(name)), "treatment_id", "left")
+        sizes = sizes.join(rows.groupBy("treatment_id").agg(F.count(F.lit(1)).alias(name)).hint("merge"), "treatment_id", "left")
     sizes = sizes.groupBy("test_id").agg(
         F.count(F.lit(1)).alias("treatments"), F.sum("inventory_rows").alias("inventory_rows"), F.sum("counts").alias("counts")
-    )
-    transfers = delivered.transfer.groupBy("test_id").agg(F.count(F.lit(1)).alias("transfers"))
+    ).hint("merge")
+    transfers = delivered.transfer.groupBy("test_id").agg(F.count(F.lit(1)).alias("transfers")).hint("merge")
     decisions = (
         delivered.test.select(F.col("id").alias("test_id"))
         .join(tests.select(F.col("delivered_id").alias("test_id"), F.col("new_id").alias("new_test_id")), "test_id", "left")

@@ -36,6 +36,12 @@ def test_counts_are_judged_on_balances_booked_at_once():
     assert at_once.available.tolist() == [[10, 6, 6], [0, 4, 0]]
 
 
+def test_treatments_are_not_broadcast(spark):
+    t = branching(spark)
+    for df in (ledger.ledger(t), ledger.seed_status_timeline(t), audits.audit_overcount(t), failing_tests(t).select("test_id")):
+        assert "BroadcastHashJoin" not in plan(df)
+
+
 def test_final_balances_need_no_join(spark):
     for status in (ledger.seed_status(branching(spark)), ledger.seed_status_compat(branching(spark))):
         assert "Join" not in plan(status)
