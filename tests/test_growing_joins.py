@@ -45,3 +45,11 @@ def test_treatments_are_not_broadcast(spark):
 def test_final_balances_need_no_join(spark):
     for status in (ledger.seed_status(branching(spark)), ledger.seed_status_compat(branching(spark))):
         assert "Join" not in plan(status)
+
+
+def test_differences_are_found_without_nested_rows(spark):
+    old = branching(spark)
+    new = old.with_tables(counts=old.counts.withColumn("discarded", F.col("discarded") + 1))
+    found = diff_trials(old, new, ["germ_count"])
+    assert "struct" not in plan(found)
+    assert {r.change for r in found.collect()} == {"changed"} and found.count() == old.counts.count()
