@@ -47,6 +47,11 @@ def test_final_balances_need_no_join(spark):
         assert "Join" not in plan(status)
 
 
+def test_balances_are_summed_in_one_table(spark):
+    for status in (ledger.seed_status(branching(spark)), ledger.seed_status_compat(branching(spark))):
+        assert plan(status).count("Exchange") == 1
+
+
 def test_differences_are_found_without_nested_rows(spark):
     old = branching(spark)
     new = old.with_tables(counts=old.counts.withColumn("discarded", F.col("discarded") + 1))
