@@ -8,7 +8,9 @@ from seedbank.operators import audits, ledger
 from seedbank.operators.balances import Balances
 from seedbank.operators.difference import diff_trials
 from seedbank.operators.imports import failing_tests
+from seedbank.plans.snapshot import classify
 from seedbank.streaming.count_feed import FEED_SCHEMA, settle
+from seedbank.trials import COUNT
 from trialdata import branching
 
 
@@ -52,6 +54,13 @@ def test_balances_are_summed_in_one_table(spark):
         assert plan(status).count("Exchange") == 1
 
 
+def test_loaded_rows_are_not_held_in_a_table(spark):
+    counts = branching(spark).counts
+    loaded = classify(counts.unionByName(counts), COUNT, [])
+    assert "HashAggregate" not in plan(loaded) and plan(loaded).count("Exchange") == 1
+    assert {(r.copies, r.outcome) for r in loaded.collect()} == {(2, "kept")}
+
+
 def test_differences_are_found_without_nested_rows(spark):
     old = branching(spark)
     new = old.with_tables(counts=old.counts.withColumn("discarded", F.col("discarded") + 1))
