@@ -16,7 +16,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedbank import storage
@@ -30,7 +30,8 @@ _LOGS = (INVENTORY_LOG, TRANSFER_LOG, COUNT_LOG)  # also their order at equal ti
 
 # One row for each change to replay; what is there before has a ``log`` of -1 and comes first.
 _STEPS = "test_id long, at long, log int, change_id long, op string, x long, y long, seeds long, new_x long, new_y long"
-_RESULT = "test_id long, log int, change_id long, rule string, x long, y long, seeds long"
+# A count has its discarded seeds in ``new_x``, and in ``new_y`` whether others of its key follow.
+_RESULT = "test_id long, log int, change_id long, rule string, x long, y long, seeds long, at long, new_x long, new_y long"
 
 
 class TrialState:
@@ -46,7 +47,7 @@ class TrialState:
         self.start = {t: day for kind in ("treatment", "control") for t, day, _ in of_kind[kind]}
         self.lots = {(lot, treatment): seeds for lot, treatment, seeds in of_kind["lot"]}
         self.edges = {(source, target): seeds for source, target, seeds in of_kind["edge"]}
-        self.counted: set[tuple[int, int]] = set()
+        self.counted: dict[tuple[int, int], tuple[int, int]] = {}
         booked = [(treatment, self.start[treatment], seeds, 1) for (_, treatment), seeds in self.lots.items()]
         for (source, target), seeds in self.edges.items():
             booked.append((target, self.start[target], seeds, 1))
@@ -123,19 +124,20 @@ class TrialState:
             return "V10"
         return None
 
-    def count(self, treatment: int, day: int, germinated: int) -> str | None:
-        if (treatment, day) in self.counted:
-            return "duplicate_key"
+    def count(self, treatment: int, day: int, germinated: int, discarded: int) -> str | None:
+        there = self.counted.get((treatment, day))
+        if there is not None:
+            return count_feed.IGNORED if there == (germinated, discarded) else "duplicate_key"
         if not self.balances.count(treatment, self.start[treatment], day, germinated):
             return "overcount"
-        self.counted.add((treatment, day))
+        self.counted[treatment, day] = (germinated, discarded)
         return None
 
 
 def _replay(table: pa.Table) -> pa.Table:
     """Replays all trials of a bucket: one row for each change, and one for each lot and edge it may have altered."""
     table = table.sort_by([(c, "ascending") for c in ("test_id", "at", "log", "change_id")])
-    rows = zip(*(table.column(c.split()[0]).to_pylist() for c in _STEPS.split(", ")), strict=True)
+    rows = count_feed.rows(table, [c.split()[0] for c in _STEPS.split(", ")])
     out: list[tuple] = []
     for test, own in groupby(rows, itemgetter(0)):
         own = list(own)
@@ -144,9 +146,9 @@ def _replay(table: pa.Table) -> pa.Table:
         days = [d for r in changes if r[2] == 2 for d in (r[6], max(r[6], starts[r[5]]))]
         trial = TrialState([r for r in own if r[2] < 0], days)
         touched = set()
-        for _, _, log, change_id, op, x, y, seeds, new_x, new_y in changes:
+        for _, at, log, change_id, op, x, y, seeds, new_x, new_y in changes:
             if log == 2:
-                rule = trial.count(x, y, seeds)
+                rule = trial.count(x, y, seeds, new_x)
             elif log == 1:
                 moved = (x if new_x is None else new_x, y if new_y is None else new_y)
                 rule = trial.transfer(op, (x, y), seeds, moved)
@@ -154,8 +156,8 @@ def _replay(table: pa.Table) -> pa.Table:
             else:
                 rule = trial.lot(op, (x, y), seeds)
                 touched |= {(log, x, y)} if rule is None else set()
-            out.append((test, log, change_id, rule, x, y, seeds))
-        out += [(test, log, None, None, x, y, (trial.edges if log else trial.lots).get((x, y))) for log, x, y in sorted(touched)]
+            out.append((test, log, change_id, rule, x, y, seeds, at, new_x, new_y))
+        out += [(test, log, None, None, x, y, (trial.edges if log else trial.lots).get((x, y)), None, None, None) for log, x, y in sorted(touched)]
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
     fields = [f.split() for f in _RESULT.split(", ")]
     columns = list(zip(*out, strict=True)) or [[]] * len(fields)
@@ -199,24 +201,27 @@ def replay_changes(t: Trials, inventory_requests: DataFrame, transfer_requests:
         change_id="request_id", op="op", x="source_id", y="target_id", seeds="seed_number", new_x="new_source_id", new_y="new_target_id",
     )
     requests = storage.materialize(lots.unionByName(edges), "requests")
-    staged = storage.materialize(count_feed.settle(t, feed.withColumn("received_at", F.unix_micros("received_at"))), "submissions")
-    open_ = staged.where("decision is null")
     # Requests can raise balances, so a submission is compared with those since the last request only.
     times = requests.groupBy("test_id").agg(F.collect_list("at").alias("times"))
-    since = F.coalesce(F.size(F.filter("times", lambda x: x <= F.col("received_at"))), F.lit(0)).alias("since")
-    runs = open_.join(times, "test_id", "left").select(*open_.columns, since)
-    chances = runs.withColumn("_chance", count_feed.first_chance(["received_at", "feed_id"], ("since",))).where("_chance")
-    counts = _step(chances, test_id="test_id", at="received_at", log=2, change_id="feed_id", op="'count'", x="treatment_id", y="count_day", seeds="germinated")
+    submissions = feed.drop("observer").withColumn("received_at", F.unix_micros("received_at"))
+    staged = storage.materialize(count_feed.settle(t, submissions, times=times), "submissions")
+    counts = _step(
+        staged.where("candidate"), test_id="test_id", at="received_at", log=2, change_id="feed_id", op="'count'",
+        x="treatment_id", y="count_day", seeds="germinated", new_x="discarded", new_y="int(followed)",
+    )
 
-    changes = storage.materialize(requests.unionByName(counts), "changes")
+    changes = requests.unionByName(counts)
     state = _state(t).join(changes.select("test_id").distinct(), "test_id", "left_semi")
-    steps, _ = trial_buckets(state.unionByName(changes), "test_id")
+    rows = sum(df.count() for df in (changes, t.treatment, t.inventory, t.transfer, t.counts))
+    steps, _ = trial_buckets(state.unionByName(changes), "test_id", rows=rows)
     replayed = storage.materialize(steps.groupBy("_bucket").applyInArrow(_replay, _RESULT), "replayed")
 
-    admitted = replayed.where("log = 2 and rule is null").select(
-        F.col("change_id").alias("feed_id"), F.col("x").alias("treatment_id"), F.col("y").cast("int").alias("count_day")
+    judged = replayed.where("log = 2").select(
+        F.col("change_id").alias("feed_id"), F.col("x").alias("treatment_id"), F.col("y").cast("int").alias("count_day"),
+        F.col("seeds").cast("int").alias("germinated"), F.col("new_x").cast("int").alias("discarded"), F.col("at").alias("received_at"),
+        (F.col("new_y") == 1).alias("followed"), F.coalesce("rule", F.lit(count_feed.ADMITTED)).alias("decision"),
     )
-    resolved = storage.materialize(count_feed.resolve(staged, admitted, ["received_at", "feed_id"]), "judged_counts")
+    resolved = count_feed.resolve(staged, judged, count_feed.RECEIVED)
     name = F.element_at(F.array(*map(F.lit, _LOGS)), F.col("log") + 1)
     outcomes = replayed.where("log < 2 and change_id is not null").select(
         name.alias("log"), "change_id", F.when(F.col("rule").isNull(), "admitted").otherwise("rejected").alias("outcome"), "rule"

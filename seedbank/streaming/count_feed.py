@@ -22,7 +22,7 @@ And the first admitted submission of a key settles every later one. So the
 in-order replay runs per test over candidates only: at most one per key and
 distinct value, however often a count is re-sent. The replay is a Python
 function over the test's balance per treatment and day; everything else stays
-in Spark.
+in Spark. Submissions that are no candidates follow from the one admitted before them.
 
 Each micro-batch is processed by ``foreachBatch``, which reads the trials that the
 batch touches. Admitted counts, rejected submissions and ignored ones are three
@@ -40,7 +40,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedbank import storage
@@ -59,35 +59,46 @@ DELIVERY_SCHEMA = "file_id long, feed_id long, arrived_at timestamp"
 ADMITTED = "admitted"
 IGNORED = "ignored"
 
-_ADMITTED_SCHEMA = "feed_id long, treatment_id long, count_day int"
+_VALUES = ["feed_id", "treatment_id", "count_day", "germinated", "discarded"]
 
 
-def _rows(table: pa.Table, columns: list[str]) -> Iterable[tuple]:
-    return zip(*(table.column(c).to_pylist() for c in columns), strict=True)
+def _values(column: pa.ChunkedArray) -> list:
+    """A column as a list, by way of numpy: many times faster than value by value."""
+    if not (column.null_count and pa.types.is_integer(column.type)):
+        return column.to_numpy().tolist()
+    values = column.fill_null(0).to_numpy().astype(object)
+    values[column.is_null().to_numpy()] = None
+    return values.tolist()
 
 
-def _replayer(order: list[str]):
-    """Admits the candidates of a bucket of tests one after the other in this ``order``; returns those admitted."""
+def rows(table: pa.Table, columns: list[str]) -> Iterable[tuple]:
+    return zip(*(_values(table.column(c)) for c in columns), strict=True)
+
+
+def _replayer(order: list[str], returned: list[str]):
+    """Decides the candidates of a bucket of tests one after the other in this ``order``."""
 
     def replay(candidates: pa.Table, base: pa.Table) -> pa.Table:
         candidates = candidates.sort_by([(c, "ascending") for c in ("test_id", *order)])
-        booked = _rows(base.sort_by("base_test"), ["base_test", "tid", "day", "amount", "flow_rows"])
+        booked = rows(base.sort_by("base_test"), ["base_test", "tid", "day", "amount", "flow_rows"])
         booked = {test: [r[1:] for r in own] for test, own in groupby(booked, itemgetter(0))}
-        columns = ["test_id", "feed_id", "treatment_id", "start_day", "count_day", "germinated"]
+        columns = ["test_id", "treatment_id", "start_day", "count_day", "germinated", "discarded"]
         out = []
-        for test, own in groupby(_rows(candidates, columns), itemgetter(0)):
+        for test, own in groupby(rows(candidates, columns), itemgetter(0)):
             own, before = list(own), booked.get(test, [])
-            days = {r[1] for r in before} | {d for r in own for d in (r[4], max(r[3], r[4]))}
-            balances = Balances({r[0] for r in before} | {r[2] for r in own}, days, before)
-            held = set()
-            for _, feed_id, treatment, start, day, germinated in own:
-                if (treatment, day) not in held and balances.count(treatment, start, day, germinated):
-                    held.add((treatment, day))
-                    out.append((feed_id, treatment, day))
-        feed_ids, treatments, days = zip(*out, strict=True) if out else ([], [], [])
-        return pa.table({
-            "feed_id": pa.array(feed_ids, pa.int64()), "treatment_id": pa.array(treatments, pa.int64()), "count_day": pa.array(days, pa.int32())
-        })
+            days = {r[1] for r in before} | {d for r in own for d in (r[3], max(r[2], r[3]))}
+            balances = Balances({r[0] for r in before} | {r[1] for r in own}, days, before)
+            held: dict[tuple[int, int], tuple[int, int]] = {}
+            for _, treatment, start, day, *values in own:
+                there = held.get((treatment, day))
+                if there is not None:
+                    out.append(IGNORED if there == (*values,) else "duplicate_key")
+                elif balances.count(treatment, start, day, values[0]):
+                    held[treatment, day] = (*values,)
+                    out.append(ADMITTED)
+                else:
+                    out.append("overcount")
+        return candidates.append_column("decision", pa.array(out, pa.string())).select(returned)
 
     return replay
 
@@ -100,58 +111,71 @@ def _balance_events(t: Trials) -> DataFrame:
     )
 
 
-def settle(t: Trials, submissions: DataFrame) -> DataFrame:
+RECEIVED = ("received_at", "feed_id")
+ARRIVED = ("arrived_at", "file_id", "received_at", "feed_id")
+
+
+def settle(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED, times: DataFrame | None = None) -> DataFrame:
     """Each submission once, with its ``test_id``, ``start_day`` and ``decision``; NULL where only a replay can tell.
 
-    Copies of a submission are equal, so they are found among those of their treatment, where the join has put them.
+    ``candidate`` marks those left open that can be the first admitted of their key: they have fewer seeds than
+    all before them. ``followed`` tells whether others of the key come later in this ``order``, whose last
+    column is feed_id. ``times`` lists when (an array, in the unit of received_at) other changes to a test may
+    have raised its balances; then only submissions between two such times are compared.
+
+    Submissions meet their treatment in a join. Stored counts come along as rows, so that all of a count key are
+    neighbours there: nothing is shuffled again to find stored values, copies or candidates.
     """
-    treatments = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day").hint("merge")
-    known = submissions.join(treatments, "treatment_id", "left").dropDuplicates(["treatment_id", "feed_id"])
+    treatments = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day")
+    if times is not None:
+        treatments = treatments.join(times, "test_id", "left")
+    stored = t.counts.select("treatment_id", "count_day", "germinated", "discarded", F.lit(True).alias("_stored"))
+    met = submissions.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True).join(treatments.hint("merge"), "treatment_id", "left")
+    since = []
+    if times is not None:
+        since = ["_since"]  # rises with received_at, so both windows below read the same sorted rows
+        met = met.withColumn("_since", F.coalesce(F.size(F.filter("times", lambda x: x <= F.col("received_at"))), F.lit(0))).drop("times")
+    # Stored counts have no time and no feed_id, so they come first.
+    of_key = Window.partitionBy("treatment_id", "count_day").orderBy(*since, *order)
+    earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
+    of_run = Window.partitionBy("treatment_id", "count_day", *since).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     valid_value = F.col("germinated").isNotNull() & (F.col("germinated") >= 0) & F.col("discarded").isNotNull()
-    stored = t.counts.select("treatment_id", "count_day", F.col("germinated").alias("_g"), F.col("discarded").alias("_d"))
-    return known.join(stored.hint("merge"), ["treatment_id", "count_day"], "left").withColumn(
+    known = met.withColumns({
+        "_g": F.max(F.when(F.col("_stored"), F.col("germinated"))).over(earlier),
+        "_d": F.max(F.when(F.col("_stored"), F.col("discarded"))).over(earlier),
+        "_copy": F.coalesce(F.lag("feed_id").over(of_key) == F.col("feed_id"), F.lit(False)),
+        "followed": F.lead("feed_id").over(of_key).isNotNull(),
+    })
+    seeds = F.when(valid_value & ~F.col("_stored"), F.col("germinated"))
+    return known.withColumn("_lowest", F.min(seeds).over(of_run)).where(~F.col("_stored") & ~F.col("_copy")).withColumn(
         "decision",
         F.when(F.col("test_id").isNull(), F.lit("unknown_treatment"))
         .when(~valid_value, F.lit("invalid_value"))
-        .when(F.col("_g").isNotNull() & (F.col("_g") == F.col("germinated")) & (F.col("_d") == F.col("discarded")),
-              F.lit(IGNORED))
+        .when((F.col("_g") == F.col("germinated")) & (F.col("_d") == F.col("discarded")), F.lit(IGNORED))
         .when(F.col("_g").isNotNull(), F.lit("duplicate_key")),
-    ).drop("_g", "_d")
+    ).withColumn(
+        "candidate", F.col("decision").isNull() & (F.col("_lowest").isNull() | (F.col("germinated") < F.col("_lowest")))
+    ).drop("_g", "_d", "_copy", "_stored", "_lowest", *since)
 
 
-def first_chance(order: list[str], within: tuple[str, ...] = ()) -> Column:
-    """Whether a submission left open can be the first admitted of its key: it has fewer seeds than all before it.
+def resolve(staged: DataFrame, replayed: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """All submissions that ``settle`` staged with their decision, given the ``replayed`` candidates with theirs.
 
-    ``within`` names columns whose values part the submissions of a key into runs compared on their own.
+    An open submission that is no candidate follows from the admitted one of its key, if that came before it.
     """
-    seeds = F.when(F.col("decision").isNull(), F.col("germinated"))
-    earlier = Window.partitionBy("treatment_id", "count_day", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    lowest = F.min(seeds).over(earlier)
-    return F.col("decision").isNull() & (lowest.isNull() | (seeds < lowest))
-
-
-def resolve(staged: DataFrame, admitted: DataFrame, order: list[str]) -> DataFrame:
-    """Decide the submissions that ``settle`` left open from those admitted in the replay (feed_id and count key)."""
-    open_ = staged.where(F.col("decision").isNull())
     key = ["treatment_id", "count_day"]
     arrived = F.struct(*order)
-    # The submissions of a key meet in the join, so the admitted one's values are read from its own row there.
-    met = open_.join(admitted.select(*key, F.col("feed_id").alias("_fa")).hint("merge"), key, "left")
-    own = F.when(F.col("feed_id") == F.col("_fa"), F.struct("germinated", "discarded", arrived.alias("arrived")))
-    resolved = met.withColumn("_own", F.max(own).over(Window.partitionBy(*key))).withColumn(
+    first = replayed.where((F.col("decision") == ADMITTED) & F.col("followed")).select(
+        *key, F.struct("germinated", "discarded", arrived.alias("arrived")).alias("_first")
+    )
+    same = (F.col("germinated") == F.col("_first.germinated")) & (F.col("discarded") == F.col("_first.discarded"))
+    rest = staged.where(F.col("decision").isNull() & ~F.col("candidate")).join(first.hint("merge"), key, "left").withColumn(
         "decision",
-        F.when(F.col("feed_id") == F.col("_fa"), F.lit(ADMITTED))
-        .when(F.col("_fa").isNotNull() & (arrived > F.col("_own.arrived")),
-              F.when((F.col("germinated") == F.col("_own.germinated")) & (F.col("discarded") == F.col("_own.discarded")), F.lit(IGNORED))
-              .otherwise(F.lit("duplicate_key")))
-        .otherwise(F.lit("overcount")),
+        F.when(F.col("_first.arrived") < arrived, F.when(same, F.lit(IGNORED)).otherwise(F.lit("duplicate_key"))).otherwise(F.lit("overcount")),
     )
-    cols = ["feed_id", "treatment_id", "count_day", "germinated", "discarded", "decision", *(c for c in order if c != "feed_id")]
-    return staged.where(F.col("decision").isNotNull()).select(*cols).unionByName(resolved.select(*cols))
-
-
-RECEIVED = ("received_at", "feed_id")
-ARRIVED = ("arrived_at", "file_id", "received_at", "feed_id")
+    cols = [*_VALUES, "decision", *(c for c in order if c != "feed_id")]
+    parts = [staged.where(F.col("decision").isNotNull()), replayed, storage.materialize(rest.select(*cols), "later-counts")]
+    return reduce(DataFrame.unionByName, [part.select(*cols) for part in parts])
 
 
 def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED) -> DataFrame:
@@ -160,23 +184,22 @@ def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED)
     Returns feed_id, treatment_id, count_day, germinated, discarded, decision
     (admitted, ignored or a rejection reason) and the other columns of ``order``.
     """
-    order = list(order)
-    values = ["feed_id", "treatment_id", "count_day", "germinated", "discarded"]
-    # Several steps read these rows, so they are joined once; texts such as the observer's name stay behind.
-    # The join has sorted them by key, so the candidates for the replay are marked there too.
-    settled = settle(t, submissions.select(*values, *(c for c in order if c not in values)))
-    staged = storage.materialize(settled.withColumn("_chance", first_chance(order)), "settled-counts")
-    chances = staged.where("_chance").select("test_id", "treatment_id", "start_day", "count_day", "germinated", *order)
+    extra = [c for c in order if c not in _VALUES]
+    # Texts such as the observer's name stay behind.
+    staged = storage.materialize(settle(t, submissions.select(*_VALUES, *extra), order), "settled-counts")
+    chances = staged.where("candidate").select("test_id", "start_day", *_VALUES, *extra, "followed")
     # Whole tests are bucketed so that one grouped-map call handles many tests.
-    candidates, buckets = trial_buckets(chances, "test_id")
+    candidates, buckets = trial_buckets(chances, "test_id", rows=chances.count())
     base = (
         _balance_events(t)
         .join(candidates.select("test_id").distinct(), "test_id", "left_semi")
         .withColumnRenamed("test_id", "base_test")
     )
     base = base.withColumn("_bucket", F.pmod(F.xxhash64(F.col("base_test")), F.lit(buckets)))
-    admitted = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInArrow(_replayer(order), _ADMITTED_SCHEMA)
-    return resolve(staged, admitted, order)
+    decided = staged.select(*_VALUES, *extra, "followed", "decision")
+    replay = _replayer(list(order), decided.columns)
+    replayed = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInArrow(replay, decided.schema)
+    return resolve(staged, storage.materialize(replayed, "replayed-counts"), order)
 
 
 class CountStream:
@@ -210,14 +233,14 @@ class CountStream:
         if self.feed is None:
             return batch.drop("observer")
         first = batch.groupBy("feed_id").agg(F.min(F.struct("arrived_at", "file_id")).alias("file"))
-        return self.feed.drop("observer").join(first.select("feed_id", "file.*").hint("merge"), "feed_id")
+        return storage.materialize(self.feed.drop("observer").join(first.select("feed_id", "file.*").hint("merge"), "feed_id"), "count-batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         for name in ("counts", "quarantine", "ignored"):
             earlier = self._table(name, batch_id)
             if earlier is not None:
                 batch = batch.join(earlier.select("feed_id"), "feed_id", "left_anti")
-        batch = storage.materialize(self._submissions(batch), "count-batch")
+        batch = self._submissions(batch)
         treatments = self.snapshot.treatment.select(F.col("id").alias("treatment_id"), "test_id")
         touched = storage.materialize(
             treatments.join(batch.select("treatment_id").distinct(), "treatment_id", "left_semi").select("test_id").distinct(), "touched-tests"
@@ -230,7 +253,7 @@ class CountStream:
         state = state.with_tables(**{
             name: storage.materialize(getattr(state, name), f"touched-{name}") for name in ("treatment", "inventory", "transfer", "counts")
         })
-        decided = storage.materialize(judge(state, batch, self.order), "decisions")
+        decided = judge(state, batch, self.order)
         extra = [c for c in self.order if c not in RECEIVED]
         key = ["feed_id", "treatment_id", "count_day"]
         new = self._write(decided.where(F.col("decision") == ADMITTED).select(*key, "germinated", "discarded", *extra), "counts", batch_id)
@@ -285,4 +308,4 @@ class CountStream:
         return start.join(last, "test_id", "left_anti").unionByName(written.join(last, ["test_id", "batch_id"], "left_semi").select(*start.columns))
 
 
-__all__ = ["CountStream", "first_chance", "judge", "resolve", "settle"]
+__all__ = ["CountStream", "judge", "resolve", "rows", "settle"]

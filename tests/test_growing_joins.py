@@ -1,6 +1,7 @@
 """Jobs over tables that grow with the trials neither gather them in the driver nor shuffle rows more than needed."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,12 @@ def test_submissions_are_not_shuffled_to_find_copies(spark):
     assert sorted(r.feed_id for r in settled.collect()) == [1, 2]
 
 
+def test_submissions_meet_stored_counts_where_their_treatment_is(spark):
+    # Submissions made up for the test.
+    sent = spark.createDataFrame([(n, 1, 10, 11, 0, None, dt.datetime(2024, 3, n)) for n in (1, 2)], FEED_SCHEMA)
+    assert not re.search(r"hashpartitioning\([^)]*count_day", plan(settle(branching(spark), sent)))
+
+
 def test_counts_are_judged_on_balances_booked_at_once():
     booked = [(1, 0, 10, 1), (1, 5, -4, 1), (2, 5, 4, 1), (2, 7, -1, 0)]
     at_once, one_by_one = Balances([1, 2], [0, 5, 7], booked), Balances([1, 2], [0, 5, 7])
