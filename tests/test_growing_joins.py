@@ -33,6 +33,15 @@ def test_submissions_meet_stored_counts_where_their_treatment_is(spark):
     assert not re.search(r"hashpartitioning\([^)]*count_day", plan(settle(branching(spark), sent)))
 
 
+def test_other_changes_need_no_second_sort_of_submissions(spark):
+    # Submissions made up for the test; seeds may have been added between the two.
+    sent = spark.createDataFrame([(n, 1, 10, 11, 0, None, dt.datetime(2024, 3, n)) for n in (1, 3)], FEED_SCHEMA)
+    times = spark.createDataFrame([(1, [dt.datetime(2024, 3, 2)])], "test_id long, times array<timestamp>")
+    settled = settle(branching(spark), sent, times=times)
+    assert len(re.findall(r"Sort \[treatment_id#\d+L? ASC NULLS FIRST, count_day", plan(settled))) == 1
+    assert [r.candidate for r in settled.collect()] == [True, True]
+
+
 def test_counts_are_judged_on_balances_booked_at_once():
     booked = [(1, 0, 10, 1), (1, 5, -4, 1), (2, 5, 4, 1), (2, 7, -1, 0)]
     at_once, one_by_one = Balances([1, 2], [0, 5, 7], booked), Balances([1, 2], [0, 5, 7])
