@@ -15,7 +15,9 @@ from __future__ import annotations
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,11 @@ class TrialState:
     """One trial's treatments, seed lots and transfers, and the balances that follow from them.
 
     ``lot``, ``transfer`` and ``count`` make one change and return None, or leave all as it was and return the
-    first rule that the change breaks.
+    first rule that the change breaks. ``counts`` has the treatment, day and seeds of each stored count.
     """
 
-    def __init__(self, rows: list[tuple], days: list[int]) -> None:
-        of_kind = {kind: [r[5:8] for r in rows if r[4] == kind] for kind in ("treatment", "control", "lot", "edge", "count")}
+    def __init__(self, rows: list[tuple], counts: np.ndarray, days: list[int]) -> None:
+        of_kind = {kind: [r[5:8] for r in rows if r[4] == kind] for kind in ("treatment", "control", "lot", "edge")}
         self.controls = {t for t, _, _ in of_kind["control"]}
         self.start = {t: day for kind in ("treatment", "control") for t, day, _ in of_kind[kind]}
         self.lots = {(lot, treatment): seeds for lot, treatment, seeds in of_kind["lot"]}
@@ -52,8 +54,8 @@ class TrialState:
         for (source, target), seeds in self.edges.items():
             booked.append((target, self.start[target], seeds, 1))
             booked.append((source, max(self.start[source], self.start[target]), -seeds, 1))
-        booked += [(treatment, day, -germinated, 0) for treatment, day, germinated in of_kind["count"]]
-        self.balances = Balances(self.start, [*self.start.values(), *(day for _, day, _ in of_kind["count"]), *days], booked)
+        booked = np.concatenate([np.array(booked, np.int64).reshape(-1, 4), np.insert(counts * (1, 1, -1), 3, 0, axis=1)])
+        self.balances = Balances(list(self.start), np.concatenate([[*self.start.values(), *days], counts[:, 1]]), booked)
 
     def _set_lot(self, key: tuple[int, int], seeds: int | None) -> int | None:
         """Put so many seeds, or with None no row, at ``key``; returns what was there."""
@@ -136,7 +138,10 @@ class TrialState:
 
 def _replay(table: pa.Table) -> pa.Table:
     """Replays all trials of a bucket: one row for each change, and one for each lot and edge it may have altered."""
-    table = table.sort_by([(c, "ascending") for c in ("test_id", "at", "log", "change_id")])
+    # Stored counts are most of what is there before, and are only summed: they stay in columns.
+    stored = pc.and_(pc.less(table.column("log"), 0), pc.equal(table.column("op"), "count"))
+    counted = count_feed.of_tests(table.filter(stored), "test_id", ["x", "y", "seeds"])
+    table = table.filter(pc.invert(stored)).sort_by([(c, "ascending") for c in ("test_id", "at", "log", "change_id")])
     rows = count_feed.rows(table, [c.split()[0] for c in _STEPS.split(", ")])
     out: list[tuple] = []
     for test, own in groupby(rows, itemgetter(0)):
@@ -144,7 +149,7 @@ def _replay(table: pa.Table) -> pa.Table:
         changes = [r for r in own if r[2] >= 0]
         starts = {r[5]: r[6] for r in own if r[4] in ("treatment", "control")}
         days = [d for r in changes if r[2] == 2 for d in (r[6], max(r[6], starts[r[5]]))]
-        trial = TrialState([r for r in own if r[2] < 0], days)
+        trial = TrialState([r for r in own if r[2] < 0], counted(test), days)
         touched = set()
         for _, at, log, change_id, op, x, y, seeds, new_x, new_y in changes:
             if log == 2:
@@ -170,15 +175,15 @@ def _step(df: DataFrame, **columns) -> DataFrame:
     return df.select(*(F.expr(str(columns.get(c, "NULL"))).cast(kind).alias(c) for c, kind in kinds.items()))
 
 
-def _state(t: Trials) -> DataFrame:
+def _state(t: Trials, stored: DataFrame) -> DataFrame:
+    """What is there before the changes; ``stored`` counts come with their test and the start of their treatment."""
     first = {"at": -(2**62), "log": -1}
     tests = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day")
-    counts = t.counts.join(tests, "treatment_id").groupBy("test_id", "treatment_id", F.greatest("start_day", "count_day").alias("day")).agg(F.sum("germinated").alias("n"))
     return (
         _step(t.treatment, test_id="test_id", op="if(control, 'control', 'treatment')", x="id", y="start_day", **first)
         .unionByName(_step(t.inventory.join(tests, "treatment_id"), test_id="test_id", op="'lot'", x="inventory_id", y="treatment_id", seeds="seed_number", **first))
         .unionByName(_step(t.transfer, test_id="test_id", op="'edge'", x="source_id", y="target_id", seeds="seed_number", **first))
-        .unionByName(_step(counts, test_id="test_id", op="'count'", x="treatment_id", y="day", seeds="n", **first))
+        .unionByName(_step(stored, test_id="test_id", op="'count'", x="treatment_id", y="greatest(start_day, count_day)", seeds="germinated", **first))
     )
 
 
@@ -204,14 +209,14 @@ def replay_changes(t: Trials, inventory_requests: DataFrame, transfer_requests:
     # Requests can raise balances, so a submission is compared with those since the last request only.
     times = requests.groupBy("test_id").agg(F.collect_list("at").alias("times"))
     submissions = feed.drop("observer").withColumn("received_at", F.unix_micros("received_at"))
-    staged = storage.materialize(count_feed.settle(t, submissions, times=times), "submissions")
+    staged, stored = count_feed.split_stored(storage.materialize(count_feed.settle(t, submissions, times=times, keep_stored=True), "submissions"))
     counts = _step(
         staged.where("candidate"), test_id="test_id", at="received_at", log=2, change_id="feed_id", op="'count'",
         x="treatment_id", y="count_day", seeds="germinated", new_x="discarded", new_y="int(followed)",
     )
 
     changes = requests.unionByName(counts)
-    state = _state(t).join(changes.select("test_id").distinct(), "test_id", "left_semi")
+    state = _state(t, stored).join(changes.select("test_id").distinct(), "test_id", "left_semi")
     rows = sum(df.count() for df in (changes, t.treatment, t.inventory, t.transfer, t.counts))
     steps, _ = trial_buckets(state.unionByName(changes), "test_id", rows=rows)
     replayed = storage.materialize(steps.groupBy("_bucket").applyInArrow(_replay, _RESULT), "replayed")

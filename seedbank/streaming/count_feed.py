@@ -34,11 +34,12 @@ in an earlier batch is skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ DELIVERY_SCHEMA = "file_id long, feed_id long, arrived_at timestamp"
 
 ADMITTED = "admitted"
 IGNORED = "ignored"
+STORED = "stored"
 
 _VALUES = ["feed_id", "treatment_id", "count_day", "germinated", "discarded"]
 
@@ -75,19 +77,27 @@ def rows(table: pa.Table, columns: list[str]) -> Iterable[tuple]:
     return zip(*(_values(table.column(c)) for c in columns), strict=True)
 
 
+def of_tests(table: pa.Table, test: str, columns: list[str]) -> Callable[[int], np.ndarray]:
+    """Finds the rows of a test, given its id, as an array of these whole-number ``columns``."""
+    table = table.sort_by(test)
+    tests = table.column(test).to_numpy()
+    values = np.column_stack([table.column(c).to_numpy().astype(np.int64) for c in columns])
+    return lambda wanted: values[slice(*np.searchsorted(tests, [wanted, wanted + 1]))]
+
+
 def _replayer(order: list[str], returned: list[str]):
     """Decides the candidates of a bucket of tests one after the other in this ``order``."""
 
     def replay(candidates: pa.Table, base: pa.Table) -> pa.Table:
         candidates = candidates.sort_by([(c, "ascending") for c in ("test_id", *order)])
-        booked = rows(base.sort_by("base_test"), ["base_test", "tid", "day", "amount", "flow_rows"])
-        booked = {test: [r[1:] for r in own] for test, own in groupby(booked, itemgetter(0))}
+        booked = of_tests(base, "base_test", ["tid", "day", "amount", "flow_rows"])
         columns = ["test_id", "treatment_id", "start_day", "count_day", "germinated", "discarded"]
         out = []
         for test, own in groupby(rows(candidates, columns), itemgetter(0)):
-            own, before = list(own), booked.get(test, [])
-            days = {r[1] for r in before} | {d for r in own for d in (r[3], max(r[2], r[3]))}
-            balances = Balances({r[0] for r in before} | {r[1] for r in own}, days, before)
+            own, before = list(own), booked(test)
+            treatments, starts, days = np.array([r[1:4] for r in own], np.int64).T
+            days = np.concatenate([before[:, 1], days, np.maximum(starts, days)])
+            balances = Balances(np.concatenate([before[:, 0], treatments]), days, before)
             held: dict[tuple[int, int], tuple[int, int]] = {}
             for _, treatment, start, day, *values in own:
                 there = held.get((treatment, day))
@@ -103,19 +113,24 @@ def _replayer(order: list[str], returned: list[str]):
     return replay
 
 
-def _balance_events(t: Trials) -> DataFrame:
-    """Per treatment and effective day: seeds gained less those lost or germinated, and flow bookings, with the test."""
-    return ledger.ledger(t).groupBy("test_id", F.col("id").alias("tid"), F.col("effective_day").alias("day")).agg(
-        F.coalesce(F.sum(F.when(F.col("kind").isin(ledger.STOCKED, ledger.MOVED_IN), F.col("amount")).otherwise(-F.col("amount"))), F.lit(0)).alias("amount"),
-        F.count(F.when(F.col("kind").isin(*ledger.FLOW_KINDS), 1)).alias("flow_rows"),
+def _bookings(t: Trials, stored: DataFrame) -> DataFrame:
+    """What changes a treatment's balance on a day: its lots and transfers, each a flow booking, and ``stored`` counts."""
+    amount = F.when(F.col("kind") == ledger.MOVED_OUT, -F.col("amount")).otherwise(F.col("amount"))
+    flows = ledger.ledger(t).where(F.col("kind").isin(*ledger.FLOW_KINDS)).select(
+        F.col("test_id").alias("base_test"), F.col("id").alias("tid"), F.col("effective_day").alias("day"), amount.alias("amount"), F.lit(1).alias("flow_rows")
+    )
+    counts = stored.select(
+        F.col("test_id").alias("base_test"), F.col("treatment_id").alias("tid"), F.greatest("start_day", "count_day").alias("day"),
+        (-F.col("germinated")).cast("bigint").alias("amount"), F.lit(0).alias("flow_rows"),
     )
+    return flows.unionByName(counts).fillna(0, ["amount"])
 
 
 RECEIVED = ("received_at", "feed_id")
 ARRIVED = ("arrived_at", "file_id", "received_at", "feed_id")
 
 
-def settle(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED, times: DataFrame | None = None) -> DataFrame:
+def settle(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED, times: DataFrame | None = None, keep_stored: bool = False) -> DataFrame:
     """Each submission once, with its ``test_id``, ``start_day`` and ``decision``; NULL where only a replay can tell.
 
     ``candidate`` marks those left open that can be the first admitted of their key: they have fewer seeds than
@@ -124,13 +139,16 @@ def settle(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED,
     have raised its balances; then only submissions between two such times are compared.
 
     Submissions meet their treatment in a join. Stored counts come along as rows, so that all of a count key are
-    neighbours there: nothing is shuffled again to find stored values, copies or candidates.
+    neighbours there: nothing is shuffled again to find stored values, copies or candidates. The join looks up the
+    treatments of a partition in memory, so submissions are sorted only once, by count key.
+
+    With ``keep_stored``, the stored counts of known treatments are returned too, with the decision ``stored``.
     """
     treatments = t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day")
     if times is not None:
         treatments = treatments.join(times, "test_id", "left")
     stored = t.counts.select("treatment_id", "count_day", "germinated", "discarded", F.lit(True).alias("_stored"))
-    met = submissions.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True).join(treatments.hint("merge"), "treatment_id", "left")
+    met = submissions.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True).join(treatments.hint("shuffle_hash"), "treatment_id", "left")
     since = []
     if times is not None:
         since = ["_since"]  # rises with received_at, so both windows below read the same sorted rows
@@ -140,16 +158,21 @@ def settle(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED,
     earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
     of_run = Window.partitionBy("treatment_id", "count_day", *since).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     valid_value = F.col("germinated").isNotNull() & (F.col("germinated") >= 0) & F.col("discarded").isNotNull()
+    seeds = F.when(valid_value & ~F.col("_stored"), F.col("germinated"))
     known = met.withColumns({
         "_g": F.max(F.when(F.col("_stored"), F.col("germinated"))).over(earlier),
         "_d": F.max(F.when(F.col("_stored"), F.col("discarded"))).over(earlier),
         "_copy": F.coalesce(F.lag("feed_id").over(of_key) == F.col("feed_id"), F.lit(False)),
         "followed": F.lead("feed_id").over(of_key).isNotNull(),
+        "_lowest": F.min(seeds).over(of_run),
     })
-    seeds = F.when(valid_value & ~F.col("_stored"), F.col("germinated"))
-    return known.withColumn("_lowest", F.min(seeds).over(of_run)).where(~F.col("_stored") & ~F.col("_copy")).withColumn(
+    wanted = ~F.col("_stored") & ~F.col("_copy")
+    if keep_stored:
+        wanted |= F.col("_stored") & F.col("test_id").isNotNull()
+    return known.where(wanted).withColumn(
         "decision",
-        F.when(F.col("test_id").isNull(), F.lit("unknown_treatment"))
+        F.when(F.col("_stored"), F.lit(STORED))
+        .when(F.col("test_id").isNull(), F.lit("unknown_treatment"))
         .when(~valid_value, F.lit("invalid_value"))
         .when((F.col("_g") == F.col("germinated")) & (F.col("_d") == F.col("discarded")), F.lit(IGNORED))
         .when(F.col("_g").isNotNull(), F.lit("duplicate_key")),
@@ -158,6 +181,12 @@ def settle(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED,
     ).drop("_g", "_d", "_copy", "_stored", "_lowest", *since)
 
 
+def split_stored(settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Submissions, and the stored counts that ``settle`` kept among them."""
+    stored = F.coalesce(F.col("decision") == STORED, F.lit(False))
+    return settled.where(~stored), settled.where(stored)
+
+
 def resolve(staged: DataFrame, replayed: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """All submissions that ``settle`` staged with their decision, given the ``replayed`` candidates with theirs.
 
@@ -186,16 +215,12 @@ def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED)
     """
     extra = [c for c in order if c not in _VALUES]
     # Texts such as the observer's name stay behind.
-    staged = storage.materialize(settle(t, submissions.select(*_VALUES, *extra), order), "settled-counts")
+    settled = storage.materialize(settle(t, submissions.select(*_VALUES, *extra), order, keep_stored=True), "settled-counts")
+    staged, stored = split_stored(settled)
     chances = staged.where("candidate").select("test_id", "start_day", *_VALUES, *extra, "followed")
     # Whole tests are bucketed so that one grouped-map call handles many tests.
     candidates, buckets = trial_buckets(chances, "test_id", rows=chances.count())
-    base = (
-        _balance_events(t)
-        .join(candidates.select("test_id").distinct(), "test_id", "left_semi")
-        .withColumnRenamed("test_id", "base_test")
-    )
-    base = base.withColumn("_bucket", F.pmod(F.xxhash64(F.col("base_test")), F.lit(buckets)))
+    base = _bookings(t, stored).withColumn("_bucket", F.pmod(F.xxhash64("base_test"), F.lit(buckets)))
     decided = staged.select(*_VALUES, *extra, "followed", "decision")
     replay = _replayer(list(order), decided.columns)
     replayed = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInArrow(replay, decided.schema)
@@ -308,4 +333,4 @@ class CountStream:
         return start.join(last, "test_id", "left_anti").unionByName(written.join(last, ["test_id", "batch_id"], "left_semi").select(*start.columns))
 
 
-__all__ = ["CountStream", "judge", "resolve", "rows", "settle"]
+__all__ = ["CountStream", "judge", "of_tests", "resolve", "rows", "settle", "split_stored"]

@@ -10,7 +10,7 @@ from seedbank.operators.balances import Balances
 from seedbank.operators.difference import diff_trials
 from seedbank.operators.imports import failing_tests
 from seedbank.plans.snapshot import classify
-from seedbank.streaming.count_feed import FEED_SCHEMA, settle
+from seedbank.streaming.count_feed import FEED_SCHEMA, settle, split_stored
 from seedbank.trials import COUNT
 from trialdata import branching
 
@@ -42,6 +42,26 @@ def test_other_changes_need_no_second_sort_of_submissions(spark):
     assert [r.candidate for r in settled.collect()] == [True, True]
 
 
+def test_submissions_are_sorted_once_and_bring_stored_counts_along(spark):
+    t = branching(spark)
+    # A submission made up for the test.
+    sent = spark.createDataFrame([(1, 1, 10, 11, 0, None, dt.datetime(2024, 3, 1))], FEED_SCHEMA)
+    settled = settle(t, sent, keep_stored=True)
+    assert len(re.findall(r"\bSort \[", plan(settled))) == 1
+    submissions, stored = split_stored(settled)
+    assert [r.feed_id for r in submissions.collect()] == [1]
+    assert sorted(stored.select(*t.counts.columns).collect()) == sorted(t.counts.collect())
+
+
+def test_a_count_can_overdraw_later_days():
+    booked = [(1, 0, 10, 1), (1, 7, -8, 1), (2, 0, 5, 1)]
+    counted, by_hand = Balances([1, 2], [0, 5, 7], booked), Balances([1, 2], [0, 5, 7], booked)
+    assert counted.count(1, 0, 5, 6)
+    by_hand.book(1, 5, -6, 0)
+    assert counted.overdrawn.tolist() == by_hand.overdrawn.tolist() == [0, 0, 1]
+    assert not counted.count(2, 0, 7, 1) and counted.count(2, 0, 5, 1)
+
+
 def test_counts_are_judged_on_balances_booked_at_once():
     booked = [(1, 0, 10, 1), (1, 5, -4, 1), (2, 5, 4, 1), (2, 7, -1, 0)]
     at_once, one_by_one = Balances([1, 2], [0, 5, 7], booked), Balances([1, 2], [0, 5, 7])
