@@ -113,7 +113,7 @@ def _replayer(order: list[str], returned: list[str]):
     return replay
 
 
-def _bookings(t: Trials, stored: DataFrame) -> DataFrame:
+def bookings(t: Trials, stored: DataFrame) -> DataFrame:
     """What changes a treatment's balance on a day: its lots and transfers, each a flow booking, and ``stored`` counts."""
     amount = F.when(F.col("kind") == ledger.MOVED_OUT, -F.col("amount")).otherwise(F.col("amount"))
     flows = ledger.ledger(t).where(F.col("kind").isin(*ledger.FLOW_KINDS)).select(
@@ -220,7 +220,7 @@ def judge(t: Trials, submissions: DataFrame, order: tuple[str, ...] = RECEIVED)
     chances = staged.where("candidate").select("test_id", "start_day", *_VALUES, *extra, "followed")
     # Whole tests are bucketed so that one grouped-map call handles many tests.
     candidates, buckets = trial_buckets(chances, "test_id", rows=chances.count())
-    base = _bookings(t, stored).withColumn("_bucket", F.pmod(F.xxhash64("base_test"), F.lit(buckets)))
+    base = bookings(t, stored).withColumn("_bucket", F.pmod(F.xxhash64("base_test"), F.lit(buckets)))
     decided = staged.select(*_VALUES, *extra, "followed", "decision")
     replay = _replayer(list(order), decided.columns)
     replayed = candidates.groupBy("_bucket").cogroup(base.groupBy("_bucket")).applyInArrow(replay, decided.schema)
@@ -274,7 +274,8 @@ class CountStream:
         if admitted is not None:
             counts = counts.unionByName(admitted.select(*counts.columns))
         state = self.snapshot.with_tables(counts=counts).for_tests(touched)
-        # Balances read these tables many times, so they are narrowed to the touched tests once.
+        # Balances read these tables many times, so they are narrowed to the touched tests and the columns read once.
+        state = state.with_tables(treatment=state.treatment.select("id", "test_id", "start_day"))
         state = state.with_tables(**{
             name: storage.materialize(getattr(state, name), f"touched-{name}") for name in ("treatment", "inventory", "transfer", "counts")
         })
@@ -333,4 +334,4 @@ class CountStream:
         return start.join(last, "test_id", "left_anti").unionByName(written.join(last, ["test_id", "batch_id"], "left_semi").select(*start.columns))
 
 
-__all__ = ["CountStream", "judge", "of_tests", "resolve", "rows", "settle", "split_stored"]
+__all__ = ["CountStream", "bookings", "judge", "of_tests", "resolve", "rows", "settle", "split_stored"]

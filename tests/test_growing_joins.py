@@ -10,7 +10,7 @@ from seedbank.operators.balances import Balances
 from seedbank.operators.difference import diff_trials
 from seedbank.operators.imports import failing_tests
 from seedbank.plans.snapshot import classify
-from seedbank.streaming.count_feed import FEED_SCHEMA, settle, split_stored
+from seedbank.streaming.count_feed import FEED_SCHEMA, bookings, settle, split_stored
 from seedbank.trials import COUNT
 from trialdata import branching
 
@@ -53,6 +53,15 @@ def test_submissions_are_sorted_once_and_bring_stored_counts_along(spark):
     assert sorted(stored.select(*t.counts.columns).collect()) == sorted(t.counts.collect())
 
 
+def test_stored_counts_are_booked_without_another_join_or_sum(spark):
+    t = branching(spark)
+    stored = t.counts.join(t.treatment.select(F.col("id").alias("treatment_id"), "test_id", "start_day"), "treatment_id").localCheckpoint()
+    booked = bookings(t, stored)
+    # Lots meet their treatment, and transfers both of theirs; in and out are read from the same transfers.
+    assert "HashAggregate" not in plan(booked) and plan(booked).count("SortMergeJoin") == 5
+    assert booked.where("flow_rows = 0").count() == t.counts.count()
+
+
 def test_a_count_can_overdraw_later_days():
     booked = [(1, 0, 10, 1), (1, 7, -8, 1), (2, 0, 5, 1)]
     counted, by_hand = Balances([1, 2], [0, 5, 7], booked), Balances([1, 2], [0, 5, 7], booked)
